@@ -17,21 +17,44 @@ from atmoslake.operators.responses import classify, first_landed, past_gate
 ARCHIVE_COLUMNS = ["name", "feed", "city", "written_at", "body"]
 
 
+def attach_body(chosen: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the landed body of each chosen copy (matched on request, landing and status).
+
+    The join is keyed on ``request_id`` alone, the copy match being a join
+    condition, so the de-duplication of identical copies afterwards reuses
+    the join's partitioning instead of shuffling the bodies again.
+    """
+    c = chosen.alias("c")
+    r = responses.select("request_id", "landed_at", "status", "body").alias("r")
+    joined = c.join(r, (F.col("c.request_id") == F.col("r.request_id"))
+                    & (F.col("c.landed_at") == F.col("r.landed_at"))
+                    & F.col("c.status").eqNullSafe(F.col("r.status")), "inner")
+    return (joined.select("c.*", F.col("r.body").alias("body"))
+            .dropDuplicates(["request_id"]))
+
+
+def accepted_requests(responses: DataFrame) -> DataFrame:
+    """Distinct requests past the gate (earliest-landed copy), without bodies."""
+    return past_gate(first_landed(classify(responses)))
+
+
 def latest_payload(responses: DataFrame) -> DataFrame:
     """Per feed and city, the newest response past the gate, body byte for byte.
 
     Newest means greatest ``fetched_at``, then greater ``request_id``.  The
-    pick is a top-1 per group; Spark applies the limit inside each map task
-    before the shuffle, so a city with a huge share of the responses sends
-    at most one row per task.  Copies of a request agree, so the copy that
-    landed first is taken without a separate de-duplication pass.
+    winners are picked on narrow rows: a top-1 per group, which Spark limits
+    inside each map task before the shuffle, so a city holding a large share
+    of the responses sends at most one row per task.  Only then are the
+    winners' bodies fetched, with a join that adaptive execution broadcasts
+    when the winners (one row per feed and city) are small.
     """
-    candidates = past_gate(classify(responses, keep_body=True))
-    order = Window.partitionBy("feed", "city").orderBy(
-        F.col("fetched_at").desc(), F.col("request_id").desc(), F.col("landed_at").asc())
-    return (candidates.withColumn("_rank", F.row_number().over(order))
-            .filter(F.col("_rank") == 1)
-            .select("feed", "city", "request_id", "fetched_at", "body"))
+    order = Window.partitionBy("feed", "city").orderBy(F.col("fetched_at").desc(),
+                                                       F.col("request_id").desc())
+    winners = (accepted_requests(responses)
+               .withColumn("_rank", F.row_number().over(order))
+               .filter(F.col("_rank") == 1)
+               .select("feed", "city", "request_id", "fetched_at", "landed_at", "status"))
+    return attach_body(winners, responses).select("feed", "city", "request_id", "fetched_at", "body")
 
 
 def latest_entries(latest: DataFrame) -> DataFrame:
@@ -69,8 +92,8 @@ def payload_lookup(responses: DataFrame, locations: DataFrame) -> DataFrame:
 
     The city comes from the catalog, not from the response.
     """
-    accepted = first_landed(past_gate(classify(responses, keep_body=True)))
     catalog = locations.select("location_id", F.col("city").alias("catalog_city"))
-    return (accepted.join(catalog, "location_id", "inner")
+    accepted = accepted_requests(responses).join(catalog, "location_id", "inner")
+    return (attach_body(accepted, responses)
             .select("run_id", "feed", "location_id", F.col("catalog_city").alias("city"),
                     "request_id", "fetched_at", "body"))

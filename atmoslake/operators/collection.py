@@ -29,16 +29,18 @@ FROM r GROUP BY run_type, state
 LATE_LANDINGS_SQL = """
 WITH f AS (
   SELECT * FROM responses
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY landed_at) = 1)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY request_id
+    ORDER BY landed_at, status NULLS LAST, fetched_at, run_id) = 1)
 SELECT request_id, feed, city, fetched_at, landed_at,
        CAST(floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6) AS BIGINT) AS delay_seconds
-FROM f WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600 * 1000000
+FROM f WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000
 """
 
 STATUS_CODE_COUNTS_SQL = """
 WITH f AS (
   SELECT * FROM responses
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY landed_at) = 1)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY request_id
+    ORDER BY landed_at, status NULLS LAST, fetched_at, run_id) = 1)
 SELECT feed, status, COUNT(*) AS responses, COUNT(DISTINCT city) AS cities,
        MIN(fetched_at) AS first_fetched_at, MAX(fetched_at) AS last_fetched_at
 FROM f GROUP BY feed, status
@@ -80,7 +82,7 @@ def request_summary(classified: DataFrame) -> DataFrame:
                  F.count_if(stage.isNull() | stage.isin("shape", "type")).alias("past_gate")))
 
 
-def _status(summary_present) -> F.Column:
+def _status() -> F.Column:
     return (F.when(F.col("stored") > 0, "inserted")
             .when(F.col("unusable") > 0, "fetched")
             .when(F.coalesce(F.col("responses"), F.lit(0)) > 0, "failed")
@@ -99,7 +101,7 @@ def ingest_status(classified: DataFrame, runs: DataFrame, locations: DataFrame)
             .crossJoin(location_feeds(locations)))
     summary = request_summary(classified)
     joined = grid.join(summary, ["run_id", "feed", "location_id"], "left")
-    return joined.select("run_id", "feed", "location_id", _status(True).alias("status"),
+    return joined.select("run_id", "feed", "location_id", _status().alias("status"),
                          F.coalesce(F.col("responses"), F.lit(0)).cast("bigint").alias("responses"),
                          "catalog_city")
 

@@ -17,7 +17,7 @@ MOST_POLLUTED_CITIES_SQL = """
 WITH m AS (
   SELECT city, AVG(CAST(aqi AS DOUBLE)) AS avg_aqi, COUNT(*) AS readings
   FROM air_quality_data WHERE city IS NOT NULL AND aqi IS NOT NULL GROUP BY city)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_aqi DESC, CAST(city AS BLOB)) AS INTEGER) AS city_rank,
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_aqi DESC, city) AS INTEGER) AS city_rank,
        city, avg_aqi, readings
 FROM m QUALIFY city_rank <= 10
 """
@@ -40,7 +40,7 @@ LATEST_OBSERVATION_PER_CITY_SQL = """
 SELECT city, timestamp, temperature, humidity, pressure, weather_description
 FROM weather_data WHERE city IS NOT NULL AND timestamp IS NOT NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY city ORDER BY timestamp DESC, temperature DESC NULLS LAST,
-  humidity DESC NULLS LAST, pressure DESC NULLS LAST, CAST(weather_description AS BLOB) DESC NULLS LAST) = 1
+  humidity DESC NULLS LAST, pressure DESC NULLS LAST, weather_description DESC NULLS LAST) = 1
 """
 
 DUPLICATE_OBSERVATIONS_SQL = """

@@ -67,45 +67,87 @@ def _all(conditions: list[Column]) -> Column:
     return result
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A large table arrives as many file splits and is left alone; a small,
+    unsplittable file would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def classify(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     """Parse and check every landed row; one output row per input row.
 
     Adds ``stage`` and ``reason`` (both NULL for a usable response) and the
     typed observation fields, which are filled only for usable responses.
+
+    The work is split into three projections (the JSON nodes, their kinds
+    and values, then the rules) so that each path lookup is evaluated once
+    per row instead of once per rule that mentions it.
     """
-    parsed = pl.with_payload(responses)
+    parsed = pl.with_payload(spread(responses))
     p = F.col("payload")
-    feed = F.col("feed")
-    is_weather = feed == "weather"
-    is_air = feed == "air_quality"
-
-    w = {key: pl.node(p, path) for key, path in WEATHER_PATHS.items()}
-    a = {key: pl.node(p, path) for key, path in AIR_QUALITY_PATHS.items()}
-
-    humidity = pl.rounded(w["humidity"])
-    pressure = pl.rounded(w["pressure"])
-    aqi = pl.rounded(a["aqius"])
-    description = pl.as_text(w["description"])
-    pollutant = pl.as_text(a["mainus"])
+    passthrough = [F.col(c) for c in RESPONSE_KEYS] + [F.col("body")]
+
+    node_paths = {f"w_{k}": path for k, path in WEATHER_PATHS.items()}
+    node_paths.update({f"a_{k}": path for k, path in AIR_QUALITY_PATHS.items()})
+    is_weather = F.col("feed") == "weather"
+    is_air = F.col("feed") == "air_quality"
+    nodes = parsed.select(
+        *passthrough,
+        p.isNotNull().alias("_parsed"),
+        F.when(is_weather, pl.node(p, WEATHER_GATE_KEY))
+        .when(is_air, pl.node(p, AIR_QUALITY_GATE_KEY)).alias("_gate_key"),
+        pl.message_text(p).alias("_message"),
+        *[pl.node(p, path).alias(name) for name, path in node_paths.items()])
+
+    n = {name: F.col(name) for name in node_paths}
+    values = nodes.select(
+        *passthrough, "_parsed", "_gate_key", "_message",
+        *[n[name].isNull().alias(f"{name}_absent") for name in node_paths],
+        *[pl.kind(n[name]).alias(f"{name}_kind") for name in node_paths],
+        *[F.try_variant_get(n[name], "$", "string").alias(f"{name}_text") for name in node_paths],
+        *[pl.as_double(n[name]).alias(f"{name}_num") for name in ("w_temp", "w_humidity", "w_pressure",
+                                                                   "a_aqius")])
+
+    def number_ok(name: str) -> Column:
+        k = F.col(f"{name}_kind")
+        return (k.isin(*pl.NUMERIC_KINDS) | k.startswith("DECIMAL") | (k == "VOID")
+                | ((k == "STRING") & F.col(f"{name}_text").rlike(pl.NUMBER_TEXT)))
+
+    def text_ok(name: str) -> Column:
+        return F.col(f"{name}_kind").isin("STRING", "VOID")
+
+    def text(name: str) -> Column:
+        return F.when(F.col(f"{name}_kind") == "STRING", F.col(f"{name}_text"))
+
+    humidity = F.round(F.col("w_humidity_num"), 0)
+    pressure = F.round(F.col("w_pressure_num"), 0)
+    aqi = F.round(F.col("a_aqius_num"), 0)
+    description = text("w_description")
+    pollutant = text("a_mainus")
 
     transport = F.col("status").isNull() | F.col("body").isNull()
-    decoded = p.isNotNull() & pl.is_object_body(F.col("body"))
-    gate_key = (F.when(is_weather, pl.node(p, WEATHER_GATE_KEY))
-                .when(is_air, pl.node(p, AIR_QUALITY_GATE_KEY)))
-    gate_failed = (F.col("status") != 200) | gate_key.isNull()
-    shape_failed = (F.when(is_weather, _any([v.isNull() for v in w.values()]))
-                    .otherwise(_any([v.isNull() for v in a.values()])))
+    decoded = F.col("_parsed") & pl.is_object_body(F.col("body"))
+    gate_failed = (F.col("status") != 200) | F.col("_gate_key").isNull()
+    weather_absent = _any([F.col(f"{name}_absent") for name in node_paths if name.startswith("w_")])
+    air_absent = _any([F.col(f"{name}_absent") for name in node_paths if name.startswith("a_")])
+    shape_failed = F.when(is_weather, weather_absent).otherwise(air_absent)
     city_too_long = F.length("city") > CITY_MAX_CHARS
     weather_values_ok = _all([
-        pl.is_number_like(w["temp"]),
-        pl.is_number_like(w["humidity"]), pl.fits_int(humidity),
-        pl.is_number_like(w["pressure"]), pl.fits_int(pressure),
-        pl.is_text_like(w["description"]),
+        number_ok("w_temp"),
+        number_ok("w_humidity"), pl.fits_int(humidity),
+        number_ok("w_pressure"), pl.fits_int(pressure),
+        text_ok("w_description"),
         F.coalesce(F.length(description) <= DESCRIPTION_MAX_CHARS, F.lit(True)),
     ])
     air_values_ok = _all([
-        pl.is_number_like(a["aqius"]), pl.fits_int(aqi),
-        pl.is_text_like(a["mainus"]),
+        number_ok("a_aqius"), pl.fits_int(aqi),
+        text_ok("a_mainus"),
         F.coalesce(F.length(pollutant) <= POLLUTANT_MAX_CHARS, F.lit(True)),
     ])
     type_failed = city_too_long | ~F.when(is_weather, weather_values_ok).otherwise(air_values_ok)
@@ -117,38 +159,40 @@ def classify(responses: DataFrame, keep_body: bool = False) -> DataFrame:
              .when(type_failed, "type"))
     reason = (F.when(transport, "no response")
               .when(~decoded, "not a JSON object")
-              .when(gate_failed, pl.message_text(p))
+              .when(gate_failed, F.col("_message"))
               .when(shape_failed, "missing field")
               .when(type_failed, "bad value"))
 
-    stored_weather = stage.isNull() & is_weather
-    stored_air = stage.isNull() & is_air
+    staged = values.select("*", stage.alias("stage"), reason.alias("reason"))
+    stored_weather = F.col("stage").isNull() & is_weather
+    stored_air = F.col("stage").isNull() & is_air
     columns = [F.col(c) for c in RESPONSE_KEYS] + [
-        stage.alias("stage"),
-        reason.alias("reason"),
-        F.when(stored_weather, pl.as_double(w["temp"])).alias("temperature"),
+        F.col("stage"),
+        F.col("reason"),
+        F.when(stored_weather, F.col("w_temp_num")).alias("temperature"),
         F.when(stored_weather, humidity.cast("int")).alias("humidity"),
         F.when(stored_weather, pressure.cast("int")).alias("pressure"),
         F.when(stored_weather, description).alias("weather_description"),
         F.when(stored_air, aqi.cast("int")).alias("aqi"),
         F.when(stored_air, pollutant).alias("main_pollutant"),
-        F.when(stored_air, pl.as_double(a["aqius"])).alias("concentration"),
+        F.when(stored_air, F.col("a_aqius_num")).alias("concentration"),
     ]
     if keep_body:
         columns.append(F.col("body"))
-    return parsed.select(*columns)
+    return staged.select(*columns)
 
 
 def first_landed(df: DataFrame) -> DataFrame:
     """Keep one row per ``request_id``: the copy that landed first.
 
-    Copies of a response agree on everything but ``landed_at``; the extra
-    ordering columns only make the choice deterministic.  Spark inserts a
+    Copies of a response normally agree on everything but ``landed_at``; when
+    two land at the same moment, a copy with a status is preferred, and the
+    remaining columns only make the choice deterministic.  Spark inserts a
     partial per-group limit before the shuffle, so repeated copies are
     dropped map-side where possible.
     """
-    order = [F.col("landed_at").asc_nulls_last(), F.col("fetched_at").asc_nulls_last(),
-             F.col("run_id").asc_nulls_last(), F.col("status").asc_nulls_first()]
+    order = [F.col("landed_at").asc_nulls_last(), F.col("status").asc_nulls_last(),
+             F.col("fetched_at").asc_nulls_last(), F.col("run_id").asc_nulls_last()]
     window = Window.partitionBy("request_id").orderBy(*order)
     return (df.withColumn("_copy", F.row_number().over(window))
             .filter(F.col("_copy") == 1)

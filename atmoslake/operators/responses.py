@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from atmoslake.functions import payload as pl
 from atmoslake.schemas import CITY_MAX_CHARS, DESCRIPTION_MAX_CHARS, POLLUTANT_MAX_CHARS
@@ -73,6 +74,8 @@ def spread(df: DataFrame) -> DataFrame:
     A large table arrives as many file splits and is left alone; a small,
     unsplittable file would otherwise be parsed by a single task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -182,17 +185,30 @@ def classify(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     return staged.select(*columns)
 
 
+def _missing_body(df: DataFrame) -> Column:
+    if "body" in df.columns:
+        return F.col("body").isNull()
+    if "body_missing" in df.columns:
+        return F.col("body_missing")
+    if "stage" in df.columns:
+        return F.coalesce(F.col("stage") == "transport", F.lit(False))
+    return F.lit(False)
+
+
 def first_landed(df: DataFrame) -> DataFrame:
     """Keep one row per ``request_id``: the copy that landed first.
 
-    Copies of a response normally agree on everything but ``landed_at``; when
-    two land at the same moment, a copy with a status is preferred, and the
-    remaining columns only make the choice deterministic.  Spark inserts a
-    partial per-group limit before the shuffle, so repeated copies are
-    dropped map-side where possible.
+    Copies of a response normally agree on everything but ``landed_at``.
+    When two land at the same moment, a copy with a status and a body is
+    preferred; the remaining columns only make the choice deterministic.
+    Spark inserts a partial per-group limit before the shuffle, so repeated
+    copies are dropped map-side where possible.
     """
+    leading = ["request_id", "landed_at", "status", "body", "body_missing"]
+    rest = [F.col(c).asc_nulls_last() for c in df.columns
+            if c not in leading and not isinstance(df.schema[c].dataType, VariantType)]
     order = [F.col("landed_at").asc_nulls_last(), F.col("status").asc_nulls_last(),
-             F.col("fetched_at").asc_nulls_last(), F.col("run_id").asc_nulls_last()]
+             _missing_body(df).asc()] + rest
     window = Window.partitionBy("request_id").orderBy(*order)
     return (df.withColumn("_copy", F.row_number().over(window))
             .filter(F.col("_copy") == 1)

@@ -9,7 +9,6 @@ write intermediate tables and checkpoints.
 from __future__ import annotations
 
 import contextlib
-import os
 import tempfile
 import uuid
 
@@ -68,15 +67,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None if it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -85,6 +75,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (and its folders) through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hadoop_path, True).close()
+
+
 @contextlib.contextmanager
 def sql_conf(spark: SparkSession, settings: dict[str, str]):
     """Temporarily apply SQL settings while DataFrames are being built.
@@ -104,7 +102,3 @@ def sql_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

@@ -16,12 +16,16 @@ Rules the jobs rely on:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from atmoslake.session import checkpoint_root, path_exists
+from atmoslake.session import checkpoint_root, path_exists, touch
 from atmoslake.sources.tables import read_table
 
 
+STREAM_OWNER_MARKER = "_stream_owner"
+
+
 class StreamOwnedTableError(RuntimeError):
     """A batch append was aimed at a folder written by a streaming sink."""
 
@@ -38,7 +42,38 @@ class Warehouse:
         return path_exists(self.spark, self.path(name))
 
     def is_stream_owned(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_spark_metadata")
+        folder = self.path(name)
+        return (path_exists(self.spark, f"{folder}/_spark_metadata")
+                or path_exists(self.spark, f"{folder}/{STREAM_OWNER_MARKER}"))
+
+    def mark_stream_owned(self, name: str) -> None:
+        """Record that a streaming query writes this table, so batch appends are refused."""
+        touch(self.spark, f"{self.path(name)}/{STREAM_OWNER_MARKER}")
+
+    def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's rows as partition ``batch_id`` of a stream-owned table.
+
+        The partition is overwritten, so a micro-batch replayed after a
+        failure replaces its earlier, possibly partial, output instead of
+        adding to it.
+        """
+        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path(name)))
+
+    def read_batches(self, name: str, before: int | None = None) -> DataFrame | None:
+        """Rows of a stream-owned table, optionally only from earlier micro-batches."""
+        if not path_exists(self.spark, self.path(name)):
+            return None
+        try:
+            df = self.spark.read.parquet(self.path(name))
+        except Exception as error:
+            if "UNABLE_TO_INFER_SCHEMA" in str(error):
+                return None
+            raise
+        if before is not None:
+            df = df.filter(F.col("batch_id") < before)
+        return df.drop("batch_id")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -60,37 +60,16 @@ def kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_json_null(value: Column) -> Column:
-    return F.is_variant_null(value)
-
-
-def is_number_like(value: Column) -> Column:
-    """A JSON number, a string holding a decimal number, or JSON null."""
-    k = kind(value)
-    return (k.isin(*NUMERIC_KINDS) | k.startswith("DECIMAL") | (k == "VOID")
-            | ((k == "STRING") & F.try_variant_get(value, "$", "string").rlike(NUMBER_TEXT)))
-
-
 def as_double(value: Column) -> Column:
     """Numeric value of a number-like variant; NULL for JSON null."""
     return F.try_variant_get(value, "$", "double")
 
 
-def rounded(value: Column) -> Column:
-    """Numeric value rounded to a whole number, halves away from zero."""
-    return F.round(as_double(value), 0)
-
-
 def fits_int(rounded_value: Column) -> Column:
     """A rounded value that fits a 32-bit integer column (NULL counts as fitting)."""
     return rounded_value.isNull() | rounded_value.between(INT_MIN, INT_MAX)
 
 
-def is_text_like(value: Column) -> Column:
-    """A JSON string or JSON null."""
-    return kind(value).isin("STRING", "VOID")
-
-
 def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 

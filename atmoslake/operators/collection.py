@@ -268,12 +268,13 @@ def payload_schema_profile(responses: DataFrame) -> DataFrame:
     parsed = with_payload(responses.select("request_id", "feed", "landed_at", "fetched_at", "run_id",
                                            "status", "body"))
     fields = F.try_variant_get(F.col("payload"), "$", "map<string,variant>")
-    keyed = (parsed.filter(F.col("payload").isNotNull() & F.col("body").rlike(r"^[ \t\n\r]*\{"))
-             .select("request_id", "feed", "landed_at", "fetched_at", "run_id", "status",
-                     F.transform(F.map_entries(fields),
-                                 lambda e: F.struct(e["key"].alias("json_key"),
-                                                    F.is_variant_null(e["value"]).alias("is_null")))
-                     .alias("keys")))
+    is_object = F.col("payload").isNotNull() & F.col("body").rlike(r"^[ \t\n\r]*\{")
+    key_list = F.transform(F.map_entries(fields),
+                           lambda e: F.struct(e["key"].alias("json_key"),
+                                              F.is_variant_null(e["value"]).alias("is_null")))
+    keyed = parsed.select("request_id", "feed", "landed_at", "fetched_at", "run_id", "status",
+                          F.col("body").isNull().alias("body_missing"),
+                          F.when(is_object, key_list).alias("keys"))
     first = first_landed(keyed)
     exploded = first.select("request_id", "feed", F.explode("keys").alias("k"))
     return (exploded.groupBy("feed", F.col("k.json_key").alias("json_key"))

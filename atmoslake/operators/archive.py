@@ -33,12 +33,18 @@ def attach_body(chosen: DataFrame, responses: DataFrame) -> DataFrame:
             .dropDuplicates(["request_id"]))
 
 
-def accepted_requests(responses: DataFrame) -> DataFrame:
-    """Distinct requests past the gate (earliest-landed copy), without bodies."""
-    return past_gate(first_landed(classify(responses)))
+def accepted_requests(responses: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Distinct requests past the gate (earliest-landed copy), without bodies.
+
+    ``classified`` may pass in the already classified distinct requests
+    (``responses.outcomes``) to avoid parsing the bodies again.
+    """
+    if classified is None:
+        classified = first_landed(classify(responses))
+    return past_gate(classified)
 
 
-def latest_payload(responses: DataFrame) -> DataFrame:
+def latest_payload(responses: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Per feed and city, the newest response past the gate, body byte for byte.
 
     Newest means greatest ``fetched_at``, then greater ``request_id``.  The
@@ -50,7 +56,7 @@ def latest_payload(responses: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("feed", "city").orderBy(F.col("fetched_at").desc(),
                                                        F.col("request_id").desc())
-    winners = (accepted_requests(responses)
+    winners = (accepted_requests(responses, classified)
                .withColumn("_rank", F.row_number().over(order))
                .filter(F.col("_rank") == 1)
                .select("feed", "city", "request_id", "fetched_at", "landed_at", "status"))

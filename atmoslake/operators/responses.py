@@ -205,10 +205,12 @@ def first_landed(df: DataFrame) -> DataFrame:
     copies are dropped map-side where possible.
     """
     leading = ["request_id", "landed_at", "status", "body", "body_missing"]
-    rest = [F.col(c).asc_nulls_last() for c in df.columns
+    rest = [F.col(c) for c in df.columns
             if c not in leading and not isinstance(df.schema[c].dataType, VariantType)]
+    # One 64-bit hash of the remaining columns settles any remaining tie
+    # deterministically without comparing every column.
     order = [F.col("landed_at").asc_nulls_last(), F.col("status").asc_nulls_last(),
-             _missing_body(df).asc()] + rest
+             _missing_body(df).asc(), F.xxhash64(*rest).asc()]
     window = Window.partitionBy("request_id").orderBy(*order)
     return (df.withColumn("_copy", F.row_number().over(window))
             .filter(F.col("_copy") == 1)

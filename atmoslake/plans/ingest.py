@@ -37,16 +37,17 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     warehouse.append("weather_data", rs.weather_rows(new).drop("request_id"))
     warehouse.append("air_quality_data", rs.air_quality_rows(new).drop("request_id"))
     warehouse.append(REJECTS_TABLE, rs.fetch_errors(new))
-    update_archive(responses, warehouse)
+    update_archive(responses, warehouse, classified)
     warehouse.append(INGESTED_LOG, new.select("request_id"))
     return rs.ingest_outcomes(classified)
 
 
-def update_archive(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+def update_archive(responses: DataFrame, warehouse: Warehouse,
+                   classified: DataFrame | None = None) -> DataFrame:
     """Merge the newest accepted payloads into the archive table."""
     warehouse.create_if_absent(ARCHIVE_TABLE, PAYLOAD_SNAPSHOTS)
     merged = archive.merge_archive(warehouse.read(ARCHIVE_TABLE).select(*archive.ARCHIVE_COLUMNS),
-                                   archive.latest_entries(archive.latest_payload(responses)))
+                                   archive.latest_entries(archive.latest_payload(responses, classified)))
     return warehouse.replace(ARCHIVE_TABLE, merged)
 
 

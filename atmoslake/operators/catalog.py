@@ -43,6 +43,27 @@ DEFAULT_CITIES = [
     ("Dublin", "Leinster", "Ireland"),
 ]
 
+CITY_NAME_CONFLICTS_SQL = """
+WITH n AS (SELECT location_id, city,
+                  lower(regexp_replace(nfc_normalize(city), '^\\s+|\\s+$', '', 'g')) AS norm_city
+           FROM locations WHERE city IS NOT NULL)
+SELECT norm_city, COUNT(*) AS locations, list(location_id ORDER BY location_id) AS location_ids,
+       COUNT(DISTINCT city) AS spellings
+FROM n GROUP BY norm_city HAVING COUNT(*) >= 2
+"""
+
+CITY_SPELLING_DRIFT_SQL = """
+WITH cat AS (SELECT DISTINCT city FROM locations WHERE city IS NOT NULL),
+cat_norm AS (SELECT DISTINCT lower(regexp_replace(nfc_normalize(city), '^\\s+|\\s+$', '', 'g')) AS n FROM cat),
+obs AS (SELECT 'weather_data' AS table_name, city, COUNT(*) AS observations
+        FROM weather_data WHERE city IS NOT NULL GROUP BY city
+        UNION ALL
+        SELECT 'air_quality_data', city, COUNT(*) FROM air_quality_data WHERE city IS NOT NULL GROUP BY city)
+SELECT table_name, city, observations,
+       lower(regexp_replace(nfc_normalize(city), '^\\s+|\\s+$', '', 'g')) IN (SELECT n FROM cat_norm) AS matched
+FROM obs WHERE city NOT IN (SELECT city FROM cat)
+"""
+
 
 def default_catalog(spark) -> DataFrame:
     """The default 20-city catalog as a locations table."""

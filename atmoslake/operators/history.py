@@ -67,6 +67,21 @@ FROM (SELECT city, COUNT(*) AS readings FROM t GROUP BY city) c
 LEFT JOIN (SELECT city, MAX(gap) AS gap FROM d GROUP BY city) m ON c.city = m.city
 """
 
+POLLUTANT_MIX_SQL = """
+WITH c AS (
+  SELECT city, lower(regexp_replace(main_pollutant, '^\\s+|\\s+$', '', 'g')) AS pollutant, COUNT(*) AS readings
+  FROM air_quality_data WHERE city IS NOT NULL AND main_pollutant IS NOT NULL GROUP BY 1, 2)
+SELECT city, pollutant, readings, readings / SUM(readings) OVER (PARTITION BY city) AS share FROM c
+"""
+
+WEATHER_CONDITION_COUNTS_SQL = """
+SELECT city,
+       lower(regexp_replace(regexp_replace(nfc_normalize(weather_description), '^\\s+|\\s+$', '', 'g'),
+                            '\\s+', ' ', 'g')) AS condition,
+       COUNT(*) AS readings
+FROM weather_data WHERE city IS NOT NULL AND weather_description IS NOT NULL GROUP BY 1, 2
+"""
+
 
 def most_polluted_cities(air_quality_data: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` cities by all-time mean AQI (ties: city in binary order).

@@ -27,6 +27,71 @@ SELECT t.city AS city, t.avg_temperature, a.avg_aqi
 FROM avg_temperature t JOIN avg_aqi a ON t.city IS NOT DISTINCT FROM a.city
 """
 
+DAILY_CITY_MEANS_SQL = """
+WITH w AS (SELECT city, CAST(timestamp AS DATE) AS day, AVG(temperature) AS avg_temperature,
+                  COUNT(*) AS weather_rows
+           FROM weather_data WHERE city IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT city, CAST(timestamp AS DATE) AS day, AVG(CAST(aqi AS DOUBLE)) AS avg_aqi, COUNT(*) AS aqi_rows
+      FROM air_quality_data WHERE city IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT COALESCE(w.city, a.city) AS city, COALESCE(w.day, a.day) AS day, w.avg_temperature,
+       COALESCE(w.weather_rows, 0) AS weather_rows, a.avg_aqi, COALESCE(a.aqi_rows, 0) AS aqi_rows
+FROM w FULL OUTER JOIN a ON w.city = a.city AND w.day = a.day
+"""
+
+HOURLY_PAIRED_READINGS_SQL = """
+WITH w AS (SELECT city, date_trunc('hour', timestamp) AS hour, AVG(temperature) AS avg_temperature,
+                  COUNT(*) AS weather_rows
+           FROM weather_data WHERE city IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT city, date_trunc('hour', timestamp) AS hour, AVG(CAST(aqi AS DOUBLE)) AS avg_aqi,
+             COUNT(*) AS aqi_rows
+      FROM air_quality_data WHERE city IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT w.city, w.hour, w.avg_temperature, w.weather_rows, a.avg_aqi, a.aqi_rows
+FROM w JOIN a ON w.city = a.city AND w.hour = a.hour
+"""
+
+STALE_MEANS_CHECK_SQL = """
+WITH stored AS (
+  SELECT 'avg_temperature' AS result_table, city, COUNT(*) AS stored_rows, MIN(avg_temperature) AS v
+  FROM avg_temperature GROUP BY city
+  UNION ALL
+  SELECT 'avg_aqi', city, COUNT(*), MIN(avg_aqi) FROM avg_aqi GROUP BY city),
+fresh AS (
+  SELECT 'avg_temperature' AS result_table, city, AVG(temperature) AS fresh_value FROM weather_data GROUP BY city
+  UNION ALL
+  SELECT 'avg_aqi', city, AVG(CAST(aqi AS DOUBLE)) FROM air_quality_data GROUP BY city)
+SELECT COALESCE(s.result_table, f.result_table) AS result_table,
+       CASE WHEN s.result_table IS NOT NULL THEN s.city ELSE f.city END AS city,
+       COALESCE(s.stored_rows, 0) AS stored_rows, f.fresh_value,
+       CASE WHEN s.result_table IS NULL THEN 'missing'
+            WHEN f.result_table IS NULL THEN 'extra'
+            WHEN s.stored_rows > 1 THEN 'repeated'
+            WHEN (s.v IS NULL) <> (f.fresh_value IS NULL) THEN 'stale'
+            WHEN abs(s.v - f.fresh_value) > 1e-9 * greatest(abs(s.v), abs(f.fresh_value)) THEN 'stale'
+            ELSE 'current' END AS status
+FROM stored s FULL OUTER JOIN fresh f
+  ON s.result_table = f.result_table AND s.city IS NOT DISTINCT FROM f.city
+"""
+
+_CITY_PAIRS_SQL = """
+WITH t AS (SELECT city, AVG(temperature) AS x FROM weather_data WHERE city IS NOT NULL GROUP BY city),
+a AS (SELECT city, AVG(CAST(aqi AS DOUBLE)) AS y FROM air_quality_data WHERE city IS NOT NULL GROUP BY city),
+p AS (SELECT x, y FROM t JOIN a ON t.city = a.city WHERE x IS NOT NULL AND y IS NOT NULL)
+"""
+
+TEMPERATURE_AQI_CORRELATION_SQL = _CITY_PAIRS_SQL + """
+SELECT COUNT(*) AS cities,
+       CASE WHEN COUNT(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(y, x) END AS pearson
+FROM p
+"""
+
+TEMPERATURE_AQI_TREND_SQL = _CITY_PAIRS_SQL + """
+SELECT COUNT(*) AS cities,
+       CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 THEN regr_r2(y, x) END AS r_squared
+FROM p
+"""
+
 
 def avg_temperature(weather_data: DataFrame) -> DataFrame:
     """``avg_temperature(city, avg_temperature)``; a NULL city is its own group."""

@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 
 KELVIN_OFFSET = 273.15
 
+TEMPERATURE_BARS_SQL = "SELECT city, avg_temperature AS value, 'K' AS unit FROM avg_temperature"
+
+AQI_BARS_SQL = "SELECT city, AVG(avg_aqi) AS value FROM avg_aqi WHERE city IS NOT NULL GROUP BY city"
+
+SCATTER_POINTS_SQL = """
+SELECT t.avg_temperature AS x, a.avg_aqi AS y, t.city AS series
+FROM avg_temperature t JOIN avg_aqi a ON t.city IS NOT DISTINCT FROM a.city
+WHERE t.avg_temperature IS NOT NULL AND a.avg_aqi IS NOT NULL
+"""
+
 
 def temperature_bars(avg_temperature_df: DataFrame, celsius: bool = False) -> DataFrame:
     """One bar per stored mean-temperature row, with its unit named.

@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from atmoslake.schemas import OBSERVATION_TABLES
 from atmoslake.sinks.warehouse import Warehouse
 
+CREATE_TABLES_SQL = """
+WITH cols(table_name, column_name, data_type, position) AS (VALUES
+  ('weather_data', 'city', 'string', 1), ('weather_data', 'timestamp', 'timestamp_ntz', 2),
+  ('weather_data', 'temperature', 'double', 3), ('weather_data', 'humidity', 'int', 4),
+  ('weather_data', 'pressure', 'int', 5), ('weather_data', 'weather_description', 'string', 6),
+  ('air_quality_data', 'city', 'string', 1), ('air_quality_data', 'timestamp', 'timestamp_ntz', 2),
+  ('air_quality_data', 'aqi', 'int', 3), ('air_quality_data', 'main_pollutant', 'string', 4),
+  ('air_quality_data', 'concentration', 'double', 5)),
+counts AS (SELECT 'weather_data' AS table_name, COUNT(*) AS rows_kept FROM weather_data
+           UNION ALL SELECT 'air_quality_data', COUNT(*) FROM air_quality_data)
+SELECT c.table_name, c.column_name, c.data_type, CAST(c.position AS INTEGER) AS position, n.rows_kept
+FROM cols c JOIN counts n USING (table_name)
+"""
+
 
 def create_tables(warehouse: Warehouse) -> DataFrame:
     """Create both observation tables if absent; existing tables keep their rows.

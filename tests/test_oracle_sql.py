@@ -10,7 +10,8 @@ import duckdb
 import pytest
 
 from atmoslake import jobs
-from atmoslake.operators import collection, history, means
+from atmoslake.operators import catalog, collection, history, means, reports
+from atmoslake.plans import tables
 from atmoslake.sources.tables import table_path
 
 TABLES = ["locations", "responses", "weather_data", "air_quality_data", "runs",
@@ -30,10 +31,25 @@ CASES = {
     "late_landings": (jobs.late_landings, collection.LATE_LANDINGS_SQL),
     "status_code_counts": (jobs.status_code_counts, collection.STATUS_CODE_COUNTS_SQL),
     "replayed_responses": (jobs.replayed_responses, collection.REPLAYED_RESPONSES_SQL),
+    "daily_city_means": (jobs.daily_city_means, means.DAILY_CITY_MEANS_SQL),
+    "hourly_paired_readings": (jobs.hourly_paired_readings, means.HOURLY_PAIRED_READINGS_SQL),
+    "stale_means_check": (jobs.stale_means_check, means.STALE_MEANS_CHECK_SQL),
+    "temperature_aqi_correlation": (jobs.temperature_aqi_correlation, means.TEMPERATURE_AQI_CORRELATION_SQL),
+    "temperature_aqi_trend": (jobs.temperature_aqi_trend, means.TEMPERATURE_AQI_TREND_SQL),
+    "pollutant_mix": (jobs.pollutant_mix, history.POLLUTANT_MIX_SQL),
+    "weather_condition_counts": (jobs.weather_condition_counts, history.WEATHER_CONDITION_COUNTS_SQL),
+    "city_name_conflicts": (jobs.city_name_conflicts, catalog.CITY_NAME_CONFLICTS_SQL),
+    "city_spelling_drift": (jobs.city_spelling_drift, catalog.CITY_SPELLING_DRIFT_SQL),
+    "temperature_bars": (jobs.temperature_bars, reports.TEMPERATURE_BARS_SQL),
+    "aqi_bars": (jobs.aqi_bars, reports.AQI_BARS_SQL),
+    "scatter_points": (jobs.scatter_points, reports.SCATTER_POINTS_SQL),
+    "create_tables": (jobs.create_tables, tables.CREATE_TABLES_SQL),
 }
 
 
 def _norm(value):
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, dt.datetime):

@@ -101,29 +101,37 @@ def most_polluted_cities(air_quality_data: DataFrame, top: int = 10) -> DataFram
 def city_temperature_extremes(weather_data: DataFrame) -> DataFrame:
     """Per city: lowest and highest temperature and the first time each was seen.
 
-    ``min_by`` / ``max_by`` with a composite ordering key pick, in a single
-    aggregate, the earliest non-null timestamp among the rows holding the
-    extreme value.
+    Two hash aggregates instead of a sort: the extremes per city first, then
+    the earliest timestamp among the rows holding them, found with an
+    equi-join on (city, temperature).  The join key includes the value, so
+    a city with a huge history is spread over many partitions, and the side
+    with the extremes holds two rows per city.
     """
-    w = weather_data.filter(F.col("city").isNotNull())
-    ts = F.col("timestamp")
-    micros = tm.epoch_micros(ts)
-    has_temp = F.col("temperature").isNotNull()
-    min_key = F.struct(F.col("temperature"), ts.isNull(), ts)
-    max_key = F.struct(F.col("temperature"), ts.isNotNull(), -micros)
-    agg = w.groupBy("city").agg(
-        F.min("temperature").alias("min_temperature"),
-        F.max("temperature").alias("max_temperature"),
-        F.min_by(F.when(has_temp, ts), F.when(has_temp, min_key)).alias("min_at"),
-        F.max_by(F.when(has_temp, ts), F.when(has_temp, max_key)).alias("max_at"),
-        F.count("temperature").alias("readings"))
-    return agg.select("city", "min_temperature", "min_at", "max_temperature", "max_at", "readings")
+    w = weather_data.filter(F.col("city").isNotNull()).select("city", "timestamp", "temperature")
+    extremes = w.groupBy("city").agg(F.min("temperature").alias("min_temperature"),
+                                     F.max("temperature").alias("max_temperature"),
+                                     F.count("temperature").alias("readings"))
+    targets = (extremes.select("city", F.col("min_temperature").alias("temperature"), F.lit("min").alias("kind"))
+               .unionByName(extremes.select("city", F.col("max_temperature").alias("temperature"),
+                                            F.lit("max").alias("kind")))
+               .filter(F.col("temperature").isNotNull()))
+    first_seen = (w.join(targets, ["city", "temperature"], "inner")
+                  .groupBy("city").agg(F.min(F.when(F.col("kind") == "min", F.col("timestamp"))).alias("min_at"),
+                                       F.min(F.when(F.col("kind") == "max", F.col("timestamp"))).alias("max_at")))
+    return (extremes.join(first_seen, "city", "left")
+            .select("city", "min_temperature", "min_at", "max_temperature", "max_at", "readings"))
 
 
 def latest_observation_per_city(weather_data: DataFrame) -> DataFrame:
-    """Most recent reading per city; ties broken by the greater values, NULL lowest."""
+    """Most recent reading per city; ties broken by the greater values, NULL lowest.
+
+    The newest timestamp per city is a hash aggregate; only the rows holding
+    it (found with an equi-join on city and timestamp) are compared in full.
+    """
+    w = weather_data.filter(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    newest = w.groupBy("city").agg(F.max("timestamp").alias("timestamp"))
     key = F.struct("timestamp", "temperature", "humidity", "pressure", "weather_description")
-    latest = (weather_data.filter(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    latest = (w.join(newest, ["city", "timestamp"], "inner")
               .groupBy("city").agg(F.max(key).alias("r")))
     return latest.select("city", "r.timestamp", "r.temperature", "r.humidity", "r.pressure",
                          "r.weather_description")
@@ -165,12 +173,12 @@ def history_gaps(weather_data: DataFrame, bucket: str = "day") -> DataFrame:
 
     gaps = inner.unionByName(across).withColumn(
         "gap_s", tm.whole_seconds_between(F.col("gap_start"), F.col("gap_end")))
-    earliest_first = -tm.epoch_micros(F.col("gap_start"))
-    longest = (gaps.groupBy("city")
-               .agg(F.max_by("gap_start", F.struct(F.col("gap_s"), earliest_first)).alias("gap_start"),
-                    F.max("gap_s").alias("longest_gap_s")))
+    longest = gaps.groupBy("city").agg(F.max("gap_s").alias("gap_s"))
+    first_longest = (gaps.join(longest, ["city", "gap_s"], "inner")
+                     .groupBy("city").agg(F.min("gap_start").alias("gap_start"),
+                                          F.max("gap_s").alias("longest_gap_s")))
     readings = edges.groupBy("city").agg(F.sum("_n").alias("readings"))
-    return (readings.join(longest, "city", "left")
+    return (readings.join(first_longest, "city", "left")
             .select("city", F.col("readings").cast("bigint").alias("readings"), "longest_gap_s", "gap_start"))
 
 

@@ -111,6 +111,17 @@ def result_rows(avg_temperature_df: DataFrame, avg_aqi_df: DataFrame) -> DataFra
                                            F.col("avg_aqi").alias("value"))))
 
 
+def means_with_sql(weather_data: DataFrame, air_quality_data: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two means written as SQL over session views named ``weather`` and
+    ``air_quality``, for teams that keep their logic in SQL.  Catalyst plans
+    them exactly like ``avg_temperature`` and ``avg_aqi``."""
+    spark = weather_data.sparkSession
+    weather_data.createOrReplaceTempView("weather")
+    air_quality_data.createOrReplaceTempView("air_quality")
+    return (spark.sql("SELECT city, AVG(temperature) AS avg_temperature FROM weather GROUP BY city"),
+            spark.sql("SELECT city, AVG(aqi) AS avg_aqi FROM air_quality GROUP BY city"))
+
+
 def refresh_rows(weather_data: DataFrame, air_quality_data: DataFrame) -> DataFrame:
     return result_rows(avg_temperature(weather_data), avg_aqi(air_quality_data))
 

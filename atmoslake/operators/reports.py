@@ -60,6 +60,11 @@ def preview(df: DataFrame, name: str, rows: int = 5) -> DataFrame:
                           F.to_json(F.struct(*df.columns)).alias("row"))
 
 
+def result_preview(avg_temperature_df: DataFrame, avg_aqi_df: DataFrame, rows: int = 20) -> DataFrame:
+    """The first ``rows`` rows of each mean table, for a console check after a refresh."""
+    return table_preview({"avg_temperature": avg_temperature_df, "avg_aqi": avg_aqi_df}, rows)
+
+
 def table_preview(tables: dict[str, DataFrame], rows: int = 5) -> DataFrame:
     """Previews of several tables stacked into one frame."""
     return reduce(DataFrame.unionByName, [preview(df, name, rows) for name, df in tables.items()])

@@ -117,3 +117,15 @@ def test_ingest_rerun_writes_nothing_new(spark, scratch, small_dir):
     assert total == responses.select("request_id").distinct().count()
     assert counts["weather_data"] + counts["air_quality_data"] + counts["rejects"] == total
     assert os.path.isdir(wh.path("payload_snapshots"))
+
+
+def test_sql_over_views_equals_dataframe_means(spark, small_dir):
+    from atmoslake.operators import means, reports
+
+    weather = read_table(spark, small_dir, "weather_data")
+    air = read_table(spark, small_dir, "air_quality_data")
+    t_sql, a_sql = means.means_with_sql(weather, air)
+    assert _sorted(t_sql.collect()) == _sorted(means.avg_temperature(weather).collect())
+    assert _sorted(a_sql.collect()) == _sorted(means.avg_aqi(air).collect())
+    preview = reports.result_preview(t_sql, a_sql)
+    assert preview.filter(F.col("table_name") == "avg_temperature").count() == min(20, t_sql.count())

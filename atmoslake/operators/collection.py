@@ -124,9 +124,9 @@ def city_coverage(classified: DataFrame, runs: DataFrame, locations: DataFrame)
                .select("run_id", "feed", "location_id").distinct()
                .join(scheduled, "run_id", "left_semi")
                .groupBy("feed", "location_id").agg(F.count(F.lit(1)).alias("covered_runs")))
-    total = scheduled.agg(F.count(F.lit(1)).alias("scheduled_runs"))
+    total = scheduled.agg(F.count(F.lit(1))).scalar()
     out = (location_feeds(locations).join(covered, ["feed", "location_id"], "left")
-           .crossJoin(total))
+           .withColumn("scheduled_runs", total))
     covered_runs = F.coalesce(F.col("covered_runs"), F.lit(0)).cast("bigint")
     return out.select("feed", "location_id", covered_runs.alias("covered_runs"),
                       F.col("scheduled_runs").cast("bigint").alias("scheduled_runs"),
@@ -143,7 +143,7 @@ def outage_streaks(classified: DataFrame, runs: DataFrame, locations: DataFrame)
     """
     sched = scheduled_runs(runs).select("run_id", "logical_hour")
     numbered = sched.withColumn("k", F.row_number().over(Window.orderBy("logical_hour", "run_id")))
-    total = numbered.agg(F.count(F.lit(1)).alias("n_runs"))
+    n_runs = numbered.agg(F.count(F.lit(1))).scalar()
 
     covered = (classified.filter(F.col("stage").isNull())
                .select("run_id", "feed", "location_id").distinct()
@@ -156,7 +156,7 @@ def outage_streaks(classified: DataFrame, runs: DataFrame, locations: DataFrame)
                                  (F.col("k") - F.coalesce(F.col("prev_k"), F.lit(0)) - 1).alias("length")))
     last_covered = covered.groupBy("feed", "location_id").agg(F.max("k").alias("last_k"),
                                                              F.count(F.lit(1)).alias("covered"))
-    base = location_feeds(locations).select("feed", "location_id").crossJoin(total)
+    base = location_feeds(locations).select("feed", "location_id").withColumn("n_runs", n_runs)
     with_last = base.join(last_covered, ["feed", "location_id"], "left")
     tail = with_last.select("feed", "location_id",
                             (F.coalesce(F.col("last_k"), F.lit(0)) + 1).alias("start_k"),

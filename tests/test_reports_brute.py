@@ -118,3 +118,38 @@ def test_flatten_counts_add_up(spark, case):
     assert got == stored
     assert jobs.fetch_errors(spark, data_dir).count() == len(first) - stored
     assert json.dumps(stored)
+
+
+def test_combined_city_means_and_appends(spark, case):
+    data_dir, first, outcomes = case
+    old_w = pq.read_table(table_path(data_dir, "weather_data")).to_pylist()
+    old_a = pq.read_table(table_path(data_dir, "air_quality_data")).to_pylist()
+    temps, aqis = defaultdict(list), defaultdict(list)
+    for r in old_w:
+        temps[r["city"]].append(r["temperature"])
+    for r in old_a:
+        aqis[r["city"]].append(r["aqi"])
+    new_w = new_a = 0
+    for r in first:
+        outcome, values = outcomes[r["request_id"]]
+        if outcome != "stored":
+            continue
+        if r["feed"] == "weather":
+            temps[r["city"]].append(values[0])
+            new_w += 1
+        else:
+            aqis[r["city"]].append(values[0])
+            new_a += 1
+
+    def mean(xs):
+        xs = [x for x in xs if x is not None]
+        return sum(xs) / len(xs) if xs else None
+
+    want = {("avg_temperature", c): mean(v) for c, v in temps.items()}
+    want.update({("avg_aqi", c): mean(v) for c, v in aqis.items()})
+    got = {(r["result_table"], r["city"]): r["value"] for r in jobs.combined_city_means(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, value in want.items():
+        assert _close(got[key], value), key
+    assert jobs.weather_append(spark, data_dir).count() == len(old_w) + new_w
+    assert jobs.air_quality_append(spark, data_dir).count() == len(old_a) + new_a

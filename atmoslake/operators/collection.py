@@ -133,6 +133,24 @@ def city_coverage(classified: DataFrame, runs: DataFrame, locations: DataFrame)
                       (covered_runs / F.col("scheduled_runs")).alias("coverage"))
 
 
+def number_in_order(sched: DataFrame) -> DataFrame:
+    """Number runs 1..N by (logical_hour, run_id) without a single-task window.
+
+    Runs are numbered within each day, and each day's offset is a running
+    sum over the per-day counts (one row per day), so no task ever holds
+    more than one day of runs plus the small table of days.
+    """
+    day = F.to_date("logical_hour")
+    within = Window.partitionBy("_day").orderBy("logical_hour", "run_id")
+    local = sched.withColumn("_day", day).withColumn("_k", F.row_number().over(within))
+    per_day = local.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_day.withColumn(
+        "_offset", F.sum("_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)))
+    return (local.join(offsets.select("_day", "_offset"), "_day")
+            .withColumn("k", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_k"))
+            .drop("_day", "_k", "_offset"))
+
+
 def outage_streaks(classified: DataFrame, runs: DataFrame, locations: DataFrame) -> DataFrame:
     """Per feed and location, the longest stretch of scheduled runs with nothing stored.
 
@@ -141,8 +159,7 @@ def outage_streaks(classified: DataFrame, runs: DataFrame, locations: DataFrame)
     gaps between consecutive covered numbers (plus the stretches before the
     first and after the last), so no run x location grid is built.
     """
-    sched = scheduled_runs(runs).select("run_id", "logical_hour")
-    numbered = sched.withColumn("k", F.row_number().over(Window.orderBy("logical_hour", "run_id")))
+    numbered = number_in_order(scheduled_runs(runs).select("run_id", "logical_hour"))
     n_runs = numbered.agg(F.count(F.lit(1))).scalar()
 
     covered = (classified.filter(F.col("stage").isNull())

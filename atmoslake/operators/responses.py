@@ -88,9 +88,10 @@ def classify(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     Adds ``stage`` and ``reason`` (both NULL for a usable response) and the
     typed observation fields, which are filled only for usable responses.
 
-    The work is split into three projections (the JSON nodes, their kinds
-    and values, then the rules) so that each path lookup is evaluated once
-    per row instead of once per rule that mentions it.
+    The work is split into projections (the JSON nodes, their kinds, their
+    values, then the rules) so that each path lookup is evaluated once per
+    row instead of once per rule that mentions it, and text conversions and
+    error messages are only computed for the rows that need them.
     """
     parsed = pl.with_payload(spread(responses))
     p = F.col("payload")
@@ -101,21 +102,27 @@ def classify(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     is_weather = F.col("feed") == "weather"
     is_air = F.col("feed") == "air_quality"
     nodes = parsed.select(
-        *passthrough,
+        *passthrough, p,
         p.isNotNull().alias("_parsed"),
         F.when(is_weather, pl.node(p, WEATHER_GATE_KEY))
         .when(is_air, pl.node(p, AIR_QUALITY_GATE_KEY)).alias("_gate_key"),
-        pl.message_text(p).alias("_message"),
         *[pl.node(p, path).alias(name) for name, path in node_paths.items()])
 
     n = {name: F.col(name) for name in node_paths}
-    values = nodes.select(
-        *passthrough, "_parsed", "_gate_key", "_message",
+    kinds = nodes.select(
+        *passthrough, p, "_parsed", "_gate_key", *n.values(),
+        *[pl.kind(n[name]).alias(f"{name}_kind") for name in node_paths])
+
+    gate_refused = (F.col("status") != 200) | F.col("_gate_key").isNull()
+    numeric_nodes = ("w_temp", "w_humidity", "w_pressure", "a_aqius")
+    values = kinds.select(
+        *passthrough, "_parsed", "_gate_key",
+        F.when(gate_refused, pl.message_text(p)).alias("_message"),
         *[n[name].isNull().alias(f"{name}_absent") for name in node_paths],
-        *[pl.kind(n[name]).alias(f"{name}_kind") for name in node_paths],
-        *[F.try_variant_get(n[name], "$", "string").alias(f"{name}_text") for name in node_paths],
-        *[pl.as_double(n[name]).alias(f"{name}_num") for name in ("w_temp", "w_humidity", "w_pressure",
-                                                                   "a_aqius")])
+        *[F.col(f"{name}_kind") for name in node_paths],
+        *[F.when(F.col(f"{name}_kind") == "STRING", pl.as_text(n[name])).alias(f"{name}_text")
+          for name in node_paths],
+        *[pl.as_double(n[name]).alias(f"{name}_num") for name in numeric_nodes])
 
     def number_ok(name: str) -> Column:
         k = F.col(f"{name}_kind")

@@ -15,6 +15,8 @@ Rules the jobs rely on:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -106,7 +108,12 @@ class Warehouse:
         replaced tables.
         """
         checkpoint_root(self.spark)
-        materialised = {name: df.checkpoint(eager=True) for name, df in frames.items()}
+        # The inputs are computed as concurrent Spark jobs, so independent
+        # results (the two means of the daily refresh) read their tables in
+        # parallel; nothing is replaced until all of them have succeeded.
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            done = pool.map(lambda df: df.checkpoint(eager=True), frames.values())
+            materialised = dict(zip(frames.keys(), done))
         for name, df in materialised.items():
             df.write.mode("overwrite").parquet(self.path(name))
         return materialised

@@ -52,16 +52,18 @@ class Warehouse:
         """Record that a streaming query writes this table, so batch appends are refused."""
         touch(self.spark, f"{self.path(name)}/{STREAM_OWNER_MARKER}")
 
-    def write_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
+    def write_batch(self, name: str, df: DataFrame, batch_id: int,
+                    partition_by: tuple[str, ...] = ()) -> None:
         """Write one micro-batch's rows as partition ``batch_id`` of a stream-owned table.
 
-        The partition is overwritten, so a micro-batch replayed after a
+        The partitions are overwritten, so a micro-batch replayed after a
         failure replaces its earlier, possibly partial, output instead of
-        adding to it.
+        adding to it.  ``partition_by`` adds outer partition columns that
+        later reads can prune on.
         """
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(name)))
+         .partitionBy(*partition_by, "batch_id").parquet(self.path(name)))
 
     def read_batches(self, name: str, before: int | None = None) -> DataFrame | None:
         """Rows of a stream-owned table, optionally only from earlier micro-batches."""

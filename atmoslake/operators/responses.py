@@ -50,9 +50,6 @@ AIR_QUALITY_PATHS = {
 RESPONSE_KEYS = ["request_id", "feed", "location_id", "city", "state", "country",
                  "run_id", "fetched_at", "landed_at", "status"]
 
-OBSERVATION_FIELDS = ["temperature", "humidity", "pressure", "weather_description",
-                      "aqi", "main_pollutant", "concentration"]
-
 
 def _any(conditions: list[Column]) -> Column:
     result = conditions[0]
@@ -260,11 +257,6 @@ def air_quality_rows(classified: DataFrame) -> DataFrame:
                     "aqi", "main_pollutant", "concentration"))
 
 
-def stored_observations(classified: DataFrame) -> DataFrame:
-    """Both feeds' stored observations in one frame, tagged by feed."""
-    return classified.filter(F.col("stage").isNull())
-
-
 def past_gate(classified: DataFrame) -> DataFrame:
     """Responses the provider accepted: stored, or rejected only at shape or type."""
     return classified.filter(F.col("stage").isNull() | F.col("stage").isin("shape", "type"))

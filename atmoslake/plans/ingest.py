@@ -8,7 +8,6 @@ again) appends nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from atmoslake.operators import archive, responses as rs
 from atmoslake.schemas import AIR_QUALITY_DATA, PAYLOAD_SNAPSHOTS, REJECTS, WEATHER_DATA
@@ -63,7 +62,3 @@ def append_air_quality(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     warehouse.create_if_absent("air_quality_data", AIR_QUALITY_DATA)
     warehouse.append("air_quality_data", rs.air_quality_observations(responses).drop("request_id"))
     return warehouse.read("air_quality_data")
-
-
-def rejected(outcomes: DataFrame) -> DataFrame:
-    return outcomes.filter(F.col("outcome") == "rejected")

@@ -8,7 +8,6 @@ write intermediate tables and checkpoints.
 
 from __future__ import annotations
 
-import contextlib
 import tempfile
 import uuid
 
@@ -81,24 +80,3 @@ def touch(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(hadoop_path, True).close()
-
-
-@contextlib.contextmanager
-def sql_conf(spark: SparkSession, settings: dict[str, str]):
-    """Temporarily apply SQL settings while DataFrames are being built.
-
-    Some expressions (JSON parsing among them) read their options when the
-    DataFrame is analysed, so the setting only needs to hold while the plan is
-    defined, not while it runs.
-    """
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

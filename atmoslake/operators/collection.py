@@ -130,7 +130,8 @@ def city_coverage(classified: DataFrame, runs: DataFrame, locations: DataFrame)
     covered_runs = F.coalesce(F.col("covered_runs"), F.lit(0)).cast("bigint")
     return out.select("feed", "location_id", covered_runs.alias("covered_runs"),
                       F.col("scheduled_runs").cast("bigint").alias("scheduled_runs"),
-                      (covered_runs / F.col("scheduled_runs")).alias("coverage"))
+                      F.when(F.col("scheduled_runs") > 0, covered_runs / F.col("scheduled_runs"))
+                      .alias("coverage"))
 
 
 def number_in_order(sched: DataFrame) -> DataFrame:

@@ -169,8 +169,11 @@ def country_means(classified: DataFrame, locations: DataFrame) -> DataFrame:
     joined = per_location.join(locations.select("location_id", "country"), "location_id", "inner")
     return (joined.groupBy("country")
             .agg(F.countDistinct("location_id").alias("locations"),
-                 (F.sum("t_sum") / F.sum("t_n")).alias("avg_temperature"),
-                 (F.sum("a_sum") / F.sum("a_n")).alias("avg_aqi")))
+                 F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"),
+                 F.sum("a_sum").alias("a_sum"), F.sum("a_n").alias("a_n"))
+            .select("country", "locations",
+                    F.when(F.col("t_n") > 0, F.col("t_sum") / F.col("t_n")).alias("avg_temperature"),
+                    F.when(F.col("a_n") > 0, F.col("a_sum") / F.col("a_n")).alias("avg_aqi")))
 
 
 def _per_period(df: DataFrame, period: Column, value: str, mean_name: str, count_name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from atmoslake.functions import time as tm
 from atmoslake.functions.payload import with_payload
 from atmoslake.operators.responses import first_landed
 from atmoslake.schemas import FEEDS
+from atmoslake.session import checkpoint_root
 
 RUN_LATENESS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM runs)
@@ -157,41 +158,51 @@ def outage_streaks(classified: DataFrame, runs: DataFrame, locations: DataFrame)
 
     Scheduled runs are numbered 1..N in hour order.  For each location only
     the covered run numbers are materialised; the outage stretches are the
-    gaps between consecutive covered numbers (plus the stretches before the
-    first and after the last), so no run x location grid is built.
+    gaps between consecutive covered numbers plus the stretch after the last
+    one, all emitted from a single window pass, so no run x location grid is
+    built and the classified responses are read once.
     """
-    numbered = number_in_order(scheduled_runs(runs).select("run_id", "logical_hour"))
+    # The numbered runs (one row per scheduled run) feed three branches of
+    # the plan; they are checkpointed once instead of recomputed in each.
+    checkpoint_root(classified.sparkSession)
+    numbered = number_in_order(scheduled_runs(runs).select("run_id", "logical_hour")).checkpoint(eager=True)
     n_runs = numbered.agg(F.count(F.lit(1))).scalar()
 
     covered = (classified.filter(F.col("stage").isNull())
                .select("run_id", "feed", "location_id").distinct()
                .join(numbered.select("run_id", "k"), "run_id", "inner")
                .select("feed", "location_id", "k"))
-    per_loc = Window.partitionBy("feed", "location_id").orderBy("k")
-    stretches_between = (covered.withColumn("prev_k", F.lag("k").over(per_loc))
-                         .select("feed", "location_id",
-                                 (F.coalesce(F.col("prev_k"), F.lit(0)) + 1).alias("start_k"),
-                                 (F.col("k") - F.coalesce(F.col("prev_k"), F.lit(0)) - 1).alias("length")))
-    last_covered = covered.groupBy("feed", "location_id").agg(F.max("k").alias("last_k"),
-                                                             F.count(F.lit(1)).alias("covered"))
-    base = location_feeds(locations).select("feed", "location_id").withColumn("n_runs", n_runs)
-    with_last = base.join(last_covered, ["feed", "location_id"], "left")
-    tail = with_last.select("feed", "location_id",
-                            (F.coalesce(F.col("last_k"), F.lit(0)) + 1).alias("start_k"),
-                            (F.col("n_runs") - F.coalesce(F.col("last_k"), F.lit(0))).alias("length"))
-    stretches = (stretches_between.unionByName(tail).filter(F.col("length") > 0)
-                 .join(base.select("feed", "location_id"), ["feed", "location_id"], "left_semi"))
-    longest = (stretches.groupBy("feed", "location_id")
-               .agg(F.max_by("start_k", F.struct(F.col("length"), -F.col("start_k"))).alias("start_k"),
-                    F.max("length").alias("longest_outage")))
+    ordered = Window.partitionBy("feed", "location_id").orderBy("k")
+    whole = Window.partitionBy("feed", "location_id")
+    prev_k = F.coalesce(F.lag("k").over(ordered), F.lit(0))
+    is_last = F.col("k") == F.max("k").over(whole)
+
+    def stretch(start, length):
+        return F.struct(start.alias("start_k"), length.alias("length"))
+
+    stretches = covered.select(
+        "feed", "location_id",
+        F.count(F.lit(1)).over(whole).alias("covered"),
+        F.when(is_last, F.array(stretch(prev_k + 1, F.col("k") - prev_k - 1),
+                                stretch(F.col("k") + 1, n_runs - F.col("k"))))
+        .otherwise(F.array(stretch(prev_k + 1, F.col("k") - prev_k - 1))).alias("s"))
+    per_location = (stretches.select("feed", "location_id", "covered", F.explode("s").alias("s"))
+                    .groupBy("feed", "location_id")
+                    .agg(F.max("covered").alias("covered"),
+                         F.max(F.col("s.length")).alias("longest_outage"),
+                         F.min_by(F.col("s.start_k"), F.struct(-F.col("s.length"), F.col("s.start_k")))
+                         .alias("start_k")))
     hours = numbered.select(F.col("k").alias("start_k"), F.col("logical_hour").alias("outage_start"))
-    result = (with_last.join(longest, ["feed", "location_id"], "left")
+    base = location_feeds(locations).select("feed", "location_id")
+    joined = base.join(per_location, ["feed", "location_id"], "left")
+    never_covered = F.col("covered").isNull()
+    longest = F.when(never_covered, n_runs).otherwise(F.col("longest_outage"))
+    start_k = F.when(never_covered & (n_runs > 0), F.lit(1)).when(F.col("longest_outage") > 0, F.col("start_k"))
+    result = (joined.select("feed", "location_id", longest.alias("longest_outage"), start_k.alias("start_k"),
+                            (n_runs - F.coalesce(F.col("covered"), F.lit(0))).alias("outage_hours"))
               .join(hours, "start_k", "left"))
-    return result.select(
-        "feed", "location_id",
-        F.coalesce(F.col("longest_outage"), F.lit(0)).cast("int").alias("longest_outage"),
-        "outage_start",
-        (F.col("n_runs") - F.coalesce(F.col("covered"), F.lit(0))).cast("bigint").alias("outage_hours"))
+    return result.select("feed", "location_id", F.col("longest_outage").cast("int").alias("longest_outage"),
+                         "outage_start", F.col("outage_hours").cast("bigint").alias("outage_hours"))
 
 
 def run_summary(classified: DataFrame, runs: DataFrame) -> DataFrame:

@@ -35,83 +35,101 @@ def _warehouse(spark: SparkSession, data_dir: str, purpose: str, copies: list[st
 # Responses: validation and flattening.
 
 def fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine rows: every landed response that yields no observation, with stage and reason."""
     return rs.fetch_errors(rs.outcomes(TableSet(spark, data_dir).responses))
 
 
 def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed weather observations from the accepted weather responses."""
     return rs.weather_observations(TableSet(spark, data_dir).responses)
 
 
 def air_quality_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed air-quality observations (AQI, main pollutant, AQI again as concentration)."""
     return rs.air_quality_observations(TableSet(spark, data_dir).responses)
 
 
 def city_means_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, mean temperature and mean AQI straight from the landed responses."""
     return means.city_means_from_outcomes(rs.outcomes(TableSet(spark, data_dir).responses))
 
 
 def country_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature, mean AQI and reporting locations per country of the catalog."""
     t = TableSet(spark, data_dir)
     return means.country_means(rs.outcomes(t.responses), t.locations)
 
 
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected responses per feed, stage and reason, with the cities affected."""
     return collection.rejects_by_reason(fetch_errors(spark, data_dir))
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level keys of landed JSON bodies per feed, and how often each is null."""
     return collection.payload_schema_profile(TableSet(spark, data_dir).responses)
 
 
 def approx_daily_active_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct locations with a stored observation per feed and day."""
     return collection.approx_daily_active_locations(rs.outcomes(TableSet(spark, data_dir).responses))
 
 
 # Landing and runs.
 
 def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses per feed and HTTP status, transport failures included."""
     return collection.status_code_counts(TableSet(spark, data_dir).responses)
 
 
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses that reached the landing table more than an hour after the fetch."""
     return collection.late_landings(TableSet(spark, data_dir).responses)
 
 
 def replayed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests landed more than once, and whether their copies disagree."""
     return collection.replayed_responses(TableSet(spark, data_dir).responses)
 
 
 def run_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start delay and duration of collection runs per run type and state."""
     return collection.run_lateness(TableSet(spark, data_dir).runs)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and feed: responses landed, stored and rejected."""
     t = TableSet(spark, data_dir)
     return collection.run_summary(rs.outcomes(t.responses), t.runs)
 
 
 def catchup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings made by backfill or manual runs, with their lag behind the run's hour."""
     t = TableSet(spark, data_dir)
     return collection.catchup_readings(rs.outcomes(t.responses), t.runs)
 
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, feed and location: inserted, fetched, failed or missing."""
     t = TableSet(spark, data_dir)
     return (collection.ingest_status(rs.outcomes(t.responses), t.runs, t.locations)
             .drop("catalog_city"))
 
 
 def missing_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and feed, catalog locations with no response past the gate."""
     t = TableSet(spark, data_dir)
     return collection.missing_cities(rs.outcomes(t.responses), t.runs, t.locations)
 
 
 def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and location, the share of scheduled runs that stored an observation."""
     t = TableSet(spark, data_dir)
     return collection.city_coverage(rs.outcomes(t.responses), t.runs, t.locations)
 
 
 def outage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and location, the longest stretch of scheduled runs without an observation."""
     t = TableSet(spark, data_dir)
     return collection.outage_streaks(rs.outcomes(t.responses), t.runs, t.locations)
 
@@ -119,15 +137,18 @@ def outage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 # Archive.
 
 def latest_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and city, the newest response past the gate, body byte for byte."""
     return archive.latest_payload(TableSet(spark, data_dir).responses)
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest-payload archive after merging the newest accepted payloads into it."""
     t = TableSet(spark, data_dir)
     return archive.raw_archive(t.payload_snapshots, t.responses)
 
 
 def payload_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, feed and catalog location, the accepted responses of that run."""
     t = TableSet(spark, data_dir)
     return archive.payload_lookup(t.responses, t.locations)
 
@@ -135,14 +156,17 @@ def payload_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 # Catalog.
 
 def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One HTTP request per feed and usable catalog location."""
     return catalog.plan_requests(TableSet(spark, data_dir).locations)
 
 
 def city_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised city names shared by more than one catalog location."""
     return catalog.city_name_conflicts(TableSet(spark, data_dir).locations)
 
 
 def city_spelling_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History city strings that match no catalog city exactly, and whether they match normalised."""
     t = TableSet(spark, data_dir)
     return catalog.city_spelling_drift(t.weather_data, t.air_quality_data, t.locations)
 
@@ -150,86 +174,105 @@ def city_spelling_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stored histories and result tables.
 
 def refresh_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both per-city mean tables as result rows, computed without writing."""
     t = TableSet(spark, data_dir)
     return means.refresh_rows(t.weather_data, t.air_quality_data)
 
 
 def temperature_vs_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mean tables joined on city (NULL matches NULL)."""
     t = TableSet(spark, data_dir)
     return means.temperature_vs_aqi(t.avg_temperature, t.avg_aqi)
 
 
 def temperature_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the temperature bar chart, unit named."""
     return reports.temperature_bars(TableSet(spark, data_dir).avg_temperature)
 
 
 def aqi_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the AQI bar chart, repeated cities averaged."""
     return reports.aqi_bars(TableSet(spark, data_dir).avg_aqi)
 
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the temperature-against-AQI scatter plot."""
     return reports.scatter_points(temperature_vs_aqi(spark, data_dir))
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of each stored table, in a fixed order."""
     t = TableSet(spark, data_dir)
     return reports.table_preview({name: getattr(t, name) for name in analysis_plan.PREVIEWED})
 
 
 def most_polluted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cities with the highest all-time mean AQI."""
     return history.most_polluted_cities(TableSet(spark, data_dir).air_quality_data)
 
 
 def city_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, lowest and highest temperature and when each was first seen."""
     return history.city_temperature_extremes(TableSet(spark, data_dir).weather_data)
 
 
 def daily_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and day, mean temperature and mean AQI side by side."""
     t = TableSet(spark, data_dir)
     return means.daily_city_means(t.weather_data, t.air_quality_data)
 
 
 def hourly_paired_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and hour present in both feeds, the two feeds side by side."""
     t = TableSet(spark, data_dir)
     return means.hourly_paired_readings(t.weather_data, t.air_quality_data)
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the longest silence between consecutive weather readings."""
     return history.history_gaps(TableSet(spark, data_dir).weather_data)
 
 
 def stale_means_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored mean tables compared with a fresh refresh, city by city."""
     t = TableSet(spark, data_dir)
     return means.stale_means_check(t.avg_temperature, t.avg_aqi, t.weather_data, t.air_quality_data)
 
 
 def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows stored more than once."""
     t = TableSet(spark, data_dir)
     return history.duplicate_observations(t.weather_data, t.air_quality_data)
 
 
 def latest_observation_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent stored weather reading of each city."""
     return history.latest_observation_per_city(TableSet(spark, data_dir).weather_data)
 
 
 def pollutant_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, how often each main pollutant is reported (codes compared case-insensitively)."""
     return history.pollutant_mix(TableSet(spark, data_dir).air_quality_data)
 
 
 def weather_condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, how often each weather condition was recorded, spelling variants merged."""
     return history.weather_condition_counts(TableSet(spark, data_dir).weather_data)
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile temperature per city."""
     return history.approx_temperature_quantiles(TableSet(spark, data_dir).weather_data)
 
 
 def temperature_aqi_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of city mean temperature against city mean AQI."""
     t = TableSet(spark, data_dir)
     return means.temperature_aqi_correlation(t.weather_data, t.air_quality_data)
 
 
 def temperature_aqi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of city mean AQI on city mean temperature."""
     t = TableSet(spark, data_dir)
     return means.temperature_aqi_trend(t.weather_data, t.air_quality_data)
 
@@ -237,21 +280,25 @@ def temperature_aqi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs that write.
 
 def create_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Create both observation tables if absent; existing tables keep their rows."""
     wh = _warehouse(spark, data_dir, "create-tables", ["weather_data", "air_quality_data"], warehouse)
     return tables_plan.create_tables(wh)
 
 
 def weather_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append the weather observations of the landed responses to weather_data."""
     wh = _warehouse(spark, data_dir, "weather-append", ["weather_data"], warehouse)
     return ingest_plan.append_weather(TableSet(spark, data_dir).responses, wh)
 
 
 def air_quality_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append the air-quality observations of the landed responses to air_quality_data."""
     wh = _warehouse(spark, data_dir, "air-quality-append", ["air_quality_data"], warehouse)
     return ingest_plan.append_air_quality(TableSet(spark, data_dir).responses, wh)
 
 
 def refresh_averages(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Daily refresh: recompute both per-city means and replace both result tables."""
     wh = _warehouse(spark, data_dir, "refresh-averages", ["weather_data", "air_quality_data"], warehouse)
     return refresh_plan.refresh_averages(wh)
 
@@ -267,10 +314,12 @@ def combined_city_means(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def ingest_responses(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store every new landed response once, as an observation or a reject, and update the archive."""
     wh = _warehouse(spark, data_dir, "ingest", ["payload_snapshots"], warehouse)
     return ingest_plan.ingest_responses(TableSet(spark, data_dir).responses, wh)
 
 
 def analysis_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The analysis as a job: previews, joined means, chart tables and an unchanged write-back."""
     wh = _warehouse(spark, data_dir, "analysis", list(analysis_plan.PREVIEWED), warehouse)
     return analysis_plan.analysis_report(wh).joined

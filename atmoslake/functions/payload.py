@@ -23,8 +23,11 @@ JSON_PARSE_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # fraction and exponent ("281.5", "-7", "1e3").
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A parsed body is a JSON object when its first non-blank character opens one.
+# A parsed body is a JSON object when its first non-blank character opens one
+# and its last non-blank character closes it (the parser stops after the first
+# complete value, so text after it must be refused here).
 OBJECT_START = r"^[ \t\n\r]*\{"
+OBJECT_END = r"\}[ \t\n\r]*$"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
@@ -46,8 +49,9 @@ def with_payload(df: DataFrame, body: str = "body", name: str = "payload") -> Da
 
 
 def is_object_body(body: Column) -> Column:
-    """The (already parsed) body is a JSON object rather than an array or scalar."""
-    return body.rlike(OBJECT_START)
+    """The (already parsed) body is a JSON object rather than an array or scalar,
+    with nothing after it."""
+    return body.rlike(OBJECT_START) & body.rlike(OBJECT_END)
 
 
 def node(payload: Column, path: str) -> Column:

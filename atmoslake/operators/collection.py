@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atmoslake.functions import time as tm
-from atmoslake.functions.payload import with_payload
+from atmoslake.functions.payload import is_object_body, with_payload
 from atmoslake.operators.responses import first_landed
 from atmoslake.schemas import FEEDS
 from atmoslake.session import checkpoint_root
@@ -297,7 +297,7 @@ def payload_schema_profile(responses: DataFrame) -> DataFrame:
     parsed = with_payload(responses.select("request_id", "feed", "landed_at", "fetched_at", "run_id",
                                            "status", "body"))
     fields = F.try_variant_get(F.col("payload"), "$", "map<string,variant>")
-    is_object = F.col("payload").isNotNull() & F.col("body").rlike(r"^[ \t\n\r]*\{")
+    is_object = F.col("payload").isNotNull() & is_object_body(F.col("body"))
     key_list = F.transform(F.map_entries(fields),
                            lambda e: F.struct(e["key"].alias("json_key"),
                                               F.is_variant_null(e["value"]).alias("is_null")))

@@ -79,7 +79,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def classify(responses: DataFrame, keep_body: bool = False) -> DataFrame:
+def classify(responses: DataFrame) -> DataFrame:
     """Parse and check every landed row; one output row per input row.
 
     Adds ``stage`` and ``reason`` (both NULL for a usable response) and the
@@ -184,8 +184,6 @@ def classify(responses: DataFrame, keep_body: bool = False) -> DataFrame:
         F.when(stored_air, pollutant).alias("main_pollutant"),
         F.when(stored_air, F.col("a_aqius_num")).alias("concentration"),
     ]
-    if keep_body:
-        columns.append(F.col("body"))
     return staged.select(*columns)
 
 
@@ -221,9 +219,9 @@ def first_landed(df: DataFrame) -> DataFrame:
             .drop("_copy"))
 
 
-def outcomes(responses: DataFrame, keep_body: bool = False) -> DataFrame:
+def outcomes(responses: DataFrame) -> DataFrame:
     """One classified row per distinct ``request_id`` (earliest landed copy)."""
-    return first_landed(classify(responses, keep_body=keep_body))
+    return first_landed(classify(responses))
 
 
 def fetch_errors(classified: DataFrame) -> DataFrame:

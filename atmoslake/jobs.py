@@ -160,6 +160,11 @@ def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.plan_requests(TableSet(spark, data_dir).locations)
 
 
+def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows refused by request planning, with the reason (null, blank, too long, repeated)."""
+    return catalog.catalog_rejects(TableSet(spark, data_dir).locations)
+
+
 def city_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised city names shared by more than one catalog location."""
     return catalog.city_name_conflicts(TableSet(spark, data_dir).locations)
@@ -190,6 +195,11 @@ def temperature_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.temperature_bars(TableSet(spark, data_dir).avg_temperature)
 
 
+def temperature_bars_celsius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperature bar chart's table converted from kelvin to degrees Celsius."""
+    return reports.temperature_bars(TableSet(spark, data_dir).avg_temperature, celsius=True)
+
+
 def aqi_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind the AQI bar chart, repeated cities averaged."""
     return reports.aqi_bars(TableSet(spark, data_dir).avg_aqi)

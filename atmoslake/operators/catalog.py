@@ -64,6 +64,16 @@ SELECT table_name, city, observations,
 FROM obs WHERE city NOT IN (SELECT city FROM cat)
 """
 
+CATALOG_REJECTS_SQL = """
+SELECT location_id, city, state, country,
+       CASE WHEN city IS NULL THEN 'null city'
+            WHEN trim(city, ' ') = '' THEN 'blank city'
+            WHEN length(city) > 50 THEN 'city too long'
+            ELSE 'repeated city name' END AS problem
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY city) AS same_name FROM locations)
+WHERE city IS NULL OR trim(city, ' ') = '' OR length(city) > 50 OR same_name > 1
+"""
+
 
 def default_catalog(spark) -> DataFrame:
     """The default 20-city catalog as a locations table."""

@@ -15,6 +15,9 @@ KELVIN_OFFSET = 273.15
 
 TEMPERATURE_BARS_SQL = "SELECT city, avg_temperature AS value, 'K' AS unit FROM avg_temperature"
 
+TEMPERATURE_BARS_CELSIUS_SQL = (
+    "SELECT city, avg_temperature - 273.15 AS value, '°C' AS unit FROM avg_temperature")
+
 AQI_BARS_SQL = "SELECT city, AVG(avg_aqi) AS value FROM avg_aqi WHERE city IS NOT NULL GROUP BY city"
 
 SCATTER_POINTS_SQL = """

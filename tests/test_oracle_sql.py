@@ -44,6 +44,8 @@ CASES = {
     "aqi_bars": (jobs.aqi_bars, reports.AQI_BARS_SQL),
     "scatter_points": (jobs.scatter_points, reports.SCATTER_POINTS_SQL),
     "create_tables": (jobs.create_tables, tables.CREATE_TABLES_SQL),
+    "catalog_rejects": (jobs.catalog_rejects, catalog.CATALOG_REJECTS_SQL),
+    "temperature_bars_celsius": (jobs.temperature_bars_celsius, reports.TEMPERATURE_BARS_CELSIUS_SQL),
 }
 
 

@@ -103,3 +103,29 @@ def payload_lookup(responses: DataFrame, locations: DataFrame) -> DataFrame:
     return (attach_body(accepted, responses)
             .select("run_id", "feed", "location_id", F.col("catalog_city").alias("city"),
                     "request_id", "fetched_at", "body"))
+
+
+def export_archive_files(archive_entries: DataFrame, path: str) -> None:
+    """Write each archive entry's body as its own text file under
+    ``path/feed=<feed>/city=<city>/``, the one-file-per-city form of the archive.
+
+    Partitions are overwritten dynamically: an entry that changed replaces
+    its file, and entries not in ``archive_entries`` keep theirs.  Bodies
+    are written as they are; read them back with ``read_archive_files``.
+    """
+    (archive_entries.select("body", "feed", "city")
+     .repartition("feed", "city")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("lineSep", "\n")
+     .partitionBy("feed", "city").text(path))
+
+
+def read_archive_files(spark, path: str) -> DataFrame:
+    """Read exported archive files back: one row per file, the whole text as ``body``.
+
+    A body spanning several lines is kept whole (the text writer adds one
+    line break at the end, which is removed).
+    """
+    files = spark.read.text(path, wholetext=True)
+    body = F.expr("substring(value, 1, length(value) - 1)")
+    return files.select("feed", "city", body.alias("body"))

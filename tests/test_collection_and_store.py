@@ -129,3 +129,19 @@ def test_sql_over_views_equals_dataframe_means(spark, small_dir):
     assert _sorted(a_sql.collect()) == _sorted(means.avg_aqi(air).collect())
     preview = reports.result_preview(t_sql, a_sql)
     assert preview.filter(F.col("table_name") == "avg_temperature").count() == min(20, t_sql.count())
+
+
+def test_archive_files_round_trip_multiline_bodies(spark, scratch):
+    from atmoslake.operators import archive
+
+    # Made-up archive entries; one body is indented over several lines.
+    entries = spark.createDataFrame(
+        [("weather_data_Oslo", "weather", "Oslo", None, '{\n  "main": {"temp": 280}\n}'),
+         ("air_quality_data_Rome", "air_quality", "Rome", None, '{\n\t"data": {"current": {}}\n}\n')],
+        "name string, feed string, city string, written_at timestamp_ntz, body string")
+    archive.export_archive_files(entries, f"{scratch}/files")
+    update = entries.filter(F.col("city") == "Oslo").withColumn("body", F.lit('{"main":{"temp":281}}'))
+    archive.export_archive_files(update, f"{scratch}/files")
+    back = {(r["feed"], r["city"]): r["body"] for r in archive.read_archive_files(spark, f"{scratch}/files").collect()}
+    assert back == {("weather", "Oslo"): '{"main":{"temp":281}}',
+                    ("air_quality", "Rome"): '{\n\t"data": {"current": {}}\n}\n'}

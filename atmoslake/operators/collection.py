@@ -31,7 +31,7 @@ LATE_LANDINGS_SQL = """
 WITH f AS (
   SELECT * FROM responses
   QUALIFY ROW_NUMBER() OVER (PARTITION BY request_id
-    ORDER BY landed_at, status NULLS LAST, body IS NULL, fetched_at, run_id) = 1)
+    ORDER BY landed_at, status NULLS LAST, fetched_at, run_id) = 1)
 SELECT request_id, feed, city, fetched_at, landed_at,
        CAST(floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6) AS BIGINT) AS delay_seconds
 FROM f WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000
@@ -41,7 +41,7 @@ STATUS_CODE_COUNTS_SQL = """
 WITH f AS (
   SELECT * FROM responses
   QUALIFY ROW_NUMBER() OVER (PARTITION BY request_id
-    ORDER BY landed_at, status NULLS LAST, body IS NULL, fetched_at, run_id) = 1)
+    ORDER BY landed_at, status NULLS LAST, fetched_at, run_id) = 1)
 SELECT feed, status, COUNT(*) AS responses, COUNT(DISTINCT city) AS cities,
        MIN(fetched_at) AS first_fetched_at, MAX(fetched_at) AS last_fetched_at
 FROM f GROUP BY feed, status
@@ -249,11 +249,14 @@ def catchup_readings(classified: DataFrame, runs: DataFrame) -> DataFrame:
                     lag.cast("bigint").alias("lag_hours")))
 
 
+# Columns of a landing that the landing reports need.  The body is left out
+# on purpose: these reports never read the (large) payloads.
+LANDING_COLUMNS = ["request_id", "feed", "city", "run_id", "status", "fetched_at", "landed_at"]
+
+
 def late_landings(responses: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Responses whose first landing came more than ``threshold_seconds`` after the fetch."""
-    first = first_landed(responses.select("request_id", "feed", "city", "run_id", "status",
-                                          "fetched_at", "landed_at",
-                                          F.col("body").isNull().alias("body_missing")))
+    first = first_landed(responses.select(*LANDING_COLUMNS))
     delay = tm.micros_between(F.col("fetched_at"), F.col("landed_at"))
     return (first.filter(delay > F.lit(threshold_seconds * 1_000_000))
             .select("request_id", "feed", "city", "fetched_at", "landed_at",
@@ -262,9 +265,7 @@ def late_landings(responses: DataFrame, threshold_seconds: int = 3600) -> DataFr
 
 def status_code_counts(responses: DataFrame) -> DataFrame:
     """Responses per feed and HTTP status (NULL: transport failure)."""
-    first = first_landed(responses.select("request_id", "feed", "city", "run_id", "status",
-                                          "fetched_at", "landed_at",
-                                          F.col("body").isNull().alias("body_missing")))
+    first = first_landed(responses.select(*LANDING_COLUMNS))
     return (first.groupBy("feed", "status")
             .agg(F.count(F.lit(1)).alias("responses"), F.countDistinct("city").alias("cities"),
                  F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at")))

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The daily refresh as SQL over the observation tables, the way the original
-# job states it.  The DataFrame version below computes the same rows.
+# The daily refresh as SQL over the observation tables (used to check the
+# DataFrame version below, which computes the same rows).
 REFRESH_AVERAGES_SQL = """
 SELECT 'avg_temperature' AS result_table, city, AVG(temperature) AS value
 FROM weather_data GROUP BY city

@@ -1,4 +1,4 @@
-"""The analysis notebook as a batch job.
+"""The interactive analysis as a batch job.
 
 Previews the stored tables, joins the two stored means, builds the chart
 tables and writes the means back unchanged.

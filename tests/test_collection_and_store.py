@@ -145,3 +145,15 @@ def test_archive_files_round_trip_multiline_bodies(spark, scratch):
     back = {(r["feed"], r["city"]): r["body"] for r in archive.read_archive_files(spark, f"{scratch}/files").collect()}
     assert back == {("weather", "Oslo"): '{"main":{"temp":281}}',
                     ("air_quality", "Rome"): '{\n\t"data": {"current": {}}\n}\n'}
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, scratch, capsys):
+    from atmoslake.__main__ import available_jobs, main
+
+    jobs_by_name = available_jobs()
+    assert "refresh_averages" in jobs_by_name and "_warehouse" not in jobs_by_name
+    assert all(fn.__doc__ for fn in jobs_by_name.values())
+    assert main(["list"]) == 0
+    assert "most_polluted_cities" in capsys.readouterr().out
+    assert main(["run", "most_polluted_cities", "--data", small_dir, "--out", f"{scratch}/top"]) == 0
+    assert spark.read.parquet(f"{scratch}/top").count() <= 10

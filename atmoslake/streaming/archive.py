@@ -1,26 +1,54 @@
 """Keep the latest-payload archive current from the landing stream.
 
-Each micro-batch's newest accepted payload per feed and city is merged into
-the archive table; an entry is replaced only by a payload fetched no
-earlier, so a late landing of an old response never overwrites a newer one
-and a copy landed twice changes nothing.  The merge is idempotent, so a
-replayed micro-batch is harmless.
+Each micro-batch's newest accepted payload per feed and city is written as
+that micro-batch's partition of ``archive_entries`` (overwritten on replay,
+so a replayed micro-batch is harmless).  The archive is the merge of the
+starting archive and every partition: per entry name the payload fetched
+last wins, an incoming payload wins over a stored entry of the same time,
+and between incoming payloads of the same time the greater request id wins.
+A late landing of an old response therefore never overwrites a newer entry,
+and a copy landed twice changes nothing.
+
+After each trigger the merged archive is published as ``payload_archive``.
+The partitions, not the published table, are the record: if a publish is
+interrupted, the next trigger publishes again from them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from atmoslake.operators import archive
+from atmoslake.schemas import PAYLOAD_SNAPSHOTS
 from atmoslake.sinks.warehouse import Warehouse
 from atmoslake.streaming.landing import response_stream, run_to_completion
 
 ARCHIVE = "payload_archive"
+SEED = "archive_seed"
+ENTRIES = "archive_entries"
+
+
+def merged_archive(warehouse: Warehouse) -> DataFrame:
+    """The archive as of the last micro-batch: seed plus every incoming entry."""
+    seed = (warehouse.read(SEED).select(*archive.ARCHIVE_COLUMNS)
+            .withColumn("request_id", F.lit(None).cast("bigint"))
+            .withColumn("incoming", F.lit(0)))
+    entries = warehouse.read_batches(ENTRIES)
+    candidates = seed if entries is None else seed.unionByName(entries.withColumn("incoming", F.lit(1)))
+    order = Window.partitionBy("name").orderBy(
+        F.col("written_at").desc(), F.col("incoming").desc(), F.col("request_id").desc_nulls_last(),
+        F.col("body").desc())
+    return (candidates.withColumn("_rank", F.row_number().over(order))
+            .filter(F.col("_rank") == 1).select(*archive.ARCHIVE_COLUMNS))
 
 
-def merge_micro_batch(batch: DataFrame, warehouse: Warehouse) -> None:
-    incoming = archive.latest_entries(archive.latest_payload(batch))
-    warehouse.replace(ARCHIVE, archive.merge_archive(warehouse.read(ARCHIVE), incoming))
+def merge_micro_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    latest = archive.latest_payload(batch)
+    incoming = archive.latest_entries(latest).join(
+        latest.select("feed", "city", "request_id"), ["feed", "city"])
+    warehouse.write_batch(ENTRIES, incoming, batch_id)
+    warehouse.replace(ARCHIVE, merged_archive(warehouse))
 
 
 def run_archive_stream(spark: SparkSession, landing_path: str, warehouse: Warehouse,
@@ -28,18 +56,19 @@ def run_archive_stream(spark: SparkSession, landing_path: str, warehouse: Wareho
                        max_files_per_trigger: int | None = None) -> None:
     """Merge everything landed since the last run into the archive, then stop.
 
-    ``starting_archive`` seeds the archive table the first time.
+    ``starting_archive`` seeds the archive the first time.
     """
-    if not warehouse.exists(ARCHIVE):
+    if not warehouse.exists(SEED):
         if starting_archive is None:
-            from atmoslake.schemas import PAYLOAD_SNAPSHOTS
-            warehouse.create_if_absent(ARCHIVE, PAYLOAD_SNAPSHOTS)
+            warehouse.create_if_absent(SEED, PAYLOAD_SNAPSHOTS)
         else:
-            warehouse.replace(ARCHIVE, archive.current_entries(starting_archive.select(*archive.ARCHIVE_COLUMNS)))
+            warehouse.replace(SEED, archive.current_entries(starting_archive.select(*archive.ARCHIVE_COLUMNS)))
+    warehouse.mark_stream_owned(ENTRIES)
     writer = response_stream(spark, landing_path, max_files_per_trigger).writeStream.foreachBatch(
-        lambda batch, batch_id: merge_micro_batch(batch, warehouse))
+        lambda batch, batch_id: merge_micro_batch(batch, batch_id, warehouse))
     run_to_completion(writer, checkpoint)
 
 
 def current_archive(warehouse: Warehouse) -> DataFrame:
+    """The archive as last published."""
     return warehouse.read(ARCHIVE)

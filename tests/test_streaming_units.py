@@ -59,13 +59,14 @@ def test_daily_means_count_late_landings_once(spark, scratch):
 
 def test_archive_keeps_newer_entry_against_late_older_payload(spark, scratch):
     wh = Warehouse(spark, scratch)
-    wh.create_if_absent(archive_stream.ARCHIVE, PAYLOAD_SNAPSHOTS)
+    wh.create_if_absent(archive_stream.SEED, PAYLOAD_SNAPSHOTS)
     newer = _frame(spark, [_row(1, "weather", WEATHER % 280, fetched=T0)])
-    archive_stream.merge_micro_batch(newer, wh)
+    archive_stream.merge_micro_batch(newer, 0, wh)
     older_late = _frame(spark, [_row(2, "weather", WEATHER % 270, fetched=T0 - dt.timedelta(hours=5),
                                      landed=T0 + dt.timedelta(days=2))])
-    archive_stream.merge_micro_batch(older_late, wh)
-    archive_stream.merge_micro_batch(newer, wh)
+    archive_stream.merge_micro_batch(older_late, 1, wh)
+    archive_stream.merge_micro_batch(older_late, 1, wh)
+    archive_stream.merge_micro_batch(newer, 2, wh)
     rows = [(r["name"], r["written_at"], r["body"]) for r in archive_stream.current_archive(wh).collect()]
     assert rows == [("weather_data_Oslo", T0, WEATHER % 280)]
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from atmoslake.operators import means, reports
+from atmoslake.session import checkpoint_root
 from atmoslake.sinks.warehouse import Warehouse
 
 PREVIEWED = ("weather_data", "air_quality_data", "avg_temperature", "avg_aqi")
@@ -28,6 +29,7 @@ class AnalysisResult:
 def analysis_report(warehouse: Warehouse) -> AnalysisResult:
     """Run the analysis.  The write-back replaces the tables it read, so the
     means are materialised first; the tables end holding exactly their rows."""
+    checkpoint_root(warehouse.spark)
     preview = reports.table_preview({name: warehouse.read(name) for name in PREVIEWED}).checkpoint(eager=True)
     written = warehouse.replace_all({
         "avg_temperature": warehouse.read("avg_temperature"),

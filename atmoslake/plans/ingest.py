@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from atmoslake.operators import archive, responses as rs
 from atmoslake.schemas import AIR_QUALITY_DATA, PAYLOAD_SNAPSHOTS, REJECTS, WEATHER_DATA
+from atmoslake.session import checkpoint_root
 from atmoslake.sinks.warehouse import Warehouse
 
 INGESTED_LOG = "ingested_requests"
@@ -25,6 +26,7 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     classified rows are checkpointed once, so the appends below read them
     instead of re-parsing the bodies.
     """
+    checkpoint_root(responses.sparkSession)
     classified = rs.outcomes(responses).checkpoint(eager=True)
     for name, schema in (("weather_data", WEATHER_DATA), ("air_quality_data", AIR_QUALITY_DATA),
                          (REJECTS_TABLE, REJECTS)):

@@ -80,3 +80,11 @@ def touch(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(hadoop_path, True).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

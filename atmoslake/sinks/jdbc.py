@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from atmoslake.session import checkpoint_root
+
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
                properties: dict[str, str] | None = None, batch_size: int = 10000,
@@ -27,4 +29,5 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
 def replace_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Replace a result table.  The frame is checkpointed first, so it may be
     computed from the very table it replaces."""
+    checkpoint_root(df.sparkSession)
     write_jdbc(df.checkpoint(eager=True), url, table, mode="overwrite", properties=properties)

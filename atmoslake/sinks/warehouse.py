@@ -5,23 +5,24 @@ Rules the jobs rely on:
 * ``append`` refuses a table whose folder belongs to a streaming file sink
   (it holds ``_spark_metadata``): rows appended beside a stream's log are
   invisible to readers of that stream's output.
-* ``replace`` materialises its input before overwriting, so a job may
-  replace a table it has just read (the write-back of the analysis) without
-  emptying it.  Materialised data goes to the session's checkpoint folder,
-  which on a cluster is shared storage and survives executor loss.
+* ``replace`` writes its input as a staged table before overwriting, so a
+  job may replace a table it has just read (the write-back of the analysis)
+  without emptying it.  The staged copy lives in the warehouse, on shared
+  storage, and survives executor loss.
 * ``replace_all`` computes every input before replacing any table, so a
   failure in one result leaves all tables as they were.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from atmoslake.session import checkpoint_root, path_exists, touch
+from atmoslake.session import path_exists, remove, touch
 from atmoslake.sources.tables import read_table
 
 
@@ -104,21 +105,32 @@ class Warehouse:
         return self.replace_all({name: df})[name]
 
     def replace_all(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Materialise every frame, then overwrite each table in turn.
-
-        Returns the materialised frames, which no longer depend on the
-        replaced tables.
+        """Compute every frame, then overwrite each table in turn.
+
+        Each result is first written as a staged table under ``_staging/`` in
+        the warehouse, so it no longer depends on the tables being replaced
+        and survives the loss of any executor.  The inputs are computed as
+        concurrent Spark jobs (independent results, like the two means of the
+        daily refresh, read their tables in parallel), and nothing is
+        replaced until all of them have succeeded.  If an overwrite is
+        interrupted, the staged copy still holds the new contents; staged
+        copies are removed once every table has been replaced.
+
+        Returns the replaced tables, read back.
         """
-        checkpoint_root(self.spark)
-        # The inputs are computed as concurrent Spark jobs, so independent
-        # results (the two means of the daily refresh) read their tables in
-        # parallel; nothing is replaced until all of them have succeeded.
+        run = uuid.uuid4().hex[:12]
+        staged = {name: f"{self.root}/_staging/{name}-{run}" for name in frames}
+
+        def stage(name: str) -> None:
+            frames[name].write.mode("errorifexists").parquet(staged[name])
+
         with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-            done = pool.map(lambda df: df.checkpoint(eager=True), frames.values())
-            materialised = dict(zip(frames.keys(), done))
-        for name, df in materialised.items():
-            df.write.mode("overwrite").parquet(self.path(name))
-        return materialised
+            list(pool.map(stage, frames))
+        for name, path in staged.items():
+            self.spark.read.parquet(path).write.mode("overwrite").parquet(self.path(name))
+        for path in staged.values():
+            remove(self.spark, path)
+        return {name: self.read(name) for name in frames}
 
     def import_tables(self, data_dir: str, names: list[str]) -> None:
         """Copy stored Parquet tables into this warehouse under the same names."""

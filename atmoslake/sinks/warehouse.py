@@ -66,8 +66,24 @@ class Warehouse:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "batch_id").parquet(self.path(name)))
 
-    def read_batches(self, name: str, before: int | None = None) -> DataFrame | None:
-        """Rows of a stream-owned table, optionally only from earlier micro-batches."""
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: tuple[str, ...]) -> None:
+        """Replace only the partitions of ``name`` that ``df`` has rows for.
+
+        ``df`` is written as a staged table first, so it may be computed from
+        the table it replaces.
+        """
+        staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(staged)
+        (self.spark.read.parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.path(name)))
+        remove(self.spark, staged)
+
+    def read_batches(self, name: str, before: int | None = None, latest: bool = False) -> DataFrame | None:
+        """Rows of a stream-owned table, optionally only from earlier micro-batches.
+
+        With ``latest`` only the newest such micro-batch's partition is read
+        (its id comes from the partition listing, not from the data).
+        """
         if not path_exists(self.spark, self.path(name)):
             return None
         try:
@@ -78,6 +94,11 @@ class Warehouse:
             raise
         if before is not None:
             df = df.filter(F.col("batch_id") < before)
+        if latest:
+            newest = df.agg(F.max("batch_id")).first()[0]
+            if newest is None:
+                return None
+            df = df.filter(F.col("batch_id") == newest)
         return df.drop("batch_id")
 
     def read(self, name: str) -> DataFrame:

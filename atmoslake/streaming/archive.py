@@ -1,17 +1,19 @@
 """Keep the latest-payload archive current from the landing stream.
 
-Each micro-batch's newest accepted payload per feed and city is written as
-that micro-batch's partition of ``archive_entries`` (overwritten on replay,
-so a replayed micro-batch is harmless).  The archive is the merge of the
-starting archive and every partition: per entry name the payload fetched
-last wins, an incoming payload wins over a stored entry of the same time,
-and between incoming payloads of the same time the greater request id wins.
-A late landing of an old response therefore never overwrites a newer entry,
-and a copy landed twice changes nothing.
+Each micro-batch's newest accepted payload per feed and city is upserted into
+the archive: per entry name the payload fetched last wins, an incoming
+payload wins over a stored entry of the same time, and between incoming
+payloads of the same time the greater request id wins.  A late landing of an
+old response therefore never overwrites a newer entry, and a copy landed
+twice changes nothing.
 
-After each trigger the merged archive is published as ``payload_archive``.
-The partitions, not the published table, are the record: if a publish is
-interrupted, the next trigger publishes again from them.
+Every micro-batch writes the upserted archive as a new version (partition
+``batch_id`` of ``archive_versions``), computed from the previous version and
+the micro-batch alone, so the work per trigger follows the size of the
+archive (one entry per feed and city), not the length of the history.  A
+replayed micro-batch rewrites its own version with the same rows, and an
+interrupted trigger leaves the previous version intact.  The newest version
+is the archive.
 """
 
 from __future__ import annotations
@@ -24,31 +26,30 @@ from atmoslake.schemas import PAYLOAD_SNAPSHOTS
 from atmoslake.sinks.warehouse import Warehouse
 from atmoslake.streaming.landing import response_stream, run_to_completion
 
-ARCHIVE = "payload_archive"
 SEED = "archive_seed"
-ENTRIES = "archive_entries"
+VERSIONS = "archive_versions"
 
 
-def merged_archive(warehouse: Warehouse) -> DataFrame:
-    """The archive as of the last micro-batch: seed plus every incoming entry."""
-    seed = (warehouse.read(SEED).select(*archive.ARCHIVE_COLUMNS)
-            .withColumn("request_id", F.lit(None).cast("bigint"))
-            .withColumn("incoming", F.lit(0)))
-    entries = warehouse.read_batches(ENTRIES)
-    candidates = seed if entries is None else seed.unionByName(entries.withColumn("incoming", F.lit(1)))
+def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge incoming entries (with their request ids) into the current archive."""
+    candidates = (current.select(*archive.ARCHIVE_COLUMNS, "request_id").withColumn("incoming", F.lit(0))
+                  .unionByName(incoming.withColumn("incoming", F.lit(1))))
     order = Window.partitionBy("name").orderBy(
         F.col("written_at").desc(), F.col("incoming").desc(), F.col("request_id").desc_nulls_last(),
         F.col("body").desc())
     return (candidates.withColumn("_rank", F.row_number().over(order))
-            .filter(F.col("_rank") == 1).select(*archive.ARCHIVE_COLUMNS))
+            .filter(F.col("_rank") == 1).select(*archive.ARCHIVE_COLUMNS, "request_id"))
 
 
 def merge_micro_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
     latest = archive.latest_payload(batch)
     incoming = archive.latest_entries(latest).join(
         latest.select("feed", "city", "request_id"), ["feed", "city"])
-    warehouse.write_batch(ENTRIES, incoming, batch_id)
-    warehouse.replace(ARCHIVE, merged_archive(warehouse))
+    current = warehouse.read_batches(VERSIONS, before=batch_id, latest=True)
+    if current is None:
+        current = (warehouse.read(SEED).select(*archive.ARCHIVE_COLUMNS)
+                   .withColumn("request_id", F.lit(None).cast("bigint")))
+    warehouse.write_batch(VERSIONS, upsert(current, incoming), batch_id)
 
 
 def run_archive_stream(spark: SparkSession, landing_path: str, warehouse: Warehouse,
@@ -63,12 +64,15 @@ def run_archive_stream(spark: SparkSession, landing_path: str, warehouse: Wareho
             warehouse.create_if_absent(SEED, PAYLOAD_SNAPSHOTS)
         else:
             warehouse.replace(SEED, archive.current_entries(starting_archive.select(*archive.ARCHIVE_COLUMNS)))
-    warehouse.mark_stream_owned(ENTRIES)
+    warehouse.mark_stream_owned(VERSIONS)
     writer = response_stream(spark, landing_path, max_files_per_trigger).writeStream.foreachBatch(
         lambda batch, batch_id: merge_micro_batch(batch, batch_id, warehouse))
     run_to_completion(writer, checkpoint)
 
 
 def current_archive(warehouse: Warehouse) -> DataFrame:
-    """The archive as last published."""
-    return warehouse.read(ARCHIVE)
+    """The newest version of the archive (the seed before any micro-batch)."""
+    newest = warehouse.read_batches(VERSIONS, latest=True)
+    if newest is None:
+        return warehouse.read(SEED).select(*archive.ARCHIVE_COLUMNS)
+    return newest.select(*archive.ARCHIVE_COLUMNS)

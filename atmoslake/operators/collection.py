@@ -59,8 +59,13 @@ BROADCAST_RUNS_LIMIT = 1_000_000
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
-    """One row per ``run_id``; a run logged twice is logged identically."""
-    return runs.dropDuplicates(["run_id"])
+    """One row per ``run_id``.
+
+    A run logged twice is logged identically, so whole-row ``distinct``
+    gives one row per run; it plans as a hash aggregate on all columns,
+    where keeping the first of each column would need a sort.
+    """
+    return runs.distinct()
 
 
 def run_feeds(runs: DataFrame) -> DataFrame:

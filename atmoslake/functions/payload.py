@@ -42,21 +42,31 @@ def enable_json_parsing(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+# Bodies are parsed wrapped in a JSON array: the parser stops after the first
+# complete value, so text after it would otherwise go unnoticed; inside the
+# brackets it makes the whole text invalid.  Paths are read under ``$[0]``.
+ROOT = "$[0]"
+
+
 def with_payload(df: DataFrame, body: str = "body", name: str = "payload") -> DataFrame:
-    """Add the body parsed as VARIANT; NULL when it is not valid JSON."""
+    """Add the body parsed as VARIANT (wrapped in an array); NULL when not valid JSON."""
     enable_json_parsing(df.sparkSession)
-    return df.withColumn(name, F.try_parse_json(F.col(body)))
+    return df.withColumn(name, F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))))
+
+
+def is_single_value(payload: Column) -> Column:
+    """The body parsed, and held exactly one JSON value."""
+    return payload.isNotNull() & F.try_variant_get(payload, "$[1]", "variant").isNull()
 
 
 def is_object_body(body: Column) -> Column:
-    """The (already parsed) body is a JSON object rather than an array or scalar,
-    with nothing after it."""
+    """The (already parsed) body is a JSON object rather than an array or scalar."""
     return body.rlike(OBJECT_START) & body.rlike(OBJECT_END)
 
 
 def node(payload: Column, path: str) -> Column:
-    """The value at ``path`` as VARIANT; SQL NULL when the path is absent."""
-    return F.try_variant_get(payload, path, "variant")
+    """The value at ``path`` ("$.main.temp") as VARIANT; SQL NULL when absent."""
+    return F.try_variant_get(payload, ROOT + path[1:], "variant")
 
 
 def kind(value: Column) -> Column:

@@ -103,7 +103,7 @@ def classify(responses: DataFrame) -> DataFrame:
     is_air = F.col("feed") == "air_quality"
     nodes = parsed.select(
         *passthrough, p,
-        p.isNotNull().alias("_parsed"),
+        pl.is_single_value(p).alias("_parsed"),
         F.when(is_weather, pl.node(p, WEATHER_GATE_KEY))
         .when(is_air, pl.node(p, AIR_QUALITY_GATE_KEY)).alias("_gate_key"),
         *[pl.node(p, path).alias(name) for name, path in node_paths.items()])

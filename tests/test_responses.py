@@ -64,6 +64,10 @@ CASES = [
     ("air_quality", 200, '{"data":{"current":{"pollution":{"aqius":"high","mainus":"p2"}}}}', "type: bad value"),
     ("weather", 200, '{"main":{"temp":1,"humidity":2,"pressure":3},"weather":[{"description":"x"}]} trailing',
      "decode: not a JSON object"),
+    ("weather", 200, '{"main":{"temp":1,"humidity":2,"pressure":3},"weather":[{"description":"x"}]}{"a":1}',
+     "decode: not a JSON object"),
+    ("weather", 200, '{"main":{"temp":1,"humidity":2,"pressure":3},"weather":[{"description":"x"}]},{"a":1}',
+     "decode: not a JSON object"),
     ("weather", 200, '\n  {"main":{"temp":1,"humidity":2,"pressure":3},"weather":[{"description":"x"}]}\n',
      (1.0, 2, 3, "x")),
     ("air_quality", 200, '{"data":{"current":{"pollution":{"aqius":null,"mainus":"P2 "}}}}', (None, "P2 ", None)),

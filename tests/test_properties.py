@@ -90,3 +90,33 @@ def test_url_encoding_equals_python_quote(spark, strings):
         if any(0xD800 <= ord(c) <= 0xDFFF for c in s):
             continue
         assert got[i] == urllib.parse.quote(s, safe="/~"), s
+
+
+@st.composite
+def landed_copies(draw):
+    # Made-up landings: a few requests, each landed one to three times, some
+    # copies at the same moment, some without a body.
+    rows = []
+    for request_id in range(draw(st.integers(min_value=1, max_value=12))):
+        body = '{"main":{"temp":%d,"humidity":1,"pressure":2},"weather":[{"description":"x"}]}' % request_id
+        for _ in range(draw(st.integers(min_value=1, max_value=3))):
+            delay = draw(st.sampled_from([1, 1, 5, 600]))
+            missing = draw(st.booleans())
+            rows.append((request_id, "weather", 1, "Oslo", None, "Norway", "run-1", T0,
+                         T0 + dt.timedelta(seconds=delay), None if missing else 200, None if missing else body))
+    return rows
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(landed_copies(), st.randoms(use_true_random=False), st.integers(min_value=1, max_value=4))
+def test_copy_choice_ignores_order_and_partitioning(spark, rows, rnd, partitions):
+    shuffled = list(rows)
+    rnd.shuffle(shuffled)
+    base = sorted(tuple(r) for r in rs.outcomes(spark.createDataFrame(rows, RESPONSES)).collect())
+    other = spark.createDataFrame(shuffled, RESPONSES).repartition(partitions)
+    assert sorted(tuple(r) for r in rs.outcomes(other).collect()) == base
+    # One row per request, and it is a copy that landed first.
+    first = {}
+    for r in rows:
+        first[r[0]] = min(first.get(r[0], r[8]), r[8])
+    assert {(r[0], r[8]) for r in base} == set(first.items())

@@ -19,10 +19,11 @@ from atmoslake.streaming.ingest import run_incremental_ingest
 
 def run_hourly_collection(locations: DataFrame, run_id: str, landing_path: str, warehouse: Warehouse,
                           checkpoint: str, transport: fetch.Transport | None = None,
-                          partitions: int | None = None) -> None:
+                          partitions: int | None = None, min_interval: float = 0.0) -> None:
     """Collect one run and fold everything landed so far into the warehouse."""
     spark = locations.sparkSession
     responses = fetch.fetch_responses(plan_requests(locations), locations, run_id,
-                                      transport=transport, partitions=partitions)
+                                      transport=transport, partitions=partitions,
+                                      min_interval=min_interval)
     fetch.land(responses, f"{landing_path.rstrip('/')}/run={run_id}")
     run_incremental_ingest(spark, f"{landing_path.rstrip('/')}/run=*", warehouse, checkpoint)

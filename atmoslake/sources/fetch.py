@@ -63,13 +63,20 @@ def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _fetch_partition(transport: Transport,
+                     min_interval: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     columns = RESPONSES.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_call = None
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
+                if min_interval and last_call is not None:
+                    wait = min_interval - (time.monotonic() - last_call)
+                    if wait > 0:
+                        time.sleep(wait)
+                last_call = time.monotonic()
                 fetched_at = _utc_now()
                 try:
                     status, body = transport(row.feed, row.url)
@@ -84,12 +91,16 @@ def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]],
 
 
 def fetch_responses(requests: DataFrame, locations: DataFrame, run_id: str,
-                    transport: Transport | None = None, partitions: int | None = None) -> DataFrame:
+                    transport: Transport | None = None, partitions: int | None = None,
+                    min_interval: float = 0.0) -> DataFrame:
     """One landed-response row per planned request of run ``run_id``.
 
     ``requests`` is the output of ``plan_requests``; state and country come
     from the catalog.  ``request_id`` is a hash of run, feed and location, so
-    a retried task produces the same ids.
+    a retried task produces the same ids.  ``partitions`` sets how many tasks
+    call the providers at once and ``min_interval`` the least time, in
+    seconds, between two calls of one task: together they bound the request
+    rate a run sends to a provider.
     """
     transport = transport or HttpTransport()
     catalog = locations.select("location_id", "state", "country")
@@ -99,7 +110,7 @@ def fetch_responses(requests: DataFrame, locations: DataFrame, run_id: str,
     if partitions:
         planned = planned.repartition(partitions)
     return planned.select("request_id", "feed", "location_id", "city", "state", "country", "run_id",
-                          "url").mapInPandas(_fetch_partition(transport), RESPONSES)
+                          "url").mapInPandas(_fetch_partition(transport, min_interval), RESPONSES)
 
 
 def land(responses: DataFrame, landing_path: str) -> None:

@@ -157,3 +157,21 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, scratch, capsys):
     assert "most_polluted_cities" in capsys.readouterr().out
     assert main(["run", "most_polluted_cities", "--data", small_dir, "--out", f"{scratch}/top"]) == 0
     assert spark.read.parquet(f"{scratch}/top").count() <= 10
+
+
+def test_fetch_paces_calls_within_a_task(spark):
+    import time as clock
+
+    calls = []
+
+    def transport(feed, url):
+        calls.append(clock.monotonic())
+        return 200, "{}"
+
+    locations = catalog.default_catalog(spark).limit(5)
+    requests = catalog.plan_requests(locations).filter(F.col("feed") == "weather")
+    started = clock.monotonic()
+    rows = fetch_responses(requests, locations, "run-1", transport=transport, partitions=1,
+                           min_interval=0.1).collect()
+    assert len(rows) == 5
+    assert clock.monotonic() - started >= 0.4

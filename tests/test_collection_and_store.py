@@ -175,3 +175,15 @@ def test_fetch_paces_calls_within_a_task(spark):
                            min_interval=0.1).collect()
     assert len(rows) == 5
     assert clock.monotonic() - started >= 0.4
+
+
+def test_appending_twice_adds_the_rows_twice(spark, scratch, small_dir):
+    from atmoslake.plans import ingest
+
+    wh = Warehouse(spark, scratch)
+    wh.import_tables(small_dir, ["air_quality_data"])
+    stored = wh.read("air_quality_data").count()
+    responses = read_table(spark, small_dir, "responses")
+    once = ingest.append_air_quality(responses, wh).count()
+    twice = ingest.append_air_quality(responses, wh).count()
+    assert twice - once == once - stored > 0

@@ -70,6 +70,11 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.payload_schema_profile(TableSet(spark, data_dir).responses)
 
 
+def provider_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and fetch day, the share of responses rejected at transport or gate."""
+    return collection.provider_error_rates(rs.outcomes(TableSet(spark, data_dir).responses))
+
+
 def approx_daily_active_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct locations with a stored observation per feed and day."""
     return collection.approx_daily_active_locations(rs.outcomes(TableSet(spark, data_dir).responses))

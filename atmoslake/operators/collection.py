@@ -325,6 +325,16 @@ def payload_schema_profile(responses: DataFrame) -> DataFrame:
                  F.count_if(F.col("k.is_null")).alias("null_values")))
 
 
+def provider_error_rates(classified: DataFrame) -> DataFrame:
+    """Per feed and fetch day, the share of responses the provider never answered
+    usefully (rejected at transport or gate), to spot outages and quota limits."""
+    refused = F.col("stage").isin("transport", "gate")
+    counts = (classified.groupBy("feed", F.to_date("fetched_at").alias("day"))
+              .agg(F.count(F.lit(1)).alias("responses"), F.count_if(refused).alias("refused")))
+    return counts.select("feed", "day", "responses", "refused",
+                         (F.col("refused") / F.col("responses")).alias("error_rate"))
+
+
 def approx_daily_active_locations(classified: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct locations with a stored observation, per feed and fetch day.
 

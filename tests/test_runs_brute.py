@@ -174,3 +174,17 @@ def test_approx_quantiles_within_rank_error(spark, world):
         for q, col in ((0.5, "p50"), (0.9, "p90")):
             positions = [i + 1 for i, v in enumerate(xs) if v == got[city][col]]
             assert positions and min(abs(p - q * n) for p in positions) <= 0.01 * n + 1, (city, col)
+
+
+def test_provider_error_rates(spark, world):
+    data_dir, first, outcome, _, _, _ = world
+    counts = defaultdict(lambda: [0, 0])
+    for r in first:
+        c = counts[(r["feed"], r["fetched_at"].date())]
+        c[0] += 1
+        o, detail = outcome[r["request_id"]]
+        c[1] += o == "rejected" and detail[0] in ("transport", "gate")
+    want = {k: (n, bad, bad / n) for k, (n, bad) in counts.items()}
+    got = {(r["feed"], r["day"]): (r["responses"], r["refused"], r["error_rate"])
+           for r in jobs.provider_error_rates(spark, data_dir).collect()}
+    assert got == want

@@ -152,6 +152,12 @@ def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.raw_archive(t.payload_snapshots, t.responses)
 
 
+def stale_archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive entries more than a day older than the newest collection run."""
+    t = TableSet(spark, data_dir)
+    return archive.stale_archive_entries(archive.raw_archive(t.payload_snapshots, t.responses), t.runs)
+
+
 def payload_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, feed and catalog location, the accepted responses of that run."""
     t = TableSet(spark, data_dir)

@@ -93,6 +93,20 @@ def raw_archive(payload_snapshots: DataFrame, responses: DataFrame) -> DataFrame
                          latest_entries(latest_payload(responses)))
 
 
+def stale_archive_entries(archive_entries: DataFrame, runs: DataFrame, max_age_hours: int = 24) -> DataFrame:
+    """Archive entries whose payload is more than ``max_age_hours`` older than the
+    newest collection run's hour: locations the providers stopped answering.
+
+    The newest run hour is a single value (a scalar subquery), so every entry
+    is compared without a join.
+    """
+    newest = runs.agg(F.max("logical_hour")).scalar()
+    behind = F.floor(F.timestamp_diff("MICROSECOND", F.col("written_at"), newest)
+                     / F.lit(3_600_000_000)).cast("bigint")
+    return (archive_entries.select("name", "feed", "city", "written_at", behind.alias("hours_behind"))
+            .filter(F.col("hours_behind") > max_age_hours))
+
+
 def payload_lookup(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Per run, feed and catalog location: the accepted responses of that run.
 

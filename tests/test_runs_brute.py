@@ -188,3 +188,16 @@ def test_provider_error_rates(spark, world):
     got = {(r["feed"], r["day"]): (r["responses"], r["refused"], r["error_rate"])
            for r in jobs.provider_error_rates(spark, data_dir).collect()}
     assert got == want
+
+
+def test_stale_archive_entries(spark, world):
+    data_dir, _, _, runs, _, _ = world
+    newest = max(r["logical_hour"] for r in runs.values())
+    archive_rows = jobs.raw_archive(spark, data_dir).collect()
+    want = {}
+    for r in archive_rows:
+        behind = math.floor((newest - r["written_at"]) / dt.timedelta(hours=1))
+        if behind > 24:
+            want[r["name"]] = behind
+    got = {r["name"]: r["hours_behind"] for r in jobs.stale_archive_entries(spark, data_dir).collect()}
+    assert got == want

@@ -10,7 +10,7 @@ Rows of a conversation are sorted and then streamed: a task holds one batch of
 rows at a time, however long a conversation is.
 
 Defined cases: a null text or role counts as empty; rows of one turn number
-come in the order of role and text; a turn the machine does not allow is still
+come in the order of role and text, those without one last; a turn the machine does not allow is still
 written, and its segments carry the `fault`.
 """
 
@@ -100,7 +100,7 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
     filled = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn",
                           F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
                           F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return (filled.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return (filled.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
             .mapInArrow(_segments(template or Template()), SEGMENTS))
 
 

@@ -21,7 +21,7 @@ JSON_PARSE_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # A string that holds a decimal number, optionally signed, with an optional
 # fraction and exponent ("281.5", "-7", "1e3").
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A parsed body is a JSON object when its first non-blank character opens one
 # and its last non-blank character closes it (the parser stops after the first
@@ -29,6 +29,8 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 OBJECT_START = r"^[ \t\n\r]*\{"
 OBJECT_END = r"\}[ \t\n\r]*$"
 
+CLOSES_ARRAY = r"\}\s*\]\s*,\s*\["
+
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
@@ -51,7 +53,10 @@ ROOT = "$[0]"
 def with_payload(df: DataFrame, body: str = "body", name: str = "payload") -> DataFrame:
     """Add the body parsed as VARIANT (wrapped in an array); NULL when not valid JSON."""
     enable_json_parsing(df.sparkSession)
-    return df.withColumn(name, F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))))
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    # Text such as `{...}],[{...}` closes the brackets itself; as the value of an object key it is invalid.
+    as_value = F.try_parse_json(F.concat(F.lit('{"body":'), F.col(body), F.lit("}")))
+    return df.withColumn(name, F.when(F.col(body).rlike(CLOSES_ARRAY) & as_value.isNull(), F.lit(None)).otherwise(parsed))
 
 
 def is_single_value(payload: Column) -> Column:

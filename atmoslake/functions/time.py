@@ -29,5 +29,10 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def truncate(ts: Column, unit: str) -> Column:
-    """``ts`` truncated to ``unit`` ('hour', 'day', ...), kept as TIMESTAMP_NTZ."""
-    return F.date_trunc(unit, ts).cast("timestamp_ntz")
+    """``ts`` truncated to ``unit`` ('hour' or 'day'), kept as TIMESTAMP_NTZ.
+
+    The parts are read and put together again without a time zone, so the
+    session's zone and its clock changes have no effect.
+    """
+    hour = {"hour": F.hour(ts), "day": F.lit(0)}[unit]
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), hour, F.lit(0), F.lit(0))

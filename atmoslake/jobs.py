@@ -2,9 +2,10 @@
 and returns its result as a DataFrame.
 
 Read-only reports just build a plan over the stored tables.  Jobs that write
-(appends, refreshes, the ingest, the analysis write-back) first copy the
-tables they change into a new warehouse folder under the session's shared
-checkpoint folder, so the given tables are never modified; pass
+(appends, refreshes, the ingest, the analysis write-back) use a new warehouse
+folder under the session's shared checkpoint folder.  Tables they add to are
+copied there first, all others are read where they lie, and the given tables
+are never modified; pass
 ``warehouse=`` to run them against a warehouse of your own instead.
 """
 
@@ -27,7 +28,7 @@ def _warehouse(spark: SparkSession, data_dir: str, purpose: str, copies: list[st
                warehouse: Warehouse | None) -> Warehouse:
     if warehouse is not None:
         return warehouse
-    wh = Warehouse(spark, work_dir(spark, purpose))
+    wh = Warehouse(spark, work_dir(spark, purpose), base=data_dir)
     wh.import_tables(data_dir, copies)
     return wh
 
@@ -146,10 +147,11 @@ def latest_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.latest_payload(TableSet(spark, data_dir).responses)
 
 
-def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest-payload archive after merging the newest accepted payloads into it."""
+def raw_archive(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the newest accepted payloads into the latest-payload archive and store it."""
     t = TableSet(spark, data_dir)
-    return archive.raw_archive(t.payload_snapshots, t.responses)
+    wh = _warehouse(spark, data_dir, "archive", [], warehouse)
+    return wh.replace("payload_snapshots", archive.raw_archive(t.payload_snapshots, t.responses))
 
 
 def stale_archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +168,12 @@ def payload_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Catalog.
 
-def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One HTTP request per feed and usable catalog location."""
-    return catalog.plan_requests(TableSet(spark, data_dir).locations)
+def plan_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store one HTTP request per feed and usable catalog location, and the refused catalog rows."""
+    locations = TableSet(spark, data_dir).locations
+    wh = _warehouse(spark, data_dir, "requests", [], warehouse)
+    return wh.replace_all({"requests": catalog.plan_requests(locations),
+                           "catalog_rejects": catalog.catalog_rejects(locations)})["requests"]
 
 
 def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,7 +325,7 @@ def air_quality_append(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def refresh_averages(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Daily refresh: recompute both per-city means and replace both result tables."""
-    wh = _warehouse(spark, data_dir, "refresh-averages", ["weather_data", "air_quality_data"], warehouse)
+    wh = _warehouse(spark, data_dir, "refresh-averages", [], warehouse)
     return refresh_plan.refresh_averages(wh)
 
 
@@ -342,5 +347,7 @@ def ingest_responses(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def analysis_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The analysis as a job: previews, joined means, chart tables and an unchanged write-back."""
-    wh = _warehouse(spark, data_dir, "analysis", list(analysis_plan.PREVIEWED), warehouse)
-    return analysis_plan.analysis_report(wh).joined
+    wh = _warehouse(spark, data_dir, "analysis", [], warehouse)
+    report = analysis_plan.analysis_report(wh)
+    wh.replace_all({name: getattr(report, name) for name in ("temperature_bars", "aqi_bars", "scatter_points")})
+    return report.joined

@@ -13,23 +13,24 @@ from pyspark.sql import functions as F
 
 from atmoslake.functions.payload import archive_name
 from atmoslake.operators.responses import classify, first_landed, past_gate
+from atmoslake.session import work_dir
 
 ARCHIVE_COLUMNS = ["name", "feed", "city", "written_at", "body"]
 
 
 def attach_body(chosen: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the landed body of each chosen copy (matched on request, landing and status).
+    """Add the landed body of each chosen copy (matched on request, landing and body digest).
 
     The join is keyed on ``request_id`` alone, the copy match being a join
     condition, so the de-duplication of identical copies afterwards reuses
     the join's partitioning instead of shuffling the bodies again.
     """
     c = chosen.alias("c")
-    r = responses.select("request_id", "landed_at", "status", "body").alias("r")
+    r = responses.select("request_id", "landed_at", "body").alias("r")
     joined = c.join(r, (F.col("c.request_id") == F.col("r.request_id"))
                     & (F.col("c.landed_at") == F.col("r.landed_at"))
-                    & F.col("c.status").eqNullSafe(F.col("r.status")), "inner")
-    return (joined.select("c.*", F.col("r.body").alias("body"))
+                    & (F.col("c.body_digest") == F.xxhash64("r.body")), "inner")
+    return (joined.select(*[f"c.{name}" for name in chosen.columns if name != "body_digest"], F.col("r.body").alias("body"))
             .dropDuplicates(["request_id"]))
 
 
@@ -50,17 +51,19 @@ def latest_payload(responses: DataFrame, classified: DataFrame | None = None) ->
     Newest means greatest ``fetched_at``, then greater ``request_id``.  The
     winners are picked on narrow rows: a top-1 per group, which Spark limits
     inside each map task before the shuffle, so a city holding a large share
-    of the responses sends at most one row per task.  Only then are the
-    winners' bodies fetched, with a join that adaptive execution broadcasts
-    when the winners (one row per feed and city) are small.
+    of the responses sends at most one row per task.  The winners (one row per feed and city)
+    are then stored, so that their true size is known when their bodies are
+    fetched, and Spark broadcasts them instead of shuffling every body.
     """
     order = Window.partitionBy("feed", "city").orderBy(F.col("fetched_at").desc(),
                                                        F.col("request_id").desc())
     winners = (accepted_requests(responses, classified)
                .withColumn("_rank", F.row_number().over(order))
                .filter(F.col("_rank") == 1)
-               .select("feed", "city", "request_id", "fetched_at", "landed_at", "status"))
-    return attach_body(winners, responses).select("feed", "city", "request_id", "fetched_at", "body")
+               .select("feed", "city", "request_id", "fetched_at", "landed_at", "body_digest"))
+    path = work_dir(responses.sparkSession, "latest-requests")
+    winners.write.parquet(path)
+    return attach_body(responses.sparkSession.read.parquet(path), responses).select("feed", "city", "request_id", "fetched_at", "body")
 
 
 def latest_entries(latest: DataFrame) -> DataFrame:
@@ -101,10 +104,10 @@ def stale_archive_entries(archive_entries: DataFrame, runs: DataFrame, max_age_h
     is compared without a join.
     """
     newest = runs.agg(F.max("logical_hour")).scalar()
-    behind = F.floor(F.timestamp_diff("MICROSECOND", F.col("written_at"), newest)
-                     / F.lit(3_600_000_000)).cast("bigint")
-    return (archive_entries.select("name", "feed", "city", "written_at", behind.alias("hours_behind"))
-            .filter(F.col("hours_behind") > max_age_hours))
+    hour = 3_600_000_000
+    behind = F.timestamp_diff("MICROSECOND", F.col("written_at"), newest)
+    return (archive_entries.filter(behind > max_age_hours * hour)
+            .select("name", "feed", "city", "written_at", F.floor(behind / F.lit(hour)).cast("bigint").alias("hours_behind")))
 
 
 def payload_lookup(responses: DataFrame, locations: DataFrame) -> DataFrame:

@@ -54,10 +54,6 @@ FROM responses GROUP BY request_id HAVING COUNT(*) > 1
 """
 
 
-# Largest run table (rows) that is broadcast when it is paired with the catalog.
-BROADCAST_RUNS_LIMIT = 1_000_000
-
-
 def distinct_runs(runs: DataFrame) -> DataFrame:
     """One row per ``run_id``.
 
@@ -104,14 +100,10 @@ def ingest_status(classified: DataFrame, runs: DataFrame, locations: DataFrame)
 
     The answer has one row for every run x feed x location, so it is built
     from the product of the distinct runs (a scheduler-sized table) with the
-    catalog.  The runs are counted first and broadcast only under
-    ``BROADCAST_RUNS_LIMIT`` rows, with the catalog streamed; observed
-    outcomes are aggregated first and joined on the full key.
+    catalog.  Spark broadcasts the smaller side if it is under the session's
+    own limit; observed outcomes are aggregated first and joined on the full key.
     """
     run_ids = distinct_runs(runs).select("run_id")
-    if run_ids.count() <= BROADCAST_RUNS_LIMIT:
-        # Checked small: ship the runs to every task and stream the catalog.
-        run_ids = F.broadcast(run_ids)
     grid = location_feeds(locations).crossJoin(run_ids)
     summary = request_summary(classified)
     joined = grid.join(summary, ["run_id", "feed", "location_id"], "left")

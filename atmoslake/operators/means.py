@@ -194,7 +194,7 @@ def daily_city_means(weather_data: DataFrame, air_quality_data: DataFrame) -> Da
 
 def hourly_paired_readings(weather_data: DataFrame, air_quality_data: DataFrame) -> DataFrame:
     """Per city and hour present in both feeds, the two feeds' readings side by side."""
-    hour = F.date_trunc("hour", "timestamp").cast("timestamp_ntz")
+    hour = truncate(F.col("timestamp"), "hour")
     w = _per_period(weather_data, hour, "temperature", "avg_temperature", "weather_rows")
     a = _per_period(air_quality_data, hour, "aqi", "avg_aqi", "aqi_rows")
     return (w.join(a, ["city", "_period"], "inner")

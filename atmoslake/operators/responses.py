@@ -65,26 +65,12 @@ def _all(conditions: list[Column]) -> Column:
     return result
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
-
-    A large table arrives as many file splits and is left alone; a small,
-    unsplittable file would otherwise be parsed by a single task.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access keep the input's own partitioning.
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
-def classify(responses: DataFrame) -> DataFrame:
+def classify(responses: DataFrame, partitions: int | None = None) -> DataFrame:
     """Parse and check every landed row; one output row per input row.
 
+    ``partitions`` deals the rows out anew before they are parsed.  That moves
+    every body, so it is only for a table stored as a few unsplittable files.
+
     Adds ``stage`` and ``reason`` (both NULL for a usable response) and the
     typed observation fields, which are filled only for usable responses.
 
@@ -93,7 +79,7 @@ def classify(responses: DataFrame) -> DataFrame:
     row instead of once per rule that mentions it, and text conversions and
     error messages are only computed for the rows that need them.
     """
-    parsed = pl.with_payload(spread(responses))
+    parsed = pl.with_payload(responses.repartition(partitions) if partitions else responses)
     p = F.col("payload")
     passthrough = [F.col(c) for c in RESPONSE_KEYS] + [F.col("body")]
 
@@ -122,7 +108,8 @@ def classify(responses: DataFrame) -> DataFrame:
         *[F.col(f"{name}_kind") for name in node_paths],
         *[F.when(F.col(f"{name}_kind") == "STRING", pl.as_text(n[name])).alias(f"{name}_text")
           for name in node_paths],
-        *[pl.as_double(n[name]).alias(f"{name}_num") for name in numeric_nodes])
+        *[pl.as_double(n[name]).alias(f"{name}_num") for name in numeric_nodes],
+        F.xxhash64("body").alias("body_digest"))
 
     def number_ok(name: str) -> Column:
         k = F.col(f"{name}_kind")
@@ -177,6 +164,7 @@ def classify(responses: DataFrame) -> DataFrame:
     stored_weather = F.col("stage").isNull() & is_weather
     stored_air = F.col("stage").isNull() & is_air
     columns = [F.col(c) for c in RESPONSE_KEYS] + [
+        F.col("body_digest"),
         F.col("stage"),
         F.col("reason"),
         F.when(stored_weather, F.col("w_temp_num")).alias("temperature"),

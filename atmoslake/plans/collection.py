@@ -3,12 +3,15 @@
 A scheduler calls ``run_hourly_collection`` once per hour with that hour's
 run id.  Requests are planned from the catalog, fetched on executors, landed
 once, and the landing folder is then ingested incrementally, so a rerun of
-the same hour fetches again (new responses) but never ingests a response
-twice.
+the same hour fetches again (new responses, with request ids of their own)
+but never ingests a response twice.
 """
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 
 from atmoslake.operators.catalog import plan_requests
@@ -24,6 +27,6 @@ def run_hourly_collection(locations: DataFrame, run_id: str, landing_path: str,
     spark = locations.sparkSession
     responses = fetch.fetch_responses(plan_requests(locations), locations, run_id,
                                       transport=transport, partitions=partitions,
-                                      min_interval=min_interval)
-    fetch.land(responses, f"{landing_path.rstrip('/')}/run={run_id}")
+                                      min_interval=min_interval, attempt=uuid.uuid4().hex)
+    fetch.land(responses, f"{landing_path.rstrip('/')}/run={quote(run_id, safe='')}")
     run_incremental_ingest(spark, f"{landing_path.rstrip('/')}/run=*", warehouse, checkpoint)

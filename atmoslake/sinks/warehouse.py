@@ -34,9 +34,12 @@ class StreamOwnedTableError(RuntimeError):
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+        """``base`` may name a folder of stored tables that are read where they
+        lie until this warehouse has a table of the same name."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -102,6 +105,8 @@ class Warehouse:
         return df.drop("batch_id")
 
     def read(self, name: str) -> DataFrame:
+        if self.base and not self.exists(name):
+            return read_table(self.spark, self.base, name)
         return self.spark.read.parquet(self.path(name))
 
     def create_if_absent(self, name: str, schema: StructType) -> bool:

@@ -92,12 +92,13 @@ def _fetch_partition(transport: Transport,
 
 def fetch_responses(requests: DataFrame, locations: DataFrame, run_id: str,
                     transport: Transport | None = None, partitions: int | None = None,
-                    min_interval: float = 0.0) -> DataFrame:
+                    min_interval: float = 0.0, attempt: str = "") -> DataFrame:
     """One landed-response row per planned request of run ``run_id``.
 
     ``requests`` is the output of ``plan_requests``; state and country come
-    from the catalog.  ``request_id`` is a hash of run, feed and location, so
-    a retried task produces the same ids.  ``partitions`` sets how many tasks
+    from the catalog.  ``request_id`` is a hash of run, attempt, feed and
+    location: a retried task produces the same ids, and a later ``attempt`` at
+    the same run produces new ones.  ``partitions`` sets how many tasks
     call the providers at once and ``min_interval`` the least time, in
     seconds, between two calls of one task: together they bound the request
     rate a run sends to a provider.
@@ -106,7 +107,7 @@ def fetch_responses(requests: DataFrame, locations: DataFrame, run_id: str,
     catalog = locations.select("location_id", "state", "country")
     planned = (requests.join(catalog, "location_id", "left")
                .withColumn("run_id", F.lit(run_id))
-               .withColumn("request_id", F.xxhash64("run_id", "feed", "location_id")))
+               .withColumn("request_id", F.xxhash64("run_id", F.lit(attempt), "feed", "location_id")))
     if partitions:
         planned = planned.repartition(partitions)
     return planned.select("request_id", "feed", "location_id", "city", "state", "country", "run_id",

@@ -35,7 +35,7 @@ def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
     candidates = (current.select(*archive.ARCHIVE_COLUMNS, "request_id").withColumn("incoming", F.lit(0))
                   .unionByName(incoming.withColumn("incoming", F.lit(1))))
     order = Window.partitionBy("name").orderBy(
-        F.col("written_at").desc(), F.col("incoming").desc(), F.col("request_id").desc_nulls_last(),
+        F.col("written_at").desc(), F.col("request_id").desc_nulls_last(), F.col("incoming").desc(),
         F.col("body").desc())
     return (candidates.withColumn("_rank", F.row_number().over(order))
             .filter(F.col("_rank") == 1).select(*archive.ARCHIVE_COLUMNS, "request_id"))

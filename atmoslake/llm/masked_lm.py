@@ -6,9 +6,10 @@ up to its score: fluent text scores high per word, shuffled or odd text low.
 
 The vocabulary comes from the counts of all words of the whole table.  Words
 are grouped by rank, and the network first predicts the group and then the
-word within it, so that a prediction costs two small softmaxes.  It is trained
-in numpy on documents chosen by a hash, about `max_words` words in all; every
-document is then scored whole.
+word within it, so that a prediction costs two small softmaxes.  It is first trained
+in numpy on documents chosen by a hash, about `max_words` words in all.  Tasks
+then go on from there, each with its share of the whole table, and their weights
+are averaged, so that all text shapes the model.  Every document is scored whole.
 
 Defined cases: a null or blank text has no words, a log_prob of 0 and no mean;
 words outside the vocabulary share one entry; A-Z count as a-z.
@@ -17,7 +18,8 @@ words outside the vocabulary share one entry; A-Z count as a-z.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from copy import deepcopy
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,11 @@ VOCABULARY = SIDE * SIDE
 EDGE, RARE = 0, 1
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 32
-MAX_WORDS = 1_000_000
+_TRAINED = ("inputs", "groups", "group_bias", "members", "member_bias")
+#: Words that the first training on the driver may take.
+MAX_WORDS = 500_000
+#: Words for each of the trainers that go on from there with the whole table.
+TRAINER_WORDS = 16_000_000
 _PIECE = 1 << 16
 
 
@@ -63,6 +69,18 @@ class WindowNetwork:
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         return np.where(self.hashes[at] == words, self.entries[at], RARE)
 
+    def weights(self) -> np.ndarray:
+        """All trained numbers in one row."""
+        return np.concatenate([getattr(self, name).ravel() for name in _TRAINED])
+
+    def with_weights(self, weights: np.ndarray) -> WindowNetwork:
+        parts, begin = {}, 0
+        for name in _TRAINED:
+            old = getattr(self, name)
+            parts[name] = weights[begin : begin + old.size].reshape(old.shape)
+            begin += old.size
+        return replace(self, **parts)
+
 
 def new_network(words: np.ndarray, counts: np.ndarray, total: int) -> WindowNetwork:
     """An untrained network; words come most frequent first, and total counts all words of the corpus."""
@@ -90,6 +108,14 @@ def _windows(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([padded[at + o] for o in OFFSETS], 1)
 
 
+def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to its place in table; places may repeat."""
+    order = np.argsort(at, kind="stable")
+    places = at[order]
+    begins = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
+    table[places[begins]] += np.add.reduceat(rows[order], begins, axis=0)
+
+
 def _step(net: WindowNetwork, around: np.ndarray, target: np.ndarray, rate: float = 0.0) -> np.ndarray:
     """Log-probability of each target; with a rate, also one step of gradient ascent."""
     hidden = np.tanh(sum(net.inputs[k][around[:, k]] for k in range(len(OFFSETS))))
@@ -120,23 +146,32 @@ def _step(net: WindowNetwork, around: np.ndarray, target: np.ndarray, rate: floa
         net.group_bias += rate * slope.sum(0)
         back *= rate * (1 - hidden * hidden)
         for k in range(len(OFFSETS)):
-            np.add.at(net.inputs[k], around[:, k], back)
+            _add_rows(net.inputs[k], around[:, k], back)
     return scores
 
 
-def train(net: WindowNetwork, texts: pa.Array, epochs: int = 3, batch: int = 256, rate: float = 0.02) -> None:
-    random = np.random.default_rng(5)
-    around, targets = [np.zeros((0, len(OFFSETS)), np.int64)], [np.zeros(0, np.int64)]
+def _examples(net: WindowNetwork, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(windows, targets) of all words, one block of texts at a time."""
     for _, _, data, offsets in text_blocks(texts):
         words, bounds = hashed_words(lower_ascii(data), offsets)
-        targets.append(net.tokens(words))
-        around.append(_windows(targets[-1], bounds))
-    around, targets = np.concatenate(around), np.concatenate(targets)
+        targets = net.tokens(words)
+        yield _windows(targets, bounds), targets
+
+
+def _pass(net: WindowNetwork, around: np.ndarray, targets: np.ndarray, batch: int, rate: float, random: np.random.Generator) -> None:
+    order = random.permutation(len(targets))
+    for begin in range(0, len(order), batch):
+        own = order[begin : begin + batch]
+        _step(net, around[own], targets[own], rate)
+
+
+def train(net: WindowNetwork, texts: pa.Array, epochs: int = 3, batch: int = 512, rate: float = 0.015) -> None:
+    """Several passes over texts that fit in memory."""
+    random = np.random.default_rng(5)
+    found = [(np.zeros((0, len(OFFSETS)), np.int64), np.zeros(0, np.int64)), *_examples(net, texts)]
+    around, targets = (np.concatenate(part) for part in zip(*found, strict=True))
     for epoch in range(epochs):
-        order = random.permutation(len(targets))
-        for begin in range(0, len(order), batch):
-            own = order[begin : begin + batch]
-            _step(net, around[own], targets[own], rate / (1 + epoch))
+        _pass(net, around, targets, batch, rate / (1 + epoch), random)
 
 
 def text_scores(net: WindowNetwork, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +188,38 @@ def text_scores(net: WindowNetwork, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return counts, sums
 
 
-def fit_network(documents: DataFrame, max_words: int = MAX_WORDS) -> WindowNetwork:
-    """Count all words of the table, then train the network on a hashed choice of its texts."""
+def _merged(one: tuple[int, np.ndarray], other: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+    """The mean of two sets of weights, each counting by the words it was trained on."""
+    words = one[0] + other[0]
+    return (words, one[1] + (other[1] - one[1]) * np.float32(other[0] / words)) if words else one
+
+
+def refine(net: WindowNetwork, texts: DataFrame, trainers: int, batch: int = 2048, rate: float = 0.002) -> WindowNetwork:
+    """One more pass over all texts: each trainer goes on from net with its share, and their weights are averaged.
+
+    The texts are dealt out evenly, since averaging wants trainers that have seen
+    the same mixture and stored files are often in order of source or language.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(net)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, words, random = deepcopy(shared.value), 0, np.random.default_rng(3)
+        for texts_ in batches:
+            for around, targets in _examples(own, texts_.column("text")):
+                _pass(own, around, targets, batch, rate, random)
+                words += len(targets)
+        if words:
+            yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([own.weights().tobytes()], pa.binary())], ["words", "weights"])
+
+    trained = texts.repartition(trainers).mapInArrow(learn, "words long, weights binary")
+    # A tree of merges: no task and not the driver ever holds more than a few networks.
+    _, weights = trained.rdd.map(lambda row: (row.words, np.frombuffer(row.weights, np.float32))).treeAggregate(
+        (0, net.weights()), _merged, _merged, depth=4)
+    return net.with_weights(weights)
+
+
+def fit_network(documents: DataFrame, max_words: int = MAX_WORDS, trainer_words: int = TRAINER_WORDS) -> WindowNetwork:
+    """Count all words of the table, start the network on a hashed choice of its texts, then refine it on all of them."""
     texts = documents.select(F.col("text").cast("string").alias("text"))
     counts = stored(texts.mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -164,7 +229,7 @@ def fit_network(documents: DataFrame, max_words: int = MAX_WORDS) -> WindowNetwo
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct().toArrow().sort_by("text")
     if chosen.num_rows:
         train(net, chosen.column("text").combine_chunks())
-    return net
+    return refine(net, texts, 1 + total // trainer_words)
 
 
 def masked_scores(documents: DataFrame, net: WindowNetwork) -> DataFrame:

@@ -32,7 +32,7 @@ from atmoslake.llm.textarrays import lower_ascii, random_words, text_blocks
 GRAM_BYTES = (3, 4, 5)
 BUCKET_BITS = 17
 DIMENSIONS = 4
-#: Documents that training may take, at about 4 bytes of memory per byte of text.
+#: Documents that training may take, at about 16 bytes of memory per byte of text.
 MAX_DOCUMENTS = 8_000
 THRESHOLD = 0.7
 #: Averages of thousands of n-grams are small; this brings them to the size of one word's share.
@@ -62,30 +62,26 @@ def gram_buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nda
         yield hashes[whole], before[np.minimum(offsets, count)]
 
 
-def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, buckets and shares of a sparse matrix with one row per text."""
-    rows, buckets, shares, n_rows = [], [], [], 0
+def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text, its distinct buckets and their shares of its n-grams."""
     for first, end, data, offsets in text_blocks(texts):
         found = list(gram_buckets(data, offsets))
         for i in range(end - first):
             own, counts = np.unique(np.concatenate([b[e[i] : e[i + 1]] for b, e in found]), return_counts=True)
-            rows.append(np.full(len(own), n_rows, np.int32))
-            buckets.append(own.astype(np.int32))
-            shares.append((_SCALE * counts / max(1, counts.sum())).astype(np.float32))
-            n_rows += 1
-    empty = [np.zeros(0, np.int32)]
-    return np.concatenate(rows or empty), np.concatenate(buckets or empty), np.concatenate(shares or empty).astype(np.float32)
+            yield own.astype(np.int32), (_SCALE * counts / max(1, counts.sum())).astype(np.float32)
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int = 500, rate: float = 0.02, batch: int = 96,
           decay: float = 3e-4) -> tuple[np.ndarray, float]:
     """(pull of every bucket towards label 1, bias), from embeddings and softmax trained jointly."""
-    rows, buckets, shares = _bags(texts)
-    edges = np.searchsorted(rows, np.arange(len(labels) + 1))
+    bags = list(_bags(texts))
     random = np.random.default_rng(7)
     size = 1 << BUCKET_BITS
     vectors = random.normal(0, 0.1, (size, DIMENSIONS)).astype(np.float32)
-    vectors[np.bincount(buckets, minlength=size) < 2] = 0
+    documents_with = np.zeros(size, np.int32)
+    for own, _ in bags:
+        documents_with[own] += 1
+    vectors[documents_with < 2] = 0
     softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     share = (labels.sum() + 1) / (len(labels) + 2)
     bias = np.log(np.array([1 - share, share], np.float32))
@@ -99,9 +95,8 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 500, rate: float = 0
 
     for step in range(1, steps + 1 if len(labels) else 1):
         docs = random.integers(0, len(labels), batch)
-        at = np.concatenate([np.arange(edges[d], edges[d + 1]) for d in docs])
-        owner = np.repeat(np.arange(len(docs)), edges[docs + 1] - edges[docs])
-        own, part = buckets[at], shares[at]
+        own, part = (np.concatenate(side) for side in zip(*(bags[d] for d in docs), strict=True))
+        owner = np.repeat(np.arange(len(docs)), [len(bags[d][0]) for d in docs])
         held = vectors[own] * part[:, None]
         average = np.stack([np.bincount(owner, held[:, k], len(docs)) for k in range(DIMENSIONS)], 1).astype(np.float32)
         logits = average @ softmax + bias

@@ -7,7 +7,7 @@ spread over all map tasks rather than sent whole to one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atmoslake.functions import time as tm
@@ -101,40 +101,27 @@ def most_polluted_cities(air_quality_data: DataFrame, top: int = 10) -> DataFram
 def city_temperature_extremes(weather_data: DataFrame) -> DataFrame:
     """Per city: lowest and highest temperature and the first time each was seen.
 
-    Two hash aggregates instead of a sort: the extremes per city first, then
-    the earliest timestamp among the rows holding them, found with an
-    equi-join on (city, temperature).  The join key includes the value, so
-    a city with a huge history is spread over many partitions, and the side
-    with the extremes holds two rows per city.
+    Readings are first reduced to one row per city and temperature, with its
+    earliest time, so that a city with a huge history is spread over many
+    partitions; the extremes are then read from those few rows.
     """
-    w = weather_data.filter(F.col("city").isNotNull()).select("city", "timestamp", "temperature")
-    extremes = w.groupBy("city").agg(F.min("temperature").alias("min_temperature"),
-                                     F.max("temperature").alias("max_temperature"),
-                                     F.count("temperature").alias("readings"))
-    targets = (extremes.select("city", F.col("min_temperature").alias("temperature"), F.lit("min").alias("kind"))
-               .unionByName(extremes.select("city", F.col("max_temperature").alias("temperature"),
-                                            F.lit("max").alias("kind")))
-               .filter(F.col("temperature").isNotNull()))
-    first_seen = (w.join(targets, ["city", "temperature"], "inner")
-                  .groupBy("city").agg(F.min(F.when(F.col("kind") == "min", F.col("timestamp"))).alias("min_at"),
-                                       F.min(F.when(F.col("kind") == "max", F.col("timestamp"))).alias("max_at")))
-    return (extremes.join(first_seen, "city", "left")
-            .select("city", "min_temperature", "min_at", "max_temperature", "max_at", "readings"))
+    values = (weather_data.filter(F.col("city").isNotNull()).groupBy("city", "temperature")
+              .agg(F.min("timestamp").alias("first_at"), F.count("temperature").alias("n")))
+    value = F.when(F.col("temperature").isNotNull(), F.struct("temperature", "first_at"))
+    extremes = values.groupBy("city").agg(F.min(value).alias("low"), F.max(value).alias("high"), F.sum("n").alias("readings"))
+    return extremes.select("city", F.col("low.temperature").alias("min_temperature"), F.col("low.first_at").alias("min_at"),
+                           F.col("high.temperature").alias("max_temperature"), F.col("high.first_at").alias("max_at"), "readings")
 
 
 def latest_observation_per_city(weather_data: DataFrame) -> DataFrame:
     """Most recent reading per city; ties broken by the greater values, NULL lowest.
 
-    The newest timestamp per city is a hash aggregate; only the rows holding
-    it (found with an equi-join on city and timestamp) are compared in full.
+    Every map task keeps one row per city, so only those rows are shuffled.
     """
-    w = weather_data.filter(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
-    newest = w.groupBy("city").agg(F.max("timestamp").alias("timestamp"))
-    key = F.struct("timestamp", "temperature", "humidity", "pressure", "weather_description")
-    latest = (w.join(newest, ["city", "timestamp"], "inner")
-              .groupBy("city").agg(F.max(key).alias("r")))
-    return latest.select("city", "r.timestamp", "r.temperature", "r.humidity", "r.pressure",
-                         "r.weather_description")
+    reading = F.struct("timestamp", "temperature", "humidity", "pressure", "weather_description")
+    latest = (weather_data.filter(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+              .groupBy("city").agg(F.max(reading).alias("r")))
+    return latest.select("city", "r.*")
 
 
 def duplicate_observations(weather_data: DataFrame, air_quality_data: DataFrame) -> DataFrame:
@@ -146,40 +133,30 @@ def duplicate_observations(weather_data: DataFrame, air_quality_data: DataFrame)
     return dupes(weather_data, "weather_data").unionByName(dupes(air_quality_data, "air_quality_data"))
 
 
+def _gap(start: Column, end: Column) -> Column:
+    """A gap as a value whose minimum is the longest one, and the earliest among equals."""
+    return F.when(end.isNotNull(), F.struct((-tm.whole_seconds_between(start, end)).alias("minus_s"), start.alias("start")))
+
+
 def history_gaps(weather_data: DataFrame, bucket: str = "day") -> DataFrame:
     """Per city, the longest silence between consecutive distinct readings.
 
-    Skew-safe in two levels: neighbours are first paired inside (city, time
-    bucket) partitions, which stay bounded however large a city's history
-    grows; the gaps that cross bucket borders are then found from one
-    (first, last) row per bucket.
+    Skew-safe in two levels: each city and time bucket, which stays bounded
+    however large a city's history grows, is reduced to its first and last
+    reading, their number and its longest gap; the gaps that cross bucket
+    borders are then found from those rows.
     """
     t = (weather_data.filter(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
          .select("city", "timestamp").distinct()
          .withColumn("_bucket", tm.truncate(F.col("timestamp"), bucket)))
-
-    inner_w = Window.partitionBy("city", "_bucket").orderBy("timestamp")
-    inner = (t.withColumn("_next", F.lead("timestamp").over(inner_w))
-             .filter(F.col("_next").isNotNull())
-             .select("city", F.col("timestamp").alias("gap_start"), F.col("_next").alias("gap_end")))
-
-    edges = t.groupBy("city", "_bucket").agg(F.min("timestamp").alias("_first"),
-                                             F.max("timestamp").alias("_last"),
-                                             F.count(F.lit(1)).alias("_n"))
-    edge_w = Window.partitionBy("city").orderBy("_bucket")
-    across = (edges.withColumn("_next_first", F.lead("_first").over(edge_w))
-              .filter(F.col("_next_first").isNotNull())
-              .select("city", F.col("_last").alias("gap_start"), F.col("_next_first").alias("gap_end")))
-
-    gaps = inner.unionByName(across).withColumn(
-        "gap_s", tm.whole_seconds_between(F.col("gap_start"), F.col("gap_end")))
-    longest = gaps.groupBy("city").agg(F.max("gap_s").alias("gap_s"))
-    first_longest = (gaps.join(longest, ["city", "gap_s"], "inner")
-                     .groupBy("city").agg(F.min("gap_start").alias("gap_start"),
-                                          F.max("gap_s").alias("longest_gap_s")))
-    readings = edges.groupBy("city").agg(F.sum("_n").alias("readings"))
-    return (readings.join(first_longest, "city", "left")
-            .select("city", F.col("readings").cast("bigint").alias("readings"), "longest_gap_s", "gap_start"))
+    following = F.lead("timestamp").over(Window.partitionBy("city", "_bucket").orderBy("timestamp"))
+    buckets = (t.withColumn("_gap", _gap(F.col("timestamp"), following)).groupBy("city", "_bucket")
+               .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
+                    F.count(F.lit(1)).alias("_n"), F.min("_gap").alias("_inside")))
+    next_first = F.lead("_first").over(Window.partitionBy("city").orderBy("_bucket"))
+    longest = (buckets.withColumn("_across", _gap(F.col("_last"), next_first)).groupBy("city")
+               .agg(F.sum("_n").alias("readings"), F.min(F.least("_inside", "_across")).alias("gap")))
+    return longest.select("city", "readings", (-F.col("gap.minus_s")).alias("longest_gap_s"), F.col("gap.start").alias("gap_start"))
 
 
 def pollutant_mix(air_quality_data: DataFrame) -> DataFrame:

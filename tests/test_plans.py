@@ -43,3 +43,9 @@ def test_means_aggregate_before_the_shuffle(spark, small_dir):
 def test_copies_are_limited_before_the_shuffle(spark, small_dir):
     plan = plan_of(jobs.city_means_from_responses(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["city_temperature_extremes", "latest_observation_per_city", "history_gaps"])
+def test_history_reports_read_the_history_once(spark, small_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, small_dir))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan

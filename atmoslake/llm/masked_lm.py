@@ -38,8 +38,9 @@ WIDTH = 32
 _TRAINED = ("inputs", "groups", "group_bias", "members", "member_bias")
 #: Words that the first training on the driver may take.
 MAX_WORDS = 500_000
-#: Words for each of the trainers that go on from there with the whole table.
-TRAINER_WORDS = 16_000_000
+#: Words for each of the trainers that go on from there with the whole table: about
+#: half a minute's work.  Give more where a table would need over 100,000 trainers.
+TRAINER_WORDS = 4_000_000
 _PIECE = 1 << 16
 
 

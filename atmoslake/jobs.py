@@ -11,9 +11,11 @@ are never modified; pass
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from atmoslake.operators import archive, catalog, collection, history, means, reports
+from atmoslake.operators import archive, catalog, collection, forecast, history, means, providers, reports
 from atmoslake.operators import responses as rs
 from atmoslake.plans import analysis as analysis_plan
 from atmoslake.plans import ingest as ingest_plan
@@ -303,6 +305,16 @@ def temperature_aqi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.temperature_aqi_trend(t.weather_data, t.air_quality_data)
 
 
+def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, how far the temperatures of the two providers lie apart."""
+    return providers.provider_agreement(TableSet(spark, data_dir).responses)
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2026, 2, 15)) -> DataFrame:
+    """Each city's daily mean temperature from first_day on, beside its forecast from earlier readings."""
+    return forecast.temperature_forecast(TableSet(spark, data_dir).weather_data, first_day)
+
+
 # Jobs that write.
 
 def create_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -351,3 +363,22 @@ def analysis_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     report = analysis_plan.analysis_report(wh)
     wh.replace_all({name: getattr(report, name) for name in ("temperature_bars", "aqi_bars", "scatter_points")})
     return report.joined
+
+
+def daily_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The daily refresh, and the three chart tables built from the new means."""
+    return refresh_plan.daily_report(_warehouse(spark, data_dir, "daily-report", [], warehouse))
+
+
+def clean_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Restore drifted city names and remove repeated rows in both observation histories."""
+    wh = _warehouse(spark, data_dir, "clean-history", [], warehouse)
+    return refresh_plan.clean_history(wh, TableSet(spark, data_dir).locations)
+
+
+def ingest_rejects_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The stored quarantine table after an ingest into an empty store and a rerun that must add nothing."""
+    wh = warehouse or Warehouse(spark, work_dir(spark, "ingest-rejects"))
+    for _ in range(2):
+        ingest_plan.ingest_responses(TableSet(spark, data_dir).responses, wh)
+    return wh.read(ingest_plan.REJECTS_TABLE)

@@ -82,6 +82,23 @@ SELECT city,
 FROM weather_data WHERE city IS NOT NULL AND weather_description IS NOT NULL GROUP BY 1, 2
 """
 
+CLEAN_HISTORY_SQL = """
+WITH cat AS (SELECT DISTINCT city, lower(regexp_replace(nfc_normalize(city), '^\\s+|\\s+$', '', 'g')) AS norm
+             FROM locations WHERE city IS NOT NULL),
+single AS (SELECT norm, MIN(city) AS restored FROM cat GROUP BY norm HAVING COUNT(*) = 1),
+names AS (SELECT city FROM weather_data WHERE city IS NOT NULL
+          UNION SELECT city FROM air_quality_data WHERE city IS NOT NULL),
+fixed AS (
+  SELECT n.city, CASE WHEN n.city IN (SELECT city FROM cat) THEN n.city ELSE COALESCE(s.restored, n.city) END AS name
+  FROM names n LEFT JOIN single s ON lower(regexp_replace(nfc_normalize(n.city), '^\\s+|\\s+$', '', 'g')) = s.norm)
+SELECT 'weather_data' AS table_name, f.name AS city, timestamp, temperature, humidity, pressure, weather_description,
+       NULL AS aqi, NULL AS main_pollutant, NULL AS concentration, COUNT(*) AS copies
+FROM weather_data w LEFT JOIN fixed f ON w.city = f.city GROUP BY ALL
+UNION ALL
+SELECT 'air_quality_data', f.name, timestamp, NULL, NULL, NULL, NULL, aqi, main_pollutant, concentration, COUNT(*)
+FROM air_quality_data a LEFT JOIN fixed f ON a.city = f.city GROUP BY ALL
+"""
+
 
 def most_polluted_cities(air_quality_data: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` cities by all-time mean AQI (ties: city in binary order).
@@ -133,6 +150,21 @@ def duplicate_observations(weather_data: DataFrame, air_quality_data: DataFrame)
     return dupes(weather_data, "weather_data").unionByName(dupes(air_quality_data, "air_quality_data"))
 
 
+def cleaned_history(observations: DataFrame, locations: DataFrame) -> DataFrame:
+    """A history with drifted city names restored and equal rows made one, ``copies`` counting them.
+
+    A name unknown to the catalog becomes the catalog's, if exactly one catalog
+    name has the same normalised form.  Only distinct names are normalised.
+    """
+    catalog = locations.filter(F.col("city").isNotNull()).select("city").distinct()
+    single = (catalog.withColumn("norm", normalize_label(F.col("city"))).groupBy("norm")
+              .agg(F.min("city").alias("restored"), F.count(F.lit(1)).alias("n")).filter(F.col("n") == 1))
+    drifted = observations.filter(F.col("city").isNotNull()).select("city").distinct().join(catalog, "city", "left_anti")
+    restored = drifted.withColumn("norm", normalize_label(F.col("city"))).join(single, "norm").select("city", "restored")
+    renamed = observations.join(restored, "city", "left").withColumn("city", F.coalesce("restored", "city"))
+    return renamed.groupBy(*observations.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def _gap(start: Column, end: Column) -> Column:
     """A gap as a value whose minimum is the longest one, and the earliest among equals."""
     return F.when(end.isNotNull(), F.struct((-tm.whole_seconds_between(start, end)).alias("minus_s"), start.alias("start")))

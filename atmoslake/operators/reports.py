@@ -26,6 +26,16 @@ FROM avg_temperature t JOIN avg_aqi a ON t.city IS NOT DISTINCT FROM a.city
 WHERE t.avg_temperature IS NOT NULL AND a.avg_aqi IS NOT NULL
 """
 
+#: The charts of a daily report, from the means of the whole histories.
+DAILY_REPORT_SQL = """
+WITH t AS (SELECT city, AVG(temperature) AS temperature FROM weather_data GROUP BY city),
+a AS (SELECT city, AVG(aqi) AS aqi FROM air_quality_data GROUP BY city)
+SELECT 'temperature_bars' AS chart, city, temperature, NULL AS aqi FROM t
+UNION ALL SELECT 'aqi_bars', city, NULL, aqi FROM a WHERE city IS NOT NULL
+UNION ALL SELECT 'scatter_points', t.city, temperature, aqi FROM t JOIN a ON t.city IS NOT DISTINCT FROM a.city
+WHERE temperature IS NOT NULL AND aqi IS NOT NULL
+"""
+
 
 def temperature_bars(avg_temperature_df: DataFrame, celsius: bool = False) -> DataFrame:
     """One bar per stored mean-temperature row, with its unit named.

@@ -1,10 +1,13 @@
-"""Daily refresh of the two per-city mean tables."""
+"""Daily refresh of the two per-city mean tables, the charts built from them, and repair of the histories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from atmoslake.operators import means
+from atmoslake.operators import history, means, reports
+from atmoslake.schemas import OBSERVATION_TABLES
+from atmoslake.session import work_dir
 from atmoslake.sinks.warehouse import Warehouse
 
 
@@ -21,3 +24,36 @@ def refresh_averages(warehouse: Warehouse) -> DataFrame:
         "avg_aqi": means.avg_aqi(air),
     })
     return means.result_rows(written["avg_temperature"], written["avg_aqi"])
+
+
+def daily_report(warehouse: Warehouse) -> DataFrame:
+    """Refresh both mean tables, then build and store the three chart tables from the new means.
+
+    Returns the stored charts, one row per chart and city.
+    """
+    refresh_averages(warehouse)
+    temperatures, aqis = warehouse.read("avg_temperature"), warehouse.read("avg_aqi")
+    charts = warehouse.replace_all({
+        "temperature_bars": reports.temperature_bars(temperatures),
+        "aqi_bars": reports.aqi_bars(aqis),
+        "scatter_points": reports.scatter_points(means.temperature_vs_aqi(temperatures, aqis)),
+    })
+    return (charts["temperature_bars"].selectExpr("'temperature_bars' AS chart", "city", "value AS temperature", "CAST(NULL AS DOUBLE) AS aqi")
+            .union(charts["aqi_bars"].selectExpr("'aqi_bars'", "city", "NULL", "value"))
+            .union(charts["scatter_points"].selectExpr("'scatter_points'", "series", "x", "y")))
+
+
+def clean_history(warehouse: Warehouse, locations: DataFrame) -> DataFrame:
+    """Replace both histories by their cleaned rows; returns these with the number of old rows each stands for.
+
+    Both are written whole before either table is replaced.
+    """
+    cleaned = {}
+    for name in OBSERVATION_TABLES:
+        path = work_dir(warehouse.spark, f"cleaned-{name}")
+        history.cleaned_history(warehouse.read(name), locations).write.parquet(path)
+        cleaned[name] = warehouse.spark.read.parquet(path)
+    warehouse.replace_all({name: rows.drop("copies") for name, rows in cleaned.items()})
+    weather, air = (rows.withColumn("table_name", F.lit(name)) for name, rows in cleaned.items())
+    columns = dict.fromkeys(["table_name", *weather.columns, *air.columns])
+    return weather.unionByName(air, allowMissingColumns=True).select(*[c for c in columns if c != "copies"], "copies")

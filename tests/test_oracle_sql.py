@@ -45,6 +45,8 @@ CASES = {
     "scatter_points": (jobs.scatter_points, reports.SCATTER_POINTS_SQL),
     "create_tables": (jobs.create_tables, tables.CREATE_TABLES_SQL),
     "catalog_rejects": (jobs.catalog_rejects, catalog.CATALOG_REJECTS_SQL),
+    "daily_report": (jobs.daily_report, reports.DAILY_REPORT_SQL),
+    "clean_history": (jobs.clean_history, history.CLEAN_HISTORY_SQL),
     "temperature_bars_celsius": (jobs.temperature_bars_celsius, reports.TEMPERATURE_BARS_CELSIUS_SQL),
 }
 

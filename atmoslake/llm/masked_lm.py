@@ -11,8 +11,12 @@ in numpy on documents chosen by a hash, about `max_words` words in all.  Tasks
 then go on from there, each with its share of the whole table, and their weights
 are averaged, so that all text shapes the model.  Every document is scored whole.
 
+Words outside the vocabulary share one entry of the network.  Its probability is
+divided among them by their counts, which stay in a table and are joined to the
+words of the documents, so the model knows every word of its corpus.
+
 Defined cases: a null or blank text has no words, a log_prob of 0 and no mean;
-words outside the vocabulary share one entry; A-Z count as a-z.
+a word that the corpus lacks counts as seen `UNSEEN` times; A-Z count as a-z.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +40,8 @@ VOCABULARY = SIDE * SIDE
 #: Entries that are not words: beyond the text's ends, and any word outside the vocabulary.
 EDGE, RARE = 0, 1
 OFFSETS = (-2, -1, 1, 2)
+#: The count of a word that is not in the corpus: less than any word there has.
+UNSEEN = 0.5
 WIDTH = 32
 _TRAINED = ("inputs", "groups", "group_bias", "members", "member_bias")
 #: Words that the first training on the driver may take.
@@ -83,6 +91,15 @@ class WindowNetwork:
         return replace(self, **parts)
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The network, the stored counts of all words (word, n), and the sum of those outside the vocabulary."""
+
+    net: WindowNetwork
+    counts: DataFrame
+    rare_total: int
+
+
 def new_network(words: np.ndarray, counts: np.ndarray, total: int) -> WindowNetwork:
     """An untrained network; words come most frequent first, and total counts all words of the corpus."""
     random = np.random.default_rng(11)
@@ -175,9 +192,9 @@ def train(net: WindowNetwork, texts: pa.Array, epochs: int = 3, batch: int = 512
         _pass(net, around, targets, batch, rate / (1 + epoch), random)
 
 
-def text_scores(net: WindowNetwork, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, its number of words and the sum of their log-probabilities."""
-    counts, sums = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+def text_scores(net: WindowNetwork, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text, its number of words, how many are outside the vocabulary, and the sum of the log-probabilities of all entries."""
+    counts, rare, sums = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), np.zeros(len(texts))
     for first, end, data, offsets in text_blocks(texts):
         words, bounds = hashed_words(lower_ascii(data), offsets)
         target = net.tokens(words)
@@ -185,8 +202,9 @@ def text_scores(net: WindowNetwork, texts: pa.Array) -> tuple[np.ndarray, np.nda
         scores = np.concatenate([np.zeros(1), *(_step(net, around[i : i + _PIECE], target[i : i + _PIECE]) for i in range(0, len(target), _PIECE))])
         total = np.cumsum(scores, dtype=np.float64)
         counts[first:end] = np.diff(bounds)
+        rare[first:end] = np.diff(np.concatenate(([0], np.cumsum(target == RARE)))[bounds])
         sums[first:end] = total[bounds[1:]] - total[bounds[:-1]]
-    return counts, sums
+    return counts, rare, sums
 
 
 def _merged(one: tuple[int, np.ndarray], other: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
@@ -219,7 +237,7 @@ def refine(net: WindowNetwork, texts: DataFrame, trainers: int, batch: int = 204
     return net.with_weights(weights)
 
 
-def fit_network(documents: DataFrame, max_words: int = MAX_WORDS, trainer_words: int = TRAINER_WORDS) -> WindowNetwork:
+def fit_network(documents: DataFrame, max_words: int = MAX_WORDS, trainer_words: int = TRAINER_WORDS) -> LanguageModel:
     """Count all words of the table, start the network on a hashed choice of its texts, then refine it on all of them."""
     texts = documents.select(F.col("text").cast("string").alias("text"))
     counts = stored(texts.mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
@@ -230,18 +248,42 @@ def fit_network(documents: DataFrame, max_words: int = MAX_WORDS, trainer_words:
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct().toArrow().sort_by("text")
     if chosen.num_rows:
         train(net, chosen.column("text").combine_chunks())
-    return refine(net, texts, 1 + total // trainer_words)
+    return LanguageModel(refine(net, texts, 1 + total // trainer_words), counts, total - (pc.sum(top.column("n")).as_py() or 0))
+
+
+def _rare_shares(rows: DataFrame, model: LanguageModel, vocabulary: Broadcast) -> DataFrame:
+    """(of, share): per key of a row, the mean log of its rare words' shares in their common entry.
+
+    A mean, since rows that are equal throughout have one key.
+    """
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy()
+            for first, end, data, offsets in text_blocks(batch.column("text")):
+                words, bounds = hashed_words(lower_ascii(data), offsets)
+                rare = ~np.isin(words, vocabulary.value)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(keys[first:end], np.diff(bounds))[rare]), pa.array(words[rare].view(np.int64))], ["of", "rare"])
+
+    found = rows.select("key", "text").mapInArrow(rare_words, "of long, rare long")
+    share = F.log(F.coalesce(F.col("n"), F.lit(UNSEEN)) / F.lit(model.rare_total + UNSEEN))
+    return found.join(model.counts, F.col("rare") == F.col("word"), "left").groupBy("of").agg(F.avg(share).alias("share"))
 
 
-def masked_scores(documents: DataFrame, net: WindowNetwork) -> DataFrame:
+def masked_scores(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: doc_id, n_words, log_prob (summed over its words) and mean_log_prob."""
-    shared = documents.sparkSession.sparkContext.broadcast(net)
+    context = documents.sparkSession.sparkContext
+    shared, vocabulary = context.broadcast(model.net), context.broadcast(model.net.hashes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sums = text_scores(shared.value, batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(sums)], ["doc_id", "n_words", "log_prob"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("doc_id"), *map(pa.array, text_scores(shared.value, batch.column("text")))],
+                                             ["key", "doc_id", "n_words", "n_rare", "entries"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (rows.mapInArrow(score, "doc_id long, n_words long, log_prob double")
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    scored = rows.mapInArrow(score, "key long, doc_id long, n_words long, n_rare long, entries double")
+    shares = _rare_shares(rows, model, vocabulary)
+    return (scored.join(shares, F.col("key") == F.col("of"), "left")
+            .select("doc_id", "n_words", (F.col("entries") + F.col("n_rare") * F.coalesce("share", F.lit(0.0))).alias("log_prob"))
             .withColumn("mean_log_prob", F.when(F.col("n_words") > 0, F.col("log_prob") / F.col("n_words"))))

@@ -143,3 +143,19 @@ def test_language_model_prefers_text_in_its_usual_order(spark):
     assert rows[0]["log_prob"] > rows[1]["log_prob"] + 20
     assert rows[2]["n_words"] == 0 and rows[2]["log_prob"] == 0 and rows[2]["mean_log_prob"] is None
     assert Counter(r["n_words"] for r in rows.values())[40_000] == 1
+
+
+def test_rare_words_score_by_their_own_counts(spark):
+    random.seed(6)
+    common = [f"w{i}" for i in range(masked_lm.VOCABULARY - 2)]
+    rare = [f"r{i}" for i in range(3000)]
+    words = common * 5 + rare + ["seldom"] * 4
+    random.shuffle(words)
+    texts = [" ".join(words[i : i + 100]) for i in range(0, len(words), 100)]
+    model = masked_lm.fit_network(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS))
+    asked = [" ".join(common[:20]), " ".join(rare[:20]), "r5", "seldom", "nowhere"]
+    rows = masked_lm.masked_scores(spark.createDataFrame([*enumerate(asked), (4, "nowhere"), (4, "seldom seldom")], DOCUMENTS), model).collect()
+    found = {(r["doc_id"], r["n_words"]): r["mean_log_prob"] for r in rows}
+    assert len(rows) == 7 and found[0, 20] > found[1, 20] + 1
+    assert abs(found[3, 1] - found[2, 1] - np.log(4)) < 1e-6
+    assert abs(found[2, 1] - found[4, 1] - np.log(1 / masked_lm.UNSEEN)) < 1e-6

@@ -3,7 +3,8 @@
 Every run of three consecutive lines is hashed.  A run met before (by doc_id,
 then position) marks its lines; marks of overlapping runs merge, so a long
 shared passage goes as a whole while its first occurrence stays.  Lines of a
-first occurrence are never removed, even where a repeat overlaps them.
+run that an earlier document has always go.  Against repeats within one document,
+the lines of a first occurrence are kept, even where a repeat overlaps them.
 
 Blank lines are skipped when windows are formed and stay in the text.
 
@@ -44,9 +45,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     firsts = (windows.groupBy("wide", "narrow").agg(F.min(place).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     marks = (windows.join(firsts, ["wide", "narrow"])
-             .select("doc_id", F.explode("covers").alias("at"), (place == F.col("first")).alias("is_first"))
-             .groupBy("doc_id", "at").agg(F.max("is_first").alias("is_first")))
-    return marks.where("not is_first").groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("removed"))
+             .select("doc_id", F.explode("covers").alias("at"), (place == F.col("first")).alias("is_first"),
+                     (~F.col("first.doc_id").eqNullSafe(F.col("doc_id"))).alias("is_known"))
+             .groupBy("doc_id", "at").agg(F.max("is_first").alias("is_first"), F.max("is_known").alias("is_known")))
+    return marks.where("is_known or not is_first").groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("removed"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -68,6 +68,15 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert rows[1]["lines_removed"] == "extra" and rows[1]["lines_removed_"] == 5
 
 
+def test_known_passage_goes_from_a_document_that_is_copied_later(spark):
+    for length in (3, 4, 7):
+        passage = "\n".join(f"shared line {i}" for i in range(length))
+        around = f"own a\nown b\nown c\n{passage}\nown d\nown e\nown f"
+        documents = spark.createDataFrame([(1, passage, None), (2, around, None), (3, around, None)], DOCUMENTS)
+        rows = {r["doc_id"]: r["text"] for r in without_repeated_lines(documents).collect()}
+        assert rows == {1: passage, 2: "own a\nown b\nown c\nown d\nown e\nown f", 3: ""}
+
+
 def slow_distance(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):

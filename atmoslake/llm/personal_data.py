@@ -6,7 +6,7 @@ ASCII one for one, "(at)" and "dot" become "@" and ".", and runs of spelled
 digits become figures.  Each rewrite remembers where its output came from, so
 whatever is detected in the rewritten text is reported as a span of the
 original.  Only text around a disguise can give such an extra span, and it is
-dropped where it overlaps a plain one.
+dropped where plain ones already cover all of it.
 
 Defined cases: a null text counts as empty and has no spans; positions count
 code points, with the end exclusive.
@@ -15,6 +15,7 @@ code points, with the end exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -114,11 +115,24 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     return "".join([*out, plain[done:]]), sorted(parts + shifted)
 
 
+def _merged(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover together."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """All spans as (kind, start, end, plain), by kind and then position."""
     found = [(*span, True) for span in identifiers(text)]
     clear, parts = undisguised(text)
     if parts:
+        starts, ends = _merged([span[1:3] for span in found])
         for kind, start, end in identifiers(clear):
             inside = [p for p in parts if p[0] < end and p[1] > start]
             if inside:
@@ -126,7 +140,8 @@ def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:
                 first, last = inside[0], inside[-1]
                 begin = first[2] if first[0] <= start else first[2] - (first[0] - start)
                 stop = last[3] if last[1] >= end else last[3] + (end - last[1])
-                if all(stop <= a or begin >= b for _, a, b, plain in found if plain):
+                k = bisect_right(starts, begin) - 1
+                if k < 0 or ends[k] < stop:
                     found.append((kind, begin, stop, False))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 

@@ -97,6 +97,8 @@ def test_personal_data_equals_the_plain_patterns():
     ("é jо@exаmple.com!", "email", "jо@exаmple.com"),
     ("call +1 five five five 123 4567", "phone", "+1 five five five 123 4567"),
     ("card four one one one 1111 1111 1111 x", "card", "four one one one 1111 1111 1111"),
+    ("to аnna@example.com, jo@example.com", "email", "аnna@example.com"),
+    ("call +49 151 2345 678 nine one now", "phone", "+49 151 2345 678 nine one"),
 ])
 def test_disguised_data_is_found_in_place(text, kind, part):
     assert [(k, text[a:b]) for k, a, b, is_plain in personal_data.personal_spans(text) if not is_plain] == [(kind, part)]

@@ -10,8 +10,9 @@ The items go to the tasks in blocks of bounded size, each a pass over the
 documents.  Case and the kind of white space do not count.
 
 Defined cases: null or blank texts and items match nothing; an item shorter
-than `SHORT_ITEM` characters could stand in any text by chance, so it is only
-found where it makes up the whole text; repeated rows give repeated matches.
+than `SHORT_ITEM` characters could resemble a part of any text by chance, so
+inside a longer text it is only found word for word, and a single word only
+where it makes up the whole text; repeated rows give repeated matches.
 """
 
 from __future__ import annotations
@@ -51,6 +52,14 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
+def quoted(item: str, text: str, begin: int) -> bool:
+    """Whether an item of several words stands at this place of the text, cutting no word."""
+    def splits_word(at: int) -> bool:
+        return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+    return " " in item and begin >= 0 and text.startswith(item, begin) and not splits_word(begin) and not splits_word(begin + len(item))
+
+
 class ItemFinder:
     """Finds a block of items in texts."""
 
@@ -77,6 +86,8 @@ class ItemFinder:
                 tried.add((k, begin))
                 _, item, errors = self.items[k]
                 if len(item) < SHORT_ITEM and abs(len(text) - len(item)) > errors:
+                    if quoted(item, text, begin):
+                        best[k] = 0
                     continue
                 if text.startswith(item, max(begin, 0)):
                     edits = 0

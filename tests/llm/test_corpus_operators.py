@@ -105,6 +105,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert set(rows) == {(0, 0), (1, 1), (6, 4)} and rows[0, 0] == 0 < rows[1, 1]
 
 
+def test_short_items_are_found_word_for_word_in_longer_texts(spark):
+    items = ["who wrote it?", "name the longest river of this land", "river"]
+    texts = [f"He asked: Who  wrote it? Then {items[1]}.", "somewho wrote it? rename the longest river of this land",
+             "name the longest rivers of this land, who wrote this?"]
+    found = contaminated(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCUMENTS),
+                         spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 0, 0), (0, 1, 0)]
+
+
 def test_source_targets_share_out_what_capped_sources_leave(spark):
     words = {"a": 10, "b": 1000, "c": 500, None: 100}
     rows = source_targets(spark.createDataFrame(list(words.items()), "source string, words long")).collect()

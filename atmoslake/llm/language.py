@@ -5,7 +5,8 @@ own profile is compared with that of every language: an n-gram costs the
 difference of its two ranks, or the length of the profile where the language
 lacks it.  The language with the lowest total cost wins.
 
-Profiles are learned from at most about `max_documents` texts of a language.
+Profiles are learned from at most about `max_documents` different texts of a
+language; copies of a text count once.
 
 Defined cases: a text that is null or has no letter is `und` with score 0;
 equal costs go to the language name that sorts first; with no language
@@ -81,18 +82,20 @@ def _gram_counts(batches):
 
 
 def fit_languages(documents: DataFrame, max_documents: int = MAX_DOCUMENTS, length: int = PROFILE) -> LanguageProfiles:
-    """Profiles of every non-null `lang`, from a hashed choice of its texts."""
+    """Profiles of every non-null `lang`, from a hashed choice of its different texts."""
     known = documents.where("lang is not null and text is not null").select("lang", F.col("text").cast("string").alias("text"))
-    sizes = known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    sizes = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} different languages; is `lang` the right column?")
     if not sizes:
         return LanguageProfiles([], np.zeros(0, np.int64), np.zeros((0, 0), np.int32))
-    shares = F.create_map(*(x for r in sizes for x in (F.lit(r["lang"]), F.lit(min(1.0, max_documents / r["count"])))))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
+    shares = F.create_map(*(x for r in sizes for x in (F.lit(r["lang"]), F.lit(min(1.0, max_documents / r["texts"])))))
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20)).distinct()
     counts = stored(chosen.mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
     best = counts.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct(-F.col("n"), "gram"))), 1, length)["gram"].alias("grams"))
     rows = sorted((r["lang"], np.array(r["grams"], np.int64)) for r in best.collect())
+    if not rows:
+        return LanguageProfiles([], np.zeros(0, np.int64), np.zeros((0, 0), np.int32))
     grams = np.unique(np.concatenate([g for _, g in rows]))
     ranks = np.full((len(rows), len(grams)), length, np.int32)
     for i, (_, own) in enumerate(rows):

@@ -70,6 +70,14 @@ def test_languages_told_apart_on_held_out_texts(spark):
     assert language.closest("word", language.fit_languages(held.limit(0))) == ("und", 0.0)
 
 
+def test_copies_of_one_text_give_a_profile(spark):
+    rows = [("there and the", "aa")] * 3000 + [("schön und nicht", "bb")] * 3000
+    profiles = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), max_documents=1)
+    assert profiles.languages == ["aa", "bb"] and language.closest("nicht schön", profiles)[0] == "bb"
+    blank = language.fit_languages(spark.createDataFrame([(" ", "aa"), ("12", "bb")], "text string, lang string"))
+    assert language.closest("word", blank) == ("und", 0.0)
+
+
 def test_long_text_has_the_grams_of_its_pieces(monkeypatch):
     text = "some words and others " * 40
     whole = dict(zip(*(x.tolist() for x in language.letter_grams(text)), strict=True))

@@ -23,13 +23,8 @@ JSON_PARSE_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # fraction and exponent ("281.5", "-7", "1e3").
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# A parsed body is a JSON object when its first non-blank character opens one
-# and its last non-blank character closes it (the parser stops after the first
-# complete value, so text after it must be refused here).
+# A valid body is a JSON object when its first non-blank character opens one.
 OBJECT_START = r"^[ \t\n\r]*\{"
-OBJECT_END = r"\}[ \t\n\r]*$"
-
-CLOSES_ARRAY = r"\}\s*\]\s*,\s*\["
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
@@ -44,29 +39,27 @@ def enable_json_parsing(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-# Bodies are parsed wrapped in a JSON array: the parser stops after the first
-# complete value, so text after it would otherwise go unnoticed; inside the
-# brackets it makes the whole text invalid.  Paths are read under ``$[0]``.
+# Bodies are parsed as the first element of a JSON array.  Paths are read under ``$[0]``.
 ROOT = "$[0]"
 
 
 def with_payload(df: DataFrame, body: str = "body", name: str = "payload") -> DataFrame:
-    """Add the body parsed as VARIANT (wrapped in an array); NULL when not valid JSON."""
-    enable_json_parsing(df.sparkSession)
-    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    # Text such as `{...}],[{...}` closes the brackets itself; as the value of an object key it is invalid.
-    as_value = F.try_parse_json(F.concat(F.lit('{"body":'), F.col(body), F.lit("}")))
-    return df.withColumn(name, F.when(F.col(body).rlike(CLOSES_ARRAY) & as_value.isNull(), F.lit(None)).otherwise(parsed))
+    """Add the body parsed as VARIANT (wrapped in an array); NULL unless the whole body is one JSON value.
 
-
-def is_single_value(payload: Column) -> Column:
-    """The body parsed, and held exactly one JSON value."""
-    return payload.isNotNull() & F.try_variant_get(payload, "$[1]", "variant").isNull()
+    The parser stops after the first complete value and ignores what follows.
+    The array therefore ends with a digest of the body: only if that is found
+    right after the body's value was the body nothing but that value.
+    """
+    enable_json_parsing(df.sparkSession)
+    digest = F.xxhash64(body).cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(F.col(name), "$[1]", "string") == digest
+    return df.withColumn(name, parsed).withColumn(name, F.when(whole, F.col(name)))
 
 
-def is_object_body(body: Column) -> Column:
-    """The (already parsed) body is a JSON object rather than an array or scalar."""
-    return body.rlike(OBJECT_START) & body.rlike(OBJECT_END)
+def is_object(payload: Column, body: Column) -> Column:
+    """The body is a JSON object rather than an array, a scalar or no JSON."""
+    return payload.isNotNull() & body.rlike(OBJECT_START)
 
 
 def node(payload: Column, path: str) -> Column:

@@ -3,10 +3,9 @@ and returns its result as a DataFrame.
 
 Read-only reports just build a plan over the stored tables.  Jobs that write
 (appends, refreshes, the ingest, the analysis write-back) use a new warehouse
-folder under the session's shared checkpoint folder.  Tables they add to are
-copied there first, all others are read where they lie, and the given tables
-are never modified; pass
-``warehouse=`` to run them against a warehouse of your own instead.
+under the session's shared checkpoint folder.  It holds the given tables where
+they lie and keeps only what the job adds or replaces; the given files are
+never modified.  Pass ``warehouse=`` to run them against one of your own.
 """
 
 from __future__ import annotations
@@ -21,18 +20,13 @@ from atmoslake.plans import analysis as analysis_plan
 from atmoslake.plans import ingest as ingest_plan
 from atmoslake.plans import refresh as refresh_plan
 from atmoslake.plans import tables as tables_plan
-from atmoslake.session import work_dir
+from atmoslake.session import stored, work_dir
 from atmoslake.sinks.warehouse import Warehouse
 from atmoslake.sources.tables import TableSet
 
 
-def _warehouse(spark: SparkSession, data_dir: str, purpose: str, copies: list[str],
-               warehouse: Warehouse | None) -> Warehouse:
-    if warehouse is not None:
-        return warehouse
-    wh = Warehouse(spark, work_dir(spark, purpose), base=data_dir)
-    wh.import_tables(data_dir, copies)
-    return wh
+def _warehouse(spark: SparkSession, data_dir: str, purpose: str, warehouse: Warehouse | None) -> Warehouse:
+    return warehouse or Warehouse(spark, work_dir(spark, purpose), base=data_dir)
 
 
 # Responses: validation and flattening.
@@ -152,7 +146,7 @@ def latest_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_archive(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the newest accepted payloads into the latest-payload archive and store it."""
     t = TableSet(spark, data_dir)
-    wh = _warehouse(spark, data_dir, "archive", [], warehouse)
+    wh = _warehouse(spark, data_dir, "archive", warehouse)
     return wh.replace("payload_snapshots", archive.raw_archive(t.payload_snapshots, t.responses))
 
 
@@ -173,7 +167,7 @@ def payload_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one HTTP request per feed and usable catalog location, and the refused catalog rows."""
     locations = TableSet(spark, data_dir).locations
-    wh = _warehouse(spark, data_dir, "requests", [], warehouse)
+    wh = _warehouse(spark, data_dir, "requests", warehouse)
     return wh.replace_all({"requests": catalog.plan_requests(locations),
                            "catalog_rejects": catalog.catalog_rejects(locations)})["requests"]
 
@@ -234,6 +228,18 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.table_preview({name: getattr(t, name) for name in analysis_plan.PREVIEWED})
 
 
+def sql_over_views(spark: SparkSession, data_dir: str, query: str = means.MEANS_SIDE_BY_SIDE_SQL) -> DataFrame:
+    """The answer to any SQL query over the histories, named weather and air_quality; by default both means per city."""
+    t = TableSet(spark, data_dir)
+    return means.answer_sql(t.weather_data, t.air_quality_data, query)
+
+
+def result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rows of both per-city means, computed afresh, for a look before they are published."""
+    t = TableSet(spark, data_dir)
+    return reports.result_preview(means.avg_temperature(t.weather_data), means.avg_aqi(t.air_quality_data))
+
+
 def most_polluted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities with the highest all-time mean AQI."""
     return history.most_polluted_cities(TableSet(spark, data_dir).air_quality_data)
@@ -319,47 +325,54 @@ def temperature_forecast(spark: SparkSession, data_dir: str, first_day: dt.date
 
 def create_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Create both observation tables if absent; existing tables keep their rows."""
-    wh = _warehouse(spark, data_dir, "create-tables", ["weather_data", "air_quality_data"], warehouse)
+    wh = _warehouse(spark, data_dir, "create-tables", warehouse)
     return tables_plan.create_tables(wh)
 
 
 def weather_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the weather observations of the landed responses to weather_data."""
-    wh = _warehouse(spark, data_dir, "weather-append", ["weather_data"], warehouse)
+    wh = _warehouse(spark, data_dir, "weather-append", warehouse)
     return ingest_plan.append_weather(TableSet(spark, data_dir).responses, wh)
 
 
 def air_quality_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the air-quality observations of the landed responses to air_quality_data."""
-    wh = _warehouse(spark, data_dir, "air-quality-append", ["air_quality_data"], warehouse)
+    wh = _warehouse(spark, data_dir, "air-quality-append", warehouse)
     return ingest_plan.append_air_quality(TableSet(spark, data_dir).responses, wh)
 
 
 def refresh_averages(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Daily refresh: recompute both per-city means and replace both result tables."""
-    wh = _warehouse(spark, data_dir, "refresh-averages", [], warehouse)
+    wh = _warehouse(spark, data_dir, "refresh-averages", warehouse)
     return refresh_plan.refresh_averages(wh)
 
 
 def combined_city_means(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Hourly ingest followed by the daily refresh over old and new rows."""
-    wh = _warehouse(spark, data_dir, "combined-means", ["weather_data", "air_quality_data"], warehouse)
+    wh = _warehouse(spark, data_dir, "combined-means", warehouse)
     responses = TableSet(spark, data_dir).responses
-    classified = rs.outcomes(responses).checkpoint(eager=True)
-    wh.append("weather_data", rs.weather_rows(classified).drop("request_id"))
-    wh.append("air_quality_data", rs.air_quality_rows(classified).drop("request_id"))
+    classified = stored(rs.outcomes(responses), "classified")
+    wh.commit(appended={"weather_data": rs.weather_rows(classified), "air_quality_data": rs.air_quality_rows(classified)})
     return refresh_plan.refresh_averages(wh)
 
 
 def ingest_responses(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every new landed response once, as an observation or a reject, and update the archive."""
-    wh = _warehouse(spark, data_dir, "ingest", ["payload_snapshots"], warehouse)
+    wh = _warehouse(spark, data_dir, "ingest", warehouse)
     return ingest_plan.ingest_responses(TableSet(spark, data_dir).responses, wh)
 
 
+def store_rebuild(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build a whole store from the landed responses alone, and take its inventory."""
+    wh = warehouse or Warehouse(spark, work_dir(spark, "rebuilt-store"))
+    ingest_plan.ingest_responses(TableSet(spark, data_dir).responses, wh)
+    refresh_plan.refresh_averages(wh)
+    return tables_plan.inventory(wh, ["weather_data", "air_quality_data", "avg_temperature", "avg_aqi"])
+
+
 def analysis_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The analysis as a job: previews, joined means, chart tables and an unchanged write-back."""
-    wh = _warehouse(spark, data_dir, "analysis", [], warehouse)
+    wh = _warehouse(spark, data_dir, "analysis", warehouse)
     report = analysis_plan.analysis_report(wh)
     wh.replace_all({name: getattr(report, name) for name in ("temperature_bars", "aqi_bars", "scatter_points")})
     return report.joined
@@ -367,12 +380,12 @@ def analysis_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def daily_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The daily refresh, and the three chart tables built from the new means."""
-    return refresh_plan.daily_report(_warehouse(spark, data_dir, "daily-report", [], warehouse))
+    return refresh_plan.daily_report(_warehouse(spark, data_dir, "daily-report", warehouse))
 
 
 def clean_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Restore drifted city names and remove repeated rows in both observation histories."""
-    wh = _warehouse(spark, data_dir, "clean-history", [], warehouse)
+    wh = _warehouse(spark, data_dir, "clean-history", warehouse)
     return refresh_plan.clean_history(wh, TableSet(spark, data_dir).locations)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from atmoslake.functions.payload import archive_name
 from atmoslake.operators.responses import classify, first_landed, past_gate
-from atmoslake.session import work_dir
+from atmoslake.session import stored
 
 ARCHIVE_COLUMNS = ["name", "feed", "city", "written_at", "body"]
 
@@ -61,9 +61,7 @@ def latest_payload(responses: DataFrame, classified: DataFrame | None = None) ->
                .withColumn("_rank", F.row_number().over(order))
                .filter(F.col("_rank") == 1)
                .select("feed", "city", "request_id", "fetched_at", "landed_at", "body_digest"))
-    path = work_dir(responses.sparkSession, "latest-requests")
-    winners.write.parquet(path)
-    return attach_body(responses.sparkSession.read.parquet(path), responses).select("feed", "city", "request_id", "fetched_at", "body")
+    return attach_body(stored(winners, "latest-requests"), responses).select("feed", "city", "request_id", "fetched_at", "body")
 
 
 def latest_entries(latest: DataFrame) -> DataFrame:
@@ -90,10 +88,13 @@ def merge_archive(existing: DataFrame, incoming: DataFrame) -> DataFrame:
                            for c in ARCHIVE_COLUMNS])
 
 
-def raw_archive(payload_snapshots: DataFrame, responses: DataFrame) -> DataFrame:
-    """The archive after merging this data's newest accepted payloads into it."""
+def raw_archive(payload_snapshots: DataFrame, responses: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """The archive after merging this data's newest accepted payloads into it.
+
+    ``classified`` may pass in those requests that count, already classified.
+    """
     return merge_archive(payload_snapshots.select(*ARCHIVE_COLUMNS),
-                         latest_entries(latest_payload(responses)))
+                         latest_entries(latest_payload(responses, classified)))
 
 
 def stale_archive_entries(archive_entries: DataFrame, runs: DataFrame, max_age_hours: int = 24) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atmoslake.functions import time as tm
-from atmoslake.functions.payload import ROOT, is_object_body, is_single_value, with_payload
+from atmoslake.functions.payload import ROOT, is_object, with_payload
 from atmoslake.operators.responses import first_landed
 from atmoslake.schemas import FEEDS
 from atmoslake.session import checkpoint_root
@@ -303,13 +303,12 @@ def payload_schema_profile(responses: DataFrame) -> DataFrame:
     parsed = with_payload(responses.select("request_id", "feed", "landed_at", "fetched_at", "run_id",
                                            "status", "body"))
     fields = F.try_variant_get(F.col("payload"), ROOT, "map<string,variant>")
-    is_object = is_single_value(F.col("payload")) & is_object_body(F.col("body"))
     key_list = F.transform(F.map_entries(fields),
                            lambda e: F.struct(e["key"].alias("json_key"),
                                               F.is_variant_null(e["value"]).alias("is_null")))
     keyed = parsed.select("request_id", "feed", "landed_at", "fetched_at", "run_id", "status",
                           F.col("body").isNull().alias("body_missing"),
-                          F.when(is_object, key_list).alias("keys"))
+                          F.when(is_object(F.col("payload"), F.col("body")), key_list).alias("keys"))
     first = first_landed(keyed)
     exploded = first.select("request_id", "feed", F.explode("keys").alias("k"))
     return (exploded.groupBy("feed", F.col("k.json_key").alias("json_key"))

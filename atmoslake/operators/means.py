@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atmoslake.functions.time import truncate
+
 # The daily refresh as SQL over the observation tables (used to check the
 # DataFrame version below, which computes the same rows).
 REFRESH_AVERAGES_SQL = """
@@ -22,6 +24,18 @@ SELECT 'avg_aqi' AS result_table, city, AVG(CAST(aqi AS DOUBLE)) AS value
 FROM air_quality_data GROUP BY city
 """
 
+# Over views named weather and air_quality: the mean of each feed per city, side by side.
+MEANS_SIDE_BY_SIDE_SQL = """
+SELECT t.city, t.avg_temperature, a.avg_aqi
+FROM (SELECT city, AVG(temperature) AS avg_temperature FROM weather GROUP BY city) t
+JOIN (SELECT city, AVG(aqi) AS avg_aqi FROM air_quality GROUP BY city) a ON t.city = a.city
+"""
+
+# The same query over the stored tables.
+STORED_MEANS_SIDE_BY_SIDE_SQL = """
+WITH weather AS (SELECT * FROM weather_data), air_quality AS (SELECT * FROM air_quality_data)
+""" + MEANS_SIDE_BY_SIDE_SQL
+
 TEMPERATURE_VS_AQI_SQL = """
 SELECT t.city AS city, t.avg_temperature, a.avg_aqi
 FROM avg_temperature t JOIN avg_aqi a ON t.city IS NOT DISTINCT FROM a.city
@@ -115,11 +129,19 @@ def means_with_sql(weather_data: DataFrame, air_quality_data: DataFrame) -> tupl
     """The two means written as SQL over session views named ``weather`` and
     ``air_quality``, for teams that keep their logic in SQL.  Catalyst plans
     them exactly like ``avg_temperature`` and ``avg_aqi``."""
-    spark = weather_data.sparkSession
+    return (answer_sql(weather_data, air_quality_data, "SELECT city, AVG(temperature) AS avg_temperature FROM weather GROUP BY city"),
+            answer_sql(weather_data, air_quality_data, "SELECT city, AVG(aqi) AS avg_aqi FROM air_quality GROUP BY city"))
+
+
+def answer_sql(weather_data: DataFrame, air_quality_data: DataFrame, query: str = MEANS_SIDE_BY_SIDE_SQL) -> DataFrame:
+    """The answer to an SQL query over the observation tables, named ``weather`` and ``air_quality``.
+
+    The names are session views, which the query can only read.  A query that
+    is invalid or uses another name raises Spark's own error.
+    """
     weather_data.createOrReplaceTempView("weather")
     air_quality_data.createOrReplaceTempView("air_quality")
-    return (spark.sql("SELECT city, AVG(temperature) AS avg_temperature FROM weather GROUP BY city"),
-            spark.sql("SELECT city, AVG(aqi) AS avg_aqi FROM air_quality GROUP BY city"))
+    return weather_data.sparkSession.sql(query)
 
 
 def refresh_rows(weather_data: DataFrame, air_quality_data: DataFrame) -> DataFrame:

@@ -5,26 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atmoslake.functions import payload as pl
 from atmoslake.operators.reports import KELVIN_OFFSET
-from atmoslake.operators.responses import outcomes
+from atmoslake.operators.responses import classify, first_landed
 
 #: Where an air-quality body holds the temperature, in degrees Celsius.
 AIR_QUALITY_TEMPERATURE = "$.data.current.weather.tp"
 
 
-def air_quality_temperatures(responses: DataFrame) -> DataFrame:
-    """The temperature in each air-quality body that has one, as a narrow row per landed copy."""
-    bodies = pl.with_payload(responses.filter(F.col("feed") == "air_quality").select("request_id", "landed_at", "body"))
-    found = bodies.select("request_id", "landed_at", F.xxhash64("body").alias("body_digest"),
-                          pl.node(F.col("payload"), AIR_QUALITY_TEMPERATURE).alias("value"))
-    kind = pl.kind(F.col("value"))
-    number = (kind.isin(*pl.NUMERIC_KINDS) | kind.startswith("DECIMAL")
-              | ((kind == "STRING") & pl.as_text(F.col("value")).rlike(pl.NUMBER_TEXT)))
-    return (found.select("request_id", "landed_at", "body_digest", F.when(number, pl.as_double(F.col("value"))).alias("celsius"))
-            .filter(F.col("celsius").isNotNull()).distinct())
-
-
 def provider_agreement(responses: DataFrame) -> DataFrame:
     """Per location, how far the weather provider's temperature lies above the air-quality provider's.
 
@@ -32,8 +19,8 @@ def provider_agreement(responses: DataFrame) -> DataFrame:
     same.  A large mean difference points to a location for which one provider
     describes another place.
     """
-    stored = outcomes(responses).filter(F.col("stage").isNull())
-    runs = (stored.join(air_quality_temperatures(responses), ["request_id", "landed_at", "body_digest"], "left")
+    stored = first_landed(classify(responses, numbers={"celsius": AIR_QUALITY_TEMPERATURE})).filter(F.col("stage").isNull())
+    runs = (stored.withColumn("celsius", F.when(F.col("feed") == "air_quality", F.col("celsius")))
             .groupBy("run_id", "location_id")
             .agg((F.avg("temperature") - KELVIN_OFFSET - F.avg("celsius")).alias("difference")))
     return (runs.filter(F.col("difference").isNotNull()).groupBy("location_id")

@@ -37,145 +37,106 @@ from atmoslake.schemas import CITY_MAX_CHARS, DESCRIPTION_MAX_CHARS, POLLUTANT_M
 WEATHER_GATE_KEY = "$.main"
 AIR_QUALITY_GATE_KEY = "$.data"
 WEATHER_PATHS = {
-    "temp": "$.main.temp",
+    "temperature": "$.main.temp",
     "humidity": "$.main.humidity",
     "pressure": "$.main.pressure",
-    "description": "$.weather[0].description",
+    "label": "$.weather[0].description",
 }
 AIR_QUALITY_PATHS = {
-    "aqius": "$.data.current.pollution.aqius",
-    "mainus": "$.data.current.pollution.mainus",
+    "aqi": "$.data.current.pollution.aqius",
+    "label": "$.data.current.pollution.mainus",
 }
 
 RESPONSE_KEYS = ["request_id", "feed", "location_id", "city", "state", "country",
                  "run_id", "fetched_at", "landed_at", "status"]
 
 
-def _any(conditions: list[Column]) -> Column:
-    result = conditions[0]
-    for condition in conditions[1:]:
-        result = result | condition
-    return result
-
-
-def _all(conditions: list[Column]) -> Column:
-    result = conditions[0]
-    for condition in conditions[1:]:
-        result = result & condition
-    return result
-
-
-def classify(responses: DataFrame, partitions: int | None = None) -> DataFrame:
+def classify(responses: DataFrame, partitions: int | None = None, numbers: dict[str, str] | None = None) -> DataFrame:
     """Parse and check every landed row; one output row per input row.
 
     ``partitions`` deals the rows out anew before they are parsed.  That moves
     every body, so it is only for a table stored as a few unsplittable files.
+    ``numbers`` names further columns to fill from JSON paths, for responses
+    of either feed that hold a number there.
 
     Adds ``stage`` and ``reason`` (both NULL for a usable response) and the
     typed observation fields, which are filled only for usable responses.
 
-    The work is split into projections (the JSON nodes, their kinds, their
-    values, then the rules) so that each path lookup is evaluated once per
-    row instead of once per rule that mentions it, and text conversions and
-    error messages are only computed for the rows that need them.
+    The work is split into projections (the JSON nodes, their kinds, the
+    rules), so that each path is looked up once per row and not once per rule.
+    A feed's observation has a first number, and in weather two more, and a
+    label: each row looks up only the paths of its own feed.
     """
+    numbers = numbers or {}
     parsed = pl.with_payload(responses.repartition(partitions) if partitions else responses)
     p = F.col("payload")
-    passthrough = [F.col(c) for c in RESPONSE_KEYS] + [F.col("body")]
+    is_weather, is_air = F.col("feed") == "weather", F.col("feed") == "air_quality"
+    keys = [F.col(c) for c in RESPONSE_KEYS]
 
-    node_paths = {f"w_{k}": path for k, path in WEATHER_PATHS.items()}
-    node_paths.update({f"a_{k}": path for k, path in AIR_QUALITY_PATHS.items()})
-    is_weather = F.col("feed") == "weather"
-    is_air = F.col("feed") == "air_quality"
-    nodes = parsed.select(
-        *passthrough, p,
-        pl.is_single_value(p).alias("_parsed"),
-        F.when(is_weather, pl.node(p, WEATHER_GATE_KEY))
-        .when(is_air, pl.node(p, AIR_QUALITY_GATE_KEY)).alias("_gate_key"),
-        *[pl.node(p, path).alias(name) for name, path in node_paths.items()])
+    def of_feed(weather_path: str, air_path: str) -> Column:
+        return F.when(is_weather, pl.node(p, weather_path)).when(is_air, pl.node(p, air_path))
 
-    n = {name: F.col(name) for name in node_paths}
+    nodes = parsed.select(
+        *keys, "body", p,
+        of_feed(WEATHER_GATE_KEY, AIR_QUALITY_GATE_KEY).isNull().alias("_no_gate_key"),
+        of_feed(WEATHER_PATHS["temperature"], AIR_QUALITY_PATHS["aqi"]).alias("_first"),
+        F.when(is_weather, pl.node(p, WEATHER_PATHS["humidity"])).alias("_humidity"),
+        F.when(is_weather, pl.node(p, WEATHER_PATHS["pressure"])).alias("_pressure"),
+        of_feed(WEATHER_PATHS["label"], AIR_QUALITY_PATHS["label"]).alias("_label"),
+        *[pl.node(p, path).alias(f"_more_{name}") for name, path in numbers.items()])
+
+    slots = ("_first", "_humidity", "_pressure", *[f"_more_{name}" for name in numbers])
+    refused = (F.col("status") != 200) | F.col("_no_gate_key")
     kinds = nodes.select(
-        *passthrough, p, "_parsed", "_gate_key", *n.values(),
-        *[pl.kind(n[name]).alias(f"{name}_kind") for name in node_paths])
+        *keys, F.col("body").isNull().alias("_no_body"), F.xxhash64("body").alias("body_digest"),
+        pl.is_object(p, F.col("body")).alias("_decoded"), refused.alias("_refused"),
+        F.when(refused, pl.message_text(p)).alias("_message"),
+        *slots, *[pl.kind(F.col(slot)).alias(f"{slot}_kind") for slot in slots],
+        pl.kind(F.col("_label")).alias("_label_kind"), pl.as_text(F.col("_label")).alias("_label"))
+
+    def number_ok(slot: str) -> Column:
+        """JSON null counts as a number; SQL NULL, an absent node, gives NULL."""
+        k = F.col(f"{slot}_kind")
+        return (k.isin(*pl.NUMERIC_KINDS) | k.startswith("DECIMAL") | (k == "VOID")
+                | ((k == "STRING") & pl.as_text(F.col(slot)).rlike(pl.NUMBER_TEXT)))
 
-    gate_refused = (F.col("status") != 200) | F.col("_gate_key").isNull()
-    numeric_nodes = ("w_temp", "w_humidity", "w_pressure", "a_aqius")
     values = kinds.select(
-        *passthrough, "_parsed", "_gate_key",
-        F.when(gate_refused, pl.message_text(p)).alias("_message"),
-        *[n[name].isNull().alias(f"{name}_absent") for name in node_paths],
-        *[F.col(f"{name}_kind") for name in node_paths],
-        *[F.when(F.col(f"{name}_kind") == "STRING", pl.as_text(n[name])).alias(f"{name}_text")
-          for name in node_paths],
-        *[pl.as_double(n[name]).alias(f"{name}_num") for name in numeric_nodes],
-        F.xxhash64("body").alias("body_digest"))
-
-    def number_ok(name: str) -> Column:
-        k = F.col(f"{name}_kind")
-        return (k.isin(*pl.NUMERIC_KINDS) | k.startswith("DECIMAL") | (k == "VOID")
-                | ((k == "STRING") & F.col(f"{name}_text").rlike(pl.NUMBER_TEXT)))
-
-    def text_ok(name: str) -> Column:
-        return F.col(f"{name}_kind").isin("STRING", "VOID")
-
-    def text(name: str) -> Column:
-        return F.when(F.col(f"{name}_kind") == "STRING", F.col(f"{name}_text"))
-
-    humidity = F.round(F.col("w_humidity_num"), 0)
-    pressure = F.round(F.col("w_pressure_num"), 0)
-    aqi = F.round(F.col("a_aqius_num"), 0)
-    description = text("w_description")
-    pollutant = text("a_mainus")
-
-    transport = F.col("status").isNull() | F.col("body").isNull()
-    decoded = F.col("_parsed") & pl.is_object_body(F.col("body"))
-    gate_failed = (F.col("status") != 200) | F.col("_gate_key").isNull()
-    weather_absent = _any([F.col(f"{name}_absent") for name in node_paths if name.startswith("w_")])
-    air_absent = _any([F.col(f"{name}_absent") for name in node_paths if name.startswith("a_")])
-    shape_failed = F.when(is_weather, weather_absent).otherwise(air_absent)
-    city_too_long = F.length("city") > CITY_MAX_CHARS
-    weather_values_ok = _all([
-        number_ok("w_temp"),
-        number_ok("w_humidity"), pl.fits_int(humidity),
-        number_ok("w_pressure"), pl.fits_int(pressure),
-        text_ok("w_description"),
-        F.coalesce(F.length(description) <= DESCRIPTION_MAX_CHARS, F.lit(True)),
-    ])
-    air_values_ok = _all([
-        number_ok("a_aqius"), pl.fits_int(aqi),
-        text_ok("a_mainus"),
-        F.coalesce(F.length(pollutant) <= POLLUTANT_MAX_CHARS, F.lit(True)),
-    ])
-    type_failed = city_too_long | ~F.when(is_weather, weather_values_ok).otherwise(air_values_ok)
-
-    stage = (F.when(transport, "transport")
-             .when(~decoded, "decode")
-             .when(gate_failed, "gate")
-             .when(shape_failed, "shape")
-             .when(type_failed, "type"))
-    reason = (F.when(transport, "no response")
-              .when(~decoded, "not a JSON object")
-              .when(gate_failed, F.col("_message"))
-              .when(shape_failed, "missing field")
-              .when(type_failed, "bad value"))
-
-    staged = values.select("*", stage.alias("stage"), reason.alias("reason"))
-    stored_weather = F.col("stage").isNull() & is_weather
-    stored_air = F.col("stage").isNull() & is_air
-    columns = [F.col(c) for c in RESPONSE_KEYS] + [
-        F.col("body_digest"),
-        F.col("stage"),
-        F.col("reason"),
-        F.when(stored_weather, F.col("w_temp_num")).alias("temperature"),
-        F.when(stored_weather, humidity.cast("int")).alias("humidity"),
-        F.when(stored_weather, pressure.cast("int")).alias("pressure"),
-        F.when(stored_weather, description).alias("weather_description"),
-        F.when(stored_air, aqi.cast("int")).alias("aqi"),
-        F.when(stored_air, pollutant).alias("main_pollutant"),
-        F.when(stored_air, F.col("a_aqius_num")).alias("concentration"),
+        *keys, "_no_body", "body_digest", "_decoded", "_refused", "_message", "_label", "_label_kind",
+        *[number_ok(slot).alias(f"{slot}_ok") for slot in slots],
+        *[F.when(number_ok(slot), pl.as_double(F.col(slot))).alias(slot) for slot in slots])
+
+    first, humidity, pressure, label = (F.col(c) for c in ("_first", "_humidity", "_pressure", "_label"))
+    whole = {"humidity": F.round(humidity, 0), "pressure": F.round(pressure, 0), "aqi": F.round(first, 0)}
+    absent = (F.col("_first_ok").isNull() | F.col("_label_kind").isNull()
+              | (is_weather & (F.col("_humidity_ok").isNull() | F.col("_pressure_ok").isNull())))
+    label_ok = F.col("_label_kind").isin("STRING", "VOID") & F.coalesce(
+        F.length(label) <= F.when(is_weather, DESCRIPTION_MAX_CHARS).otherwise(POLLUTANT_MAX_CHARS), F.lit(True))
+    numbers_ok = F.col("_first_ok") & F.when(
+        is_weather, F.col("_humidity_ok") & F.col("_pressure_ok") & pl.fits_int(whole["humidity"]) & pl.fits_int(whole["pressure"])
+    ).otherwise(pl.fits_int(whole["aqi"]))
+    rules = [  # the first that holds says where the response failed
+        ("transport", F.col("status").isNull() | F.col("_no_body"), F.lit("no response")),
+        ("decode", ~F.col("_decoded"), F.lit("not a JSON object")),
+        ("gate", F.col("_refused"), F.col("_message")),
+        ("shape", absent, F.lit("missing field")),
+        ("type", (F.length("city") > CITY_MAX_CHARS) | ~label_ok | ~numbers_ok, F.lit("bad value")),
     ]
-    return staged.select(*columns)
+    failed = F.coalesce(*[F.when(holds, F.struct(F.lit(stage).alias("stage"), reason.alias("reason")))
+                          for stage, holds, reason in rules])
+
+    checked = values.withColumn("_failed", failed)
+    weather = F.col("_failed").isNull() & is_weather
+    air = F.col("_failed").isNull() & is_air
+    return checked.select(
+        *keys, "body_digest", "_failed.stage", "_failed.reason",
+        F.when(weather, first).alias("temperature"),
+        F.when(weather, whole["humidity"].cast("int")).alias("humidity"),
+        F.when(weather, whole["pressure"].cast("int")).alias("pressure"),
+        F.when(weather, label).alias("weather_description"),
+        F.when(air, whole["aqi"].cast("int")).alias("aqi"),
+        F.when(air, label).alias("main_pollutant"),
+        F.when(air, first).alias("concentration"),
+        *[F.when(weather | air, F.col(f"_more_{name}")).alias(name) for name in numbers])
 
 
 def _missing_body(df: DataFrame) -> Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from atmoslake.operators import means, reports
-from atmoslake.session import checkpoint_root
+from atmoslake.session import stored
 from atmoslake.sinks.warehouse import Warehouse
 
 PREVIEWED = ("weather_data", "air_quality_data", "avg_temperature", "avg_aqi")
@@ -27,14 +27,10 @@ class AnalysisResult:
 
 
 def analysis_report(warehouse: Warehouse) -> AnalysisResult:
-    """Run the analysis.  The write-back replaces the tables it read, so the
-    means are materialised first; the tables end holding exactly their rows."""
-    checkpoint_root(warehouse.spark)
-    preview = reports.table_preview({name: warehouse.read(name) for name in PREVIEWED}).checkpoint(eager=True)
-    written = warehouse.replace_all({
-        "avg_temperature": warehouse.read("avg_temperature"),
-        "avg_aqi": warehouse.read("avg_aqi"),
-    })
+    """Run the analysis.  The means are written back unchanged, in one step."""
+    tables = dict(zip(PREVIEWED, warehouse.read_together(*PREVIEWED)))
+    preview = stored(reports.table_preview(tables), "preview")
+    written = warehouse.replace_all({name: tables[name] for name in ("avg_temperature", "avg_aqi")})
     avg_t, avg_a = written["avg_temperature"], written["avg_aqi"]
     joined = means.temperature_vs_aqi(avg_t, avg_a)
     return AnalysisResult(

@@ -1,66 +1,59 @@
 """Hourly ingest: landed responses into observations, rejects and the archive.
 
-The job is idempotent: it keeps a log of the request ids it has ingested,
-and a rerun over the same responses (or over responses that were landed
-again) appends nothing.
+A run reads the log of ingested request ids, and publishes its observations,
+rejects, archive and log entries in one commit.  A run that stops on the way
+has therefore stored nothing and can be repeated, and a rerun over the same
+responses (or over responses that were landed again) finds them in the log.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from atmoslake.operators import archive, responses as rs
-from atmoslake.schemas import AIR_QUALITY_DATA, PAYLOAD_SNAPSHOTS, REJECTS, WEATHER_DATA
-from atmoslake.session import checkpoint_root
+from atmoslake.schemas import AIR_QUALITY_DATA, INGESTED_REQUESTS, PAYLOAD_SNAPSHOTS, REJECTS, WEATHER_DATA
+from atmoslake.session import stored
 from atmoslake.sinks.warehouse import Warehouse
 
 INGESTED_LOG = "ingested_requests"
 REJECTS_TABLE = "rejects"
 ARCHIVE_TABLE = "payload_snapshots"
+STORE = {"weather_data": WEATHER_DATA, "air_quality_data": AIR_QUALITY_DATA, REJECTS_TABLE: REJECTS,
+         ARCHIVE_TABLE: PAYLOAD_SNAPSHOTS, INGESTED_LOG: INGESTED_REQUESTS}
 
 
 def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store every new response once, as an observation or a reject.
 
-    Returns one outcome row per distinct request id of ``responses``.  The
-    classified rows are checkpointed once, so the appends below read them
-    instead of re-parsing the bodies.
+    Returns one outcome row per distinct request id of ``responses``.  Bodies
+    are parsed once: the classified rows are written down, and each table
+    takes its columns from there.
     """
-    checkpoint_root(responses.sparkSession)
-    classified = rs.outcomes(responses).checkpoint(eager=True)
-    for name, schema in (("weather_data", WEATHER_DATA), ("air_quality_data", AIR_QUALITY_DATA),
-                         (REJECTS_TABLE, REJECTS)):
+    for name, schema in STORE.items():
         warehouse.create_if_absent(name, schema)
-    warehouse.create_if_absent(INGESTED_LOG, "request_id bigint")
-    done = warehouse.read(INGESTED_LOG)
-    new = classified.join(done, "request_id", "left_anti").checkpoint(eager=True)
-
-    warehouse.append("weather_data", rs.weather_rows(new).drop("request_id"))
-    warehouse.append("air_quality_data", rs.air_quality_rows(new).drop("request_id"))
-    warehouse.append(REJECTS_TABLE, rs.fetch_errors(new))
-    update_archive(responses, warehouse, classified)
-    warehouse.append(INGESTED_LOG, new.select("request_id"))
+    since = warehouse.version()
+    done = warehouse.read(INGESTED_LOG).withColumn("ingested", F.lit(True))
+    classified = stored(rs.outcomes(responses).join(done, "request_id", "left"), "classified")
+    new = classified.where("ingested is null")
+    if not new.isEmpty():
+        warehouse.commit(
+            appended={"weather_data": rs.weather_rows(new), "air_quality_data": rs.air_quality_rows(new),
+                      REJECTS_TABLE: rs.fetch_errors(new), INGESTED_LOG: new},
+            replaced={ARCHIVE_TABLE: archive.raw_archive(warehouse.read(ARCHIVE_TABLE), responses, new)},
+            since=since)
     return rs.ingest_outcomes(classified)
 
 
-def update_archive(responses: DataFrame, warehouse: Warehouse,
-                   classified: DataFrame | None = None) -> DataFrame:
-    """Merge the newest accepted payloads into the archive table."""
-    warehouse.create_if_absent(ARCHIVE_TABLE, PAYLOAD_SNAPSHOTS)
-    merged = archive.merge_archive(warehouse.read(ARCHIVE_TABLE).select(*archive.ARCHIVE_COLUMNS),
-                                   archive.latest_entries(archive.latest_payload(responses, classified)))
-    return warehouse.replace(ARCHIVE_TABLE, merged)
-
-
 def append_weather(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the weather observations of ``responses``; no de-duplication."""
     warehouse.create_if_absent("weather_data", WEATHER_DATA)
-    warehouse.append("weather_data", rs.weather_observations(responses).drop("request_id"))
+    warehouse.append("weather_data", rs.weather_observations(responses))
     return warehouse.read("weather_data")
 
 
 def append_air_quality(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the air-quality observations of ``responses``; no de-duplication."""
     warehouse.create_if_absent("air_quality_data", AIR_QUALITY_DATA)
-    warehouse.append("air_quality_data", rs.air_quality_observations(responses).drop("request_id"))
+    warehouse.append("air_quality_data", rs.air_quality_observations(responses))
     return warehouse.read("air_quality_data")

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from atmoslake.operators import history, means, reports
 from atmoslake.schemas import OBSERVATION_TABLES
-from atmoslake.session import work_dir
+from atmoslake.session import stored
 from atmoslake.sinks.warehouse import Warehouse
 
 
 def refresh_averages(warehouse: Warehouse) -> DataFrame:
-    """Recompute both means over the whole history and replace both tables.
+    """Recompute both means over the whole history and replace both tables in one step.
 
-    Both results are computed before either table is replaced; any error is
-    raised to the caller instead of being reported as success.
+    A refresh that stops on the way leaves both as they were.
     """
-    weather = warehouse.read("weather_data")
-    air = warehouse.read("air_quality_data")
+    weather, air = warehouse.read_together("weather_data", "air_quality_data")
     written = warehouse.replace_all({
         "avg_temperature": means.avg_temperature(weather),
         "avg_aqi": means.avg_aqi(air),
@@ -32,7 +30,7 @@ def daily_report(warehouse: Warehouse) -> DataFrame:
     Returns the stored charts, one row per chart and city.
     """
     refresh_averages(warehouse)
-    temperatures, aqis = warehouse.read("avg_temperature"), warehouse.read("avg_aqi")
+    temperatures, aqis = warehouse.read_together("avg_temperature", "avg_aqi")
     charts = warehouse.replace_all({
         "temperature_bars": reports.temperature_bars(temperatures),
         "aqi_bars": reports.aqi_bars(aqis),
@@ -46,14 +44,12 @@ def daily_report(warehouse: Warehouse) -> DataFrame:
 def clean_history(warehouse: Warehouse, locations: DataFrame) -> DataFrame:
     """Replace both histories by their cleaned rows; returns these with the number of old rows each stands for.
 
-    Both are written whole before either table is replaced.
+    Both are replaced in one step, unless another job changed them meanwhile.
     """
-    cleaned = {}
-    for name in OBSERVATION_TABLES:
-        path = work_dir(warehouse.spark, f"cleaned-{name}")
-        history.cleaned_history(warehouse.read(name), locations).write.parquet(path)
-        cleaned[name] = warehouse.spark.read.parquet(path)
-    warehouse.replace_all({name: rows.drop("copies") for name, rows in cleaned.items()})
+    since = warehouse.version()
+    cleaned = {name: stored(history.cleaned_history(warehouse.read(name), locations), f"cleaned-{name}")
+               for name in OBSERVATION_TABLES}
+    warehouse.commit(replaced={name: rows.drop("copies") for name, rows in cleaned.items()}, since=since)
     weather, air = (rows.withColumn("table_name", F.lit(name)) for name, rows in cleaned.items())
     columns = dict.fromkeys(["table_name", *weather.columns, *air.columns])
     return weather.unionByName(air, allowMissingColumns=True).select(*[c for c in columns if c != "copies"], "copies")

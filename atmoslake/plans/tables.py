@@ -1,8 +1,11 @@
-"""Creation of the observation tables."""
+"""Creation of the observation tables, and an inventory of stored tables."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atmoslake.schemas import OBSERVATION_TABLES
 from atmoslake.sinks.warehouse import Warehouse
@@ -37,3 +40,18 @@ def create_tables(warehouse: Warehouse) -> DataFrame:
     spark: SparkSession = warehouse.spark
     return spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string, position int, rows_kept bigint")
+
+
+def inventory(warehouse: Warehouse, names: list[str]) -> DataFrame:
+    """One row per table and column: its place and type, the table's rows, and how many have a value there."""
+
+    def columns_of(name: str, table: DataFrame) -> DataFrame:
+        rows = F.count(F.lit(1)).alias("table_rows")
+        counted = table.agg(rows, *[F.count(c).alias(f"filled_{i}") for i, c in enumerate(table.columns, 1)])
+        fields = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
+                           F.lit(f.dataType.simpleString()).alias("data_type"), "table_rows",
+                           F.col(f"filled_{i}").alias("filled_rows"))
+                  for i, f in enumerate(table.schema.fields, 1)]
+        return counted.select(F.lit(name).alias("table_name"), F.inline(F.array(*fields)))
+
+    return reduce(DataFrame.unionByName, [columns_of(n, t) for n, t in zip(names, warehouse.read_together(*names))])

@@ -94,6 +94,9 @@ REJECTS = _schema(
     ("reason", StringType()),
 )
 
+# Requests that the batch ingest has stored.
+INGESTED_REQUESTS = _schema(("request_id", LongType()))
+
 INGEST_OUTCOMES = _schema(
     ("request_id", LongType()),
     ("feed", StringType()),

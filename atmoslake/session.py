@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on; any of them can be overridden by the caller.
 DEFAULT_CONF = {
@@ -66,25 +66,76 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    What follows starts from the files: it reads only the columns it needs,
+    and the loss of an executor costs only the tasks it was running.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system it lies on."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists."""
+    hadoop_path, fs = _hadoop(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file (and its folders) through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Create an empty file and its folders."""
+    hadoop_path, fs = _hadoop(spark, path)
     fs.create(hadoop_path, True).close()
 
 
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _hadoop(spark, path)
     fs.delete(hadoop_path, True)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in ``folder``; none if it doesn't exist."""
+    hadoop_path, fs = _hadoop(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    hadoop_path, fs = _hadoop(spark, path)
+    stream = fs.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make ``path`` appear with its whole text at once; False if it exists already.
+
+    The text is written beside it and renamed, which HDFS and local disks do in one step.
+    """
+    jvm = spark.sparkContext._jvm
+    draft = f"{path}.{uuid.uuid4().hex[:12]}.draft"
+    draft_path, fs = _hadoop(spark, draft)
+    target, _ = _hadoop(spark, path)
+    stream = fs.create(draft_path, False)
+    stream.write(text.encode("utf-8"))
+    stream.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(draft_path), fs.makeQualified(target), options)
+    except Exception:
+        fs.delete(draft_path, False)
+        if fs.exists(target):
+            return False
+        raise
+    return True

@@ -1,20 +1,26 @@
 """A folder of named Parquet tables that jobs append to and replace.
 
-Rules the jobs rely on:
-
-* ``append`` refuses a table whose folder belongs to a streaming file sink
-  (it holds ``_spark_metadata``): rows appended beside a stream's log are
-  invisible to readers of that stream's output.
-* ``replace`` writes its input as a staged table before overwriting, so a
-  job may replace a table it has just read (the write-back of the analysis)
-  without emptying it.  The staged copy lives in the warehouse, on shared
-  storage, and survives executor loss.
-* ``replace_all`` computes every input before replacing any table, so a
-  failure in one result leaves all tables as they were.
+A table is a list of folders of Parquet files, and a commit record says which.
+Every change writes new folders first and then publishes one record, which
+names the folders of all tables.  So
+
+* an append writes only its new rows: the record adds their folder to the
+  table's list, and stored files are neither copied nor touched;
+* changes to several tables appear together or not at all, wherever a job
+  stops; what it had written is in no record, and running it again is safe;
+* a job may replace a table that it is reading, as readers keep the folders
+  that they started with;
+* of two jobs that change the same tables from the same record, the second is
+  refused (``CommitConflict``) and can be run again.
+
+Tables that a streaming query writes lie in their own folder, one partition
+for each micro-batch, outside the records.  ``append`` refuses them: rows added
+beside a stream's files would be invisible to readers of that stream.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,21 +28,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from atmoslake.session import path_exists, remove, touch
-from atmoslake.sources.tables import read_table
-
+from atmoslake.session import file_names, path_exists, publish_text, read_text, remove, touch
+from atmoslake.sources.tables import table_path
 
 STREAM_OWNER_MARKER = "_stream_owner"
+COMMITS = "_commits"
+FILES = "files"
 
 
 class StreamOwnedTableError(RuntimeError):
     """A batch append was aimed at a folder written by a streaming sink."""
 
 
+class CommitConflict(RuntimeError):
+    """Another job changed the warehouse since this one read it."""
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
-        """``base`` may name a folder of stored tables that are read where they
-        lie until this warehouse has a table of the same name."""
+        """``base`` may name a folder of stored tables.  They are part of this
+        warehouse where they lie; changes to them are kept here."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
@@ -44,8 +55,114 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    # Commit records.
+
+    def version(self) -> int:
+        """The number of the newest commit record; 0 before the first."""
+        names = file_names(self.spark, f"{self.root}/{COMMITS}")
+        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+
+    def _record(self, version: int) -> str:
+        return f"{self.root}/{COMMITS}/{version:012d}.json"
+
+    def _committed(self, version: int) -> dict[str, list[str]]:
+        return json.loads(read_text(self.spark, self._record(version))) if version else {}
+
+    def _folders(self, name: str, committed: dict[str, list[str]]) -> list[str]:
+        """Where the files of a table lie; none if there is no such table."""
+        if name in committed:
+            return committed[name]
+        if path_exists(self.spark, self.path(name)):
+            return [self.path(name)]
+        stored = self.base and table_path(self.base, name)
+        return [stored] if stored and path_exists(self.spark, stored) else []
+
+    def _write(self, name: str, df: DataFrame) -> str:
+        """Write the rows of one change to a new folder, which no record names yet."""
+        folder = f"{self.root}/{FILES}/{name}/{uuid.uuid4().hex[:12]}"
+        df.write.parquet(folder)
+        return folder
+
+    def commit(self, appended: dict[str, DataFrame] | None = None, replaced: dict[str, DataFrame] | None = None,
+               since: int | None = None) -> None:
+        """Append to some tables and replace others, all in one step.
+
+        The frames are written as concurrent Spark jobs.  Nothing changes for
+        readers until all are written.  ``since`` is the version that the
+        frames were computed from: if there is a newer one, the change is
+        refused.  Without it, rows are added to whatever is newest.
+        """
+        appended, replaced = appended or {}, replaced or {}
+        for name in appended:
+            if self.is_stream_owned(name):
+                raise StreamOwnedTableError(f"table {name!r} is written by a streaming query; batch appends are refused")
+        # Appended rows take the columns of the table, in its order.
+        frames = {name: df.select(*self.read(name).columns) if self.has(name) else df for name, df in appended.items()} | replaced
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            jobs = {name: pool.submit(self._write, name, df) for name, df in frames.items()}
+        failed = [job.exception() for job in jobs.values() if job.exception()]
+        if failed:
+            for job in jobs.values():
+                if not job.exception():
+                    remove(self.spark, job.result())
+            raise failed[0]
+        self._publish({n: jobs[n].result() for n in appended}, {n: jobs[n].result() for n in replaced}, since)
+
+    def _publish(self, appended: dict[str, str], replaced: dict[str, str], since: int | None) -> None:
+        while True:
+            version = self.version()
+            if since is not None and version != since:
+                raise CommitConflict(f"the warehouse went from version {since} to {version} meanwhile; run the job again")
+            tables = self._committed(version)
+            tables |= {name: [*self._folders(name, tables), folder] for name, folder in appended.items()}
+            tables |= {name: [folder] for name, folder in replaced.items()}
+            if publish_text(self.spark, self._record(version + 1), json.dumps(tables)):
+                return
+
+    # Batch tables.
+
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        """Whether this warehouse holds files of its own for the table."""
+        return name in self._committed(self.version()) or path_exists(self.spark, self.path(name))
+
+    def has(self, name: str) -> bool:
+        """Whether the table can be read, here or from the stored tables."""
+        return bool(self._folders(name, self._committed(self.version())))
+
+    def read(self, name: str) -> DataFrame:
+        return self.read_together(name)[0]
+
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Several tables as one commit left them, so that they fit together."""
+        committed = self._committed(self.version())
+        return [self.spark.read.parquet(*(self._folders(name, committed) or [self.path(name)])) for name in names]
+
+    def create_if_absent(self, name: str, schema: StructType | str) -> bool:
+        """Create an empty table; an existing table is left untouched.
+
+        Returns True when the table was created.
+        """
+        if self.has(name):
+            return False
+        self.commit(replaced={name: self.spark.createDataFrame([], schema)})
+        return True
+
+    def append(self, name: str, df: DataFrame) -> None:
+        self.commit(appended={name: df})
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        return self.replace_all({name: df})[name]
+
+    def replace_all(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace all given tables in one step.  Returns them, read back."""
+        self.commit(replaced=frames)
+        return dict(zip(frames, self.read_together(*frames)))
+
+    def import_tables(self, data_dir: str, names: list[str]) -> None:
+        """Take stored tables into this warehouse under the same names; their files stay where they are."""
+        self._publish({}, {name: table_path(data_dir, name) for name in names}, None)
+
+    # Tables written by streaming queries.
 
     def is_stream_owned(self, name: str) -> bool:
         folder = self.path(name)
@@ -103,62 +220,3 @@ class Warehouse:
                 return None
             df = df.filter(F.col("batch_id") == newest)
         return df.drop("batch_id")
-
-    def read(self, name: str) -> DataFrame:
-        if self.base and not self.exists(name):
-            return read_table(self.spark, self.base, name)
-        return self.spark.read.parquet(self.path(name))
-
-    def create_if_absent(self, name: str, schema: StructType) -> bool:
-        """Create an empty table; an existing table is left untouched.
-
-        Returns True when the table was created.
-        """
-        if self.exists(name):
-            return False
-        (self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name)))
-        return True
-
-    def append(self, name: str, df: DataFrame) -> None:
-        if self.is_stream_owned(name):
-            raise StreamOwnedTableError(
-                f"table {name!r} is written by a streaming query; batch appends are refused")
-        if self.exists(name):
-            df = df.select(*self.read(name).columns)
-        df.write.mode("append").parquet(self.path(name))
-
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        return self.replace_all({name: df})[name]
-
-    def replace_all(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Compute every frame, then overwrite each table in turn.
-
-        Each result is first written as a staged table under ``_staging/`` in
-        the warehouse, so it no longer depends on the tables being replaced
-        and survives the loss of any executor.  The inputs are computed as
-        concurrent Spark jobs (independent results, like the two means of the
-        daily refresh, read their tables in parallel), and nothing is
-        replaced until all of them have succeeded.  If an overwrite is
-        interrupted, the staged copy still holds the new contents; staged
-        copies are removed once every table has been replaced.
-
-        Returns the replaced tables, read back.
-        """
-        run = uuid.uuid4().hex[:12]
-        staged = {name: f"{self.root}/_staging/{name}-{run}" for name in frames}
-
-        def stage(name: str) -> None:
-            frames[name].write.mode("errorifexists").parquet(staged[name])
-
-        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-            list(pool.map(stage, frames))
-        for name, path in staged.items():
-            self.spark.read.parquet(path).write.mode("overwrite").parquet(self.path(name))
-        for path in staged.values():
-            remove(self.spark, path)
-        return {name: self.read(name) for name in frames}
-
-    def import_tables(self, data_dir: str, names: list[str]) -> None:
-        """Copy stored Parquet tables into this warehouse under the same names."""
-        for name in names:
-            read_table(self.spark, data_dir, name).write.mode("errorifexists").parquet(self.path(name))

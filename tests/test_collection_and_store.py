@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import urllib.parse
 
 import pytest
@@ -116,7 +115,7 @@ def test_ingest_rerun_writes_nothing_new(spark, scratch, small_dir):
     total = sum(r["count"] for r in outcomes)
     assert total == responses.select("request_id").distinct().count()
     assert counts["weather_data"] + counts["air_quality_data"] + counts["rejects"] == total
-    assert os.path.isdir(wh.path("payload_snapshots"))
+    assert not wh.read("payload_snapshots").isEmpty()
 
 
 def test_sql_over_views_equals_dataframe_means(spark, small_dir):

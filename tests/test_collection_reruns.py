@@ -69,10 +69,10 @@ def test_payload_lookup_and_latest_payload_return_the_landed_bodies(spark, data_
             assert rows and all(r["body"] is not None and r["body"] in bodies[r["request_id"]] for r in rows)
 
 
-def test_body_that_closes_the_array_itself_is_no_json(spark):
-    rows = [("{}],[{}",), ('{"a": "}],["}',)]
-    parsed = with_payload(spark.createDataFrame(rows, "body string")).select(F.col("payload").isNull()).collect()
-    assert [r[0] for r in parsed] == [True, False]
+def test_text_after_the_first_value_is_no_json(spark):
+    rows = ["{}],[{}", "{}] x {}", "{}] {}", "{}],{}", "{},{}", "{} {}", "{}]", "", '{"a": "}],["}', ' {"a": [1]}\n']
+    parsed = with_payload(spark.createDataFrame([(r,) for r in rows], "body string")).select(F.col("payload").isNotNull())
+    assert [r[0] for r in parsed.collect()] == [False] * 8 + [True] * 2
 
 
 def test_number_text_ends_with_the_text(spark):

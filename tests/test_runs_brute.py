@@ -196,8 +196,8 @@ def test_stale_archive_entries(spark, world):
     archive_rows = jobs.raw_archive(spark, data_dir).collect()
     want = {}
     for r in archive_rows:
-        behind = math.floor((newest - r["written_at"]) / dt.timedelta(hours=1))
+        behind = (newest - r["written_at"]) / dt.timedelta(hours=1)
         if behind > 24:
-            want[r["name"]] = behind
+            want[r["name"]] = math.floor(behind)
     got = {r["name"]: r["hours_behind"] for r in jobs.stale_archive_entries(spark, data_dir).collect()}
     assert got == want

@@ -13,15 +13,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atmoslake.operators import archive, catalog, collection, forecast, history, means, providers, reports
 from atmoslake.operators import responses as rs
 from atmoslake.plans import analysis as analysis_plan
+from atmoslake.plans import collection as collection_plan
 from atmoslake.plans import ingest as ingest_plan
 from atmoslake.plans import refresh as refresh_plan
 from atmoslake.plans import tables as tables_plan
 from atmoslake.session import stored, work_dir
 from atmoslake.sinks.warehouse import Warehouse
+from atmoslake.sources.recorded import recorded_provider
 from atmoslake.sources.tables import TableSet
 
 
@@ -356,6 +359,22 @@ def combined_city_means(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return refresh_plan.refresh_averages(wh)
 
 
+def hourly_collection(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land an answer to every planned request of every logged run, answered from the recorded responses."""
+    t = TableSet(spark, data_dir)
+    requests = (collection_plan.plan_runs(t.runs, t.locations).withColumn("attempt", F.lit(1))
+                .withColumn("request_id", F.xxhash64("run_id", "attempt", "feed", "location_id")))
+    return collection_plan.land_answers(stored(requests, "requests"), recorded_provider(t.responses),
+                                        _warehouse(spark, data_dir, "collection", warehouse))
+
+
+def hourly_cycle(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The whole hourly job for every logged run, with one retry, answered from the recorded responses."""
+    t = TableSet(spark, data_dir)
+    return collection_plan.collect_runs(t.runs, t.locations, recorded_provider(t.responses),
+                                        _warehouse(spark, data_dir, "hourly-cycle", warehouse))
+
+
 def ingest_responses(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every new landed response once, as an observation or a reject, and update the archive."""
     wh = _warehouse(spark, data_dir, "ingest", warehouse)

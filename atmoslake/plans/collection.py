@@ -1,7 +1,13 @@
-"""The hourly collection run as one job: plan, fetch, land, ingest.
+"""The hourly collection as one job: plan, fetch, land, ingest.
 
-A scheduler calls ``run_hourly_collection`` once per hour with that hour's
-run id.  Requests are planned from the catalog, fetched on executors, landed
+``collect_runs`` does the hour, or many hours at once, with batch jobs: every
+answer is landed in the warehouse before anything reads it, failed requests
+are tried again, and the answers go into the observation tables.  Its request
+ids follow from run, attempt, feed and location, so a run that is repeated,
+finished or not, asks only what has no landed answer and stores nothing twice.
+
+``run_hourly_collection`` lands into a folder that a stream ingests instead.
+Its requests are planned from the catalog, fetched on executors, landed
 once, and the landing folder is then ingested incrementally, so a rerun of
 the same hour fetches again (new responses, with request ids of their own)
 but never ingests a response twice.
@@ -13,13 +19,76 @@ import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from atmoslake.operators.catalog import plan_requests
+from atmoslake.operators.catalog import catalog_rejects, plan_requests
+from atmoslake.plans.ingest import ingest_responses
+from atmoslake.schemas import RESPONSES
+from atmoslake.session import stored
 from atmoslake.sinks.warehouse import Warehouse
 from atmoslake.sources import fetch
 from atmoslake.streaming.ingest import run_incremental_ingest
 
 
+REQUESTS = "requests"
+LANDED = "landed_responses"
+#: Stages at which the provider gave no answer worth keeping, so that the request is sent again.
+RETRIED = ("transport", "decode")
+
+
+def plan_runs(runs: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every request of every run: the catalog's requests, once for each run id."""
+    catalog = locations.select("location_id", "state", "country")
+    return runs.select("run_id").distinct().crossJoin(plan_requests(locations).join(catalog, "location_id"))
+
+
+def land_answers(requests: DataFrame, provider: fetch.Provider, warehouse: Warehouse) -> DataFrame:
+    """Ask those requests that have no landed answer yet, and land the answers in one step.
+
+    Returns the landed answers to all of them.  A landed file holds only few
+    runs, so the range of run ids lets Spark skip those of other hours.
+    """
+    warehouse.create_if_absent(LANDED, RESPONSES)
+    least, most = requests.agg(F.min("run_id"), F.max("run_id")).first()
+
+    def landed() -> DataFrame:
+        return warehouse.read(LANDED).where(F.col("run_id").between(least, most))
+
+    since = warehouse.version()
+    unasked = stored(requests.join(landed().select("request_id"), "request_id", "left_anti"), "requests")
+    if not unasked.isEmpty():
+        warehouse.commit(appended={LANDED: provider(unasked)}, since=since)
+    return landed().join(requests.select("request_id"), "request_id", "left_semi")
+
+
+def collect_runs(runs: DataFrame, locations: DataFrame, provider: fetch.Provider, warehouse: Warehouse,
+                 attempts: int = 2) -> DataFrame:
+    """Collect the given runs (any table with a ``run_id``) from catalog to stored observations.
+
+    Returns per run, feed and planned location the attempts made and what the
+    ingest made of the last answer.  Requests and refused catalog rows are
+    stored too.
+    """
+    planned = stored(plan_runs(runs, locations), "planned")
+    listed = warehouse.read(REQUESTS).select("run_id").distinct() if warehouse.has(REQUESTS) else runs.select("run_id").limit(0)
+    warehouse.commit(appended={REQUESTS: planned.join(listed, "run_id", "left_anti")},
+                     replaced={"catalog_rejects": catalog_rejects(locations)})
+    keys = ["run_id", "feed", "location_id"]
+    results, asked = None, planned
+    for attempt in range(1, attempts + 1):
+        asked = stored(asked.withColumn("attempt", F.lit(attempt))
+                       .withColumn("request_id", F.xxhash64("run_id", "attempt", "feed", "location_id")), "asked")
+        if asked.isEmpty():
+            break
+        outcomes = ingest_responses(land_answers(asked, provider, warehouse), warehouse).select("request_id", "outcome", "stage", "reason")
+        answered = stored(asked.join(outcomes, "request_id"), "answered")
+        results = answered if results is None else results.join(answered, keys, "left_anti").unionByName(answered)
+        asked = answered.where(F.col("stage").isin(*RETRIED)).select(*planned.columns)
+    if results is None:
+        results = planned.selectExpr("*", "0 AS attempt", *[f"CAST(NULL AS STRING) AS {c}" for c in ("outcome", "stage", "reason")])
+    return results.select(*keys, "city", F.col("attempt").alias("attempts"), "outcome", "stage", "reason")
+
+
 def run_hourly_collection(locations: DataFrame, run_id: str, landing_path: str, warehouse: Warehouse,
                           checkpoint: str, transport: fetch.Transport | None = None,
                           partitions: int | None = None, min_interval: float = 0.0) -> None:

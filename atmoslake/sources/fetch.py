@@ -31,6 +31,9 @@ API_KEY_PARAM = {"weather": "appid", "air_quality": "key"}
 
 Transport = Callable[[str, str], tuple[int | None, str | None]]
 
+# Turns requests into one response row each (schema RESPONSES).
+Provider = Callable[[DataFrame], DataFrame]
+
 
 class HttpTransport:
     """GET over HTTPS with a timeout and bounded retries on connection errors.
@@ -90,6 +93,23 @@ def _fetch_partition(transport: Transport,
     return run
 
 
+def http_provider(transport: Transport | None = None, partitions: int | None = None,
+                  min_interval: float = 0.0) -> Provider:
+    """The providers' APIs, called from executors.
+
+    ``partitions`` sets how many tasks call them at once and ``min_interval``
+    the least time, in seconds, between two calls of one task: together they
+    bound the rate of requests.
+    """
+    fetch = _fetch_partition(transport or HttpTransport(), min_interval)
+
+    def answer(requests: DataFrame) -> DataFrame:
+        planned = requests.repartition(partitions) if partitions else requests
+        return planned.select("request_id", "feed", "location_id", "city", "state", "country", "run_id", "url").mapInPandas(fetch, RESPONSES)
+
+    return answer
+
+
 def fetch_responses(requests: DataFrame, locations: DataFrame, run_id: str,
                     transport: Transport | None = None, partitions: int | None = None,
                     min_interval: float = 0.0, attempt: str = "") -> DataFrame:
@@ -98,20 +118,13 @@ def fetch_responses(requests: DataFrame, locations: DataFrame, run_id: str,
     ``requests`` is the output of ``plan_requests``; state and country come
     from the catalog.  ``request_id`` is a hash of run, attempt, feed and
     location: a retried task produces the same ids, and a later ``attempt`` at
-    the same run produces new ones.  ``partitions`` sets how many tasks
-    call the providers at once and ``min_interval`` the least time, in
-    seconds, between two calls of one task: together they bound the request
-    rate a run sends to a provider.
+    the same run produces new ones.  ``http_provider`` explains the rest.
     """
-    transport = transport or HttpTransport()
     catalog = locations.select("location_id", "state", "country")
     planned = (requests.join(catalog, "location_id", "left")
                .withColumn("run_id", F.lit(run_id))
                .withColumn("request_id", F.xxhash64("run_id", F.lit(attempt), "feed", "location_id")))
-    if partitions:
-        planned = planned.repartition(partitions)
-    return planned.select("request_id", "feed", "location_id", "city", "state", "country", "run_id",
-                          "url").mapInPandas(_fetch_partition(transport, min_interval), RESPONSES)
+    return http_provider(transport, partitions, min_interval)(planned)
 
 
 def land(responses: DataFrame, landing_path: str) -> None:

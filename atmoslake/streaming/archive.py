@@ -7,49 +7,52 @@ payloads of the same time the greater request id wins.  A late landing of an
 old response therefore never overwrites a newer entry, and a copy landed
 twice changes nothing.
 
-Every micro-batch writes the upserted archive as a new version (partition
-``batch_id`` of ``archive_versions``), computed from the previous version and
-the micro-batch alone, so the work per trigger follows the size of the
-archive (one entry per feed and city), not the length of the history.  A
-replayed micro-batch rewrites its own version with the same rows, and an
-interrupted trigger leaves the previous version intact.  The newest version
-is the archive.
+Each micro-batch writes only the entries it renews, and from time to time the
+whole archive (see ``changes``), so neither its work nor the storage follows the
+length of the history.  A replayed micro-batch rewrites its own entries, and an
+interrupted trigger leaves the archive as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atmoslake.operators import archive
 from atmoslake.schemas import PAYLOAD_SNAPSHOTS
+from atmoslake.session import stored
 from atmoslake.sinks.warehouse import Warehouse
+from atmoslake.streaming.changes import ChangeTable
 from atmoslake.streaming.landing import response_stream, run_to_completion
 
 SEED = "archive_seed"
-VERSIONS = "archive_versions"
+ENTRIES = "archive_entries"
 
 
-def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge incoming entries (with their request ids) into the current archive."""
-    candidates = (current.select(*archive.ARCHIVE_COLUMNS, "request_id").withColumn("incoming", F.lit(0))
-                  .unionByName(incoming.withColumn("incoming", F.lit(1))))
-    order = Window.partitionBy("name").orderBy(
-        F.col("written_at").desc(), F.col("request_id").desc_nulls_last(), F.col("incoming").desc(),
-        F.col("body").desc())
-    return (candidates.withColumn("_rank", F.row_number().over(order))
-            .filter(F.col("_rank") == 1).select(*archive.ARCHIVE_COLUMNS, "request_id"))
+def entries_of(warehouse: Warehouse) -> ChangeTable:
+    return ChangeTable(warehouse, ENTRIES, ["name"], "name string, feed string, city string, written_at timestamp_ntz, body string, request_id long")
+
+
+def renewed(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Those incoming entries (with their request ids) that win over the current entry of their name, if any."""
+    old, new = current.select("name", "written_at", "request_id").alias("old"), incoming.alias("new")
+    # An entry without a request id is older than any request of the same time.
+    loses = (F.col("old.written_at") > F.col("new.written_at")) | (
+        (F.col("old.written_at") == F.col("new.written_at")) & (F.col("old.request_id") > F.col("new.request_id")))
+    return new.join(old, (F.col("old.name") == F.col("new.name")) & loses, "left_anti")
 
 
 def merge_micro_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    entries = entries_of(warehouse)
     latest = archive.latest_payload(batch)
-    incoming = archive.latest_entries(latest).join(
-        latest.select("feed", "city", "request_id"), ["feed", "city"])
-    current = warehouse.read_batches(VERSIONS, before=batch_id, latest=True)
-    if current is None:
-        current = (warehouse.read(SEED).select(*archive.ARCHIVE_COLUMNS)
-                   .withColumn("request_id", F.lit(None).cast("bigint")))
-    warehouse.write_batch(VERSIONS, upsert(current, incoming), batch_id)
+    incoming = archive.latest_entries(latest).join(latest.select("feed", "city", "request_id"), ["feed", "city"])
+    if batch_id:
+        entries.write(batch_id, renewed(entries.read(batch_id, ["name", "written_at", "request_id"]), incoming))
+        return
+    # The first micro-batch also takes over the archive that the stream starts from.
+    seed = warehouse.read(SEED).select(*archive.ARCHIVE_COLUMNS).withColumn("request_id", F.lit(None).cast("long"))
+    changed = stored(renewed(seed, incoming).select(*seed.columns), "renewed-entries")
+    entries.write(0, seed.join(changed, "name", "left_anti").select(*seed.columns).unionByName(changed))
 
 
 def run_archive_stream(spark: SparkSession, landing_path: str, warehouse: Warehouse,
@@ -64,15 +67,13 @@ def run_archive_stream(spark: SparkSession, landing_path: str, warehouse: Wareho
             warehouse.create_if_absent(SEED, PAYLOAD_SNAPSHOTS)
         else:
             warehouse.replace(SEED, archive.current_entries(starting_archive.select(*archive.ARCHIVE_COLUMNS)))
-    warehouse.mark_stream_owned(VERSIONS)
+    warehouse.mark_stream_owned(ENTRIES)
     writer = response_stream(spark, landing_path, max_files_per_trigger).writeStream.foreachBatch(
         lambda batch, batch_id: merge_micro_batch(batch, batch_id, warehouse))
     run_to_completion(writer, checkpoint)
 
 
 def current_archive(warehouse: Warehouse) -> DataFrame:
-    """The newest version of the archive (the seed before any micro-batch)."""
-    newest = warehouse.read_batches(VERSIONS, latest=True)
-    if newest is None:
-        return warehouse.read(SEED).select(*archive.ARCHIVE_COLUMNS)
-    return newest.select(*archive.ARCHIVE_COLUMNS)
+    """The archive as it stands (the seed before any micro-batch)."""
+    entries = entries_of(warehouse)
+    return (entries.read() if entries.batches() else warehouse.read(SEED)).select(*archive.ARCHIVE_COLUMNS)

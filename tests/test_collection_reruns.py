@@ -18,7 +18,7 @@ from atmoslake.plans.collection import run_hourly_collection
 from atmoslake.schemas import RESPONSES
 from atmoslake.sinks.warehouse import Warehouse
 from atmoslake.sources.tables import read_table
-from atmoslake.streaming.archive import upsert
+from atmoslake.streaming.archive import renewed
 from atmoslake.streaming.ingest import ingest_micro_batch
 
 WEATHER = json.dumps({"main": {"temp": 280.5, "humidity": 40, "pressure": 1000}, "weather": [{"description": "mist"}]})
@@ -56,7 +56,8 @@ def test_archive_tie_across_triggers_goes_to_the_greater_request(spark):
     columns = "name string, feed string, city string, written_at timestamp_ntz, body string, request_id long"
     at = dt.datetime(2026, 3, 1)
     entry = [spark.createDataFrame([("n", "weather", "Oslo", at, body, i)], columns) for body, i in (("five", 5), ("three", 3))]
-    assert upsert(*entry).first()["body"] == "five"
+    assert renewed(*entry).isEmpty()
+    assert renewed(*reversed(entry)).first()["body"] == "five"
 
 
 def test_payload_lookup_and_latest_payload_return_the_landed_bodies(spark, data_root):

@@ -7,10 +7,14 @@ a model's quality can be measured on them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmoslake.llm import contamination, language, masked_lm, mixture, near_duplicates, personal_data, repeated_lines, toxicity
+from atmoslake.llm import (
+    contamination, language, lexical_search, masked_lm, mixture, near_duplicates, personal_data, pieces, repeated_lines, toxicity, whitening,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +82,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of three lines or more that an earlier one has."""
     return repeated_lines.without_repeated_lines(_documents(spark, data_dir)).select("doc_id", "text", "lines_removed")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rare terms."""
+    return lexical_search.best_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whitened(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to.
+
+    The model is by default the 32,000-piece one in the folder that TOKENIZER_DIR names.
+    """
+    documents = _documents(spark, data_dir)
+    table = pieces.fit_pieces(documents, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = documents.select("doc_id", pieces.encoded(F.col("text"), table).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), pieces.ids_digest(F.col("ids")).alias("ids_sha256"),
+                      F.sha2(pieces.decoded(F.col("ids"), table), 256).alias("decoded_sha256"))

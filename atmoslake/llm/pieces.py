@@ -18,8 +18,10 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, chain, compress, pairwise, repeat
+from operator import is_
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-#: Words in the shared table, and in what a task keeps of all others.
+#: Words in the shared table, and about as many others that a task keeps.
 TABLE_WORDS = 200_000
-#: Longer words aren't kept, so that the number of words bounds the memory.
+#: Longer words don't enter the table, so that their number bounds its size.
 WORD_CHARS = 64
+#: Characters of text whose new words are segmented together.
+GROUP_CHARS = 1_000_000
+#: Texts decoded together.
+GROUP_ROWS = 64
 #: White space as the model writes it.
 MARK = "▁"
+#: Characters that a model might rewrite: signs, accents, ligatures, wide and odd forms, kinds of white space.
+CHANGEABLE = "a A\t\x01~\x7f\xa0\xad²½Éé e\u0301ﬁ①Ａ\u2003\u200b\u3000\ufeff가 "
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -46,37 +54,73 @@ class PieceTable:
 
 
 def load_model(model: bytes) -> SentencePieceProcessor:
-    """The model, if its pieces keep words apart."""
+    """The model, if it takes characters as they are and its pieces keep words apart."""
     processor = SentencePieceProcessor(model_proto=model)
     across = next((p for p in map(processor.id_to_piece, range(processor.get_piece_size())) if re.search(f"[^{MARK}]{MARK}", p)), None)
-    if across is not None or processor.normalize("a") != f"{MARK}a" or processor.normalize("  a") != f"{MARK * 3}a":
-        raise ValueError(f"this model doesn't encode word by word{f': it has the piece {across!r}' if across else ''}")
+    if across is not None:
+        raise ValueError(f"this model doesn't encode word by word: it has the piece {across!r}")
+    if processor.normalize(CHANGEABLE) != MARK + CHANGEABLE.replace(" ", MARK):
+        raise ValueError("this model changes characters before it encodes them")
     return processor
 
 
-def words_of(processor: SentencePieceProcessor, text: str) -> list[str]:
-    """The text's words, each with the white space before it, as the model sees them."""
-    return WORD.findall(processor.normalize(text))
-
-
-class WordIds(dict):
-    """Ids of words, segmented when they are first asked for."""
-
-    def __init__(self, processor: SentencePieceProcessor, known: dict[str, bytes]):
-        super().__init__(known)
-        self.processor, self.limit = processor, len(known) + TABLE_WORDS
-        self.mark = self._packed([processor.piece_to_id(MARK)])
-
-    @staticmethod
-    def _packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        # The library puts one mark before any text, so the word goes in without its first.
-        ids = self.mark if word == MARK else self._packed(self.processor.encode(word[1:]))
-        if len(self) < self.limit and len(word) <= WORD_CHARS:
-            self[word] = ids
-        return ids
+def words_of(text: str) -> list[str]:
+    """The text's words as the model sees them: with the white space before each, less one mark.
+
+    The library puts a mark before any text, so each word has at least one.
+    """
+    if MARK in text or "  " in text or text[:1] == " ":
+        return [word[1:] for word in WORD.findall(MARK + text.replace(" ", MARK))]
+    return text.split(" ") if text else []
+
+
+def packed(rows: list[list[int]]) -> list[bytes]:
+    """Each row of ids as little-endian 32-bit integers."""
+    data = np.fromiter(chain.from_iterable(rows), "<u4").tobytes()
+    ends = list(accumulate(map(len, rows), initial=0))
+    return [data[4 * a : 4 * b] for a, b in pairwise(ends)]
+
+
+class WordIds:
+    """Ids of words: those of a table, and others as they are met."""
+
+    def __init__(self, processor: SentencePieceProcessor, table: dict[str, bytes]):
+        self.processor, self.table, self.known = processor, table, dict(table)
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Segment words that have no ids yet, each once."""
+        new = list(dict.fromkeys(words))
+        if len(self.known) + len(new) > len(self.table) + TABLE_WORDS:
+            self.known = dict(self.table)
+        self.known.update(zip(new, packed(self.processor.encode(new, num_threads=1)), strict=True))
+        # A word of white space alone is its one mark.
+        self.known[""], = packed([[self.processor.piece_to_id(MARK)]])
+
+    def encoded(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        begin, end = packed([[self.processor.bos_id()], [self.processor.eos_id()]])
+        rows = []
+        for words in map(words_of, texts):
+            rows.append((words, list(map(self.known.get, words))))
+        missing = dict.fromkeys(chain.from_iterable(compress(words, map(is_, ids, repeat(None))) for words, ids in rows))
+        if missing:
+            self.learn(missing)
+            found = {word: self.known[word] for word in missing}
+            rows = [(words, [found[w] if i is None else i for w, i in zip(words, ids, strict=True)]) for words, ids in rows]
+        return [b"".join((begin, *ids, end)) for _, ids in rows]
+
+
+def text_groups(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in groups of about GROUP_CHARS characters."""
+    group, chars = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        chars += len(group[-1])
+        if chars > GROUP_CHARS:
+            yield group
+            group, chars = [], 0
+    if group:
+        yield group
 
 
 def fit_pieces(documents: DataFrame, model_file: str, table_words: int = TABLE_WORDS) -> PieceTable:
@@ -86,7 +130,7 @@ def fit_pieces(documents: DataFrame, model_file: str, table_words: int = TABLE_W
     load_model(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor, counts = load_model(model), Counter()
+        counts: Counter[str] = Counter()
 
         def counted() -> pa.RecordBatch:
             # A word met once here isn't frequent.
@@ -96,7 +140,7 @@ def fit_pieces(documents: DataFrame, model_file: str, table_words: int = TABLE_W
 
         for batch in batches:
             for text in batch.column(0):
-                counts.update(words_of(processor, text.as_py() or ""))
+                counts.update(words_of(text.as_py() or ""))
                 if len(counts) > 2 * TABLE_WORDS:
                     yield counted()
         yield counted()
@@ -104,8 +148,9 @@ def fit_pieces(documents: DataFrame, model_file: str, table_words: int = TABLE_W
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(load_model(model), {})
         for batch in batches:
-            words = batch.column(0)
-            yield pa.RecordBatch.from_arrays([words, pa.array([ids[w] for w in words.to_pylist()], pa.binary())], ["word", "ids"])
+            words = batch.column(0).to_pylist()
+            ids.learn(words)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([ids.known[w] for w in words], pa.binary())], ["word", "ids"])
 
     counts = documents.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counts.orderBy(F.desc("n"), "word").limit(table_words).select("word")
@@ -121,9 +166,7 @@ def encoded(text: Column, table: PieceTable) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         if not state:
             state["ids"] = WordIds(load_model(table.model), table.words.value)
-        ids = state["ids"]
-        begin, end = (ids._packed([i]) for i in (ids.processor.bos_id(), ids.processor.eos_id()))
-        rows = [b"".join((begin, *map(ids.__getitem__, words_of(ids.processor, t.as_py() or "")), end)) for t in texts]
+        rows = [row for group in text_groups(texts) for row in state["ids"].encoded(group)]
         offsets = np.concatenate(([0], np.cumsum([len(r) // 4 for r in rows], dtype=np.int64)))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
@@ -138,7 +181,11 @@ def decoded(ids: Column, table: PieceTable) -> Column:
     def decode(rows: pa.Array) -> pa.Array:
         if not state:
             state["processor"] = load_model(table.model)
-        return pa.array([None if r is None else state["processor"].decode(r) for r in (row.as_py() for row in rows)], pa.string())
+        texts = []
+        for first in range(0, len(rows), GROUP_ROWS):
+            group = [r.values.to_numpy().tolist() if r.is_valid else [] for r in rows.slice(first, GROUP_ROWS)]
+            texts += state["processor"].decode(group, num_threads=1)
+        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
     return decode(ids)
 

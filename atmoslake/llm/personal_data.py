@@ -15,7 +15,7 @@ code points, with the end exclusive.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,7 +41,7 @@ _DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
 _SPELLED = rf"(?:{'|'.join(_DIGITS)})"
 _AT = r"(?: ?[(\[{<] ?at ?[)\]}>] ?| at (?=[A-Za-z0-9-]+(?: dot | ?[(\[{<] ?dot ?[)\]}>] ?)))"
 _DOT = r"(?: ?[(\[{<] ?dot ?[)\]}>] ?|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9]))"
-_DISGUISE = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<digits>\b{_SPELLED}(?:[ -]{_SPELLED})+\b)", re.IGNORECASE)
+_DISGUISE = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<digits>\b(?ai:{_SPELLED}(?:[ -]{_SPELLED})+)\b)", re.IGNORECASE)
 # Cheap signs of a disguise.  Two spelled digits in a row contain one of these.
 _BRACKETED = re.compile(r"[(\[{<] ?(?:at|dot)")
 _SIGNS = (" dot ", *(w for w in _DIGITS if w not in ("oh", "one")),
@@ -133,8 +133,9 @@ def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:
     clear, parts = undisguised(text)
     if parts:
         starts, ends = _merged([span[1:3] for span in found])
+        part_starts, part_ends = [p[0] for p in parts], [p[1] for p in parts]
         for kind, start, end in identifiers(clear):
-            inside = [p for p in parts if p[0] < end and p[1] > start]
+            inside = parts[bisect_right(part_ends, start) : bisect_left(part_starts, end)]
             if inside:
                 # Between the rewritten parts the two texts differ only by a shift.
                 first, last = inside[0], inside[-1]

@@ -36,7 +36,7 @@ _PIECE = 1 << 20
 def letter_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct 1- to 3-grams of letters (a space bounds each word) as numbers, and their counts."""
     clean = f" {_NO_LETTERS.sub(' ', text.lower()).strip()} "
-    if clean.isspace():
+    if not any(map(str.isalpha, clean)):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     points = np.frombuffer(clean.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
     found, counts = [], []

@@ -6,8 +6,8 @@ softmax reads its label from that average.  Vectors and softmax are trained
 together.  A misspelt insult never seen in training still shares most of its
 n-grams with the spellings that were.
 
-Training takes at most `max_documents` labelled documents, chosen by a hash of
-their text; scoring reads every text whole.  Because the model is linear, each
+Training takes at most `max_documents` labelled documents and `MAX_CHARS`
+characters of them, chosen by a hash of their id; scoring reads every text whole.  Because the model is linear, each
 n-gram bucket's pull on the label is one number once training is done, so that
 a task holds one small table and adds up looked-up numbers.
 
@@ -32,8 +32,11 @@ from atmoslake.llm.textarrays import lower_ascii, random_words, text_blocks
 GRAM_BYTES = (3, 4, 5)
 BUCKET_BITS = 17
 DIMENSIONS = 4
-#: Documents that training may take, at about 16 bytes of memory per byte of text.
+#: Documents and characters that training may take, at about 8 bytes of memory per character.
 MAX_DOCUMENTS = 8_000
+MAX_CHARS = 32_000_000
+#: Bits of a packed number that hold how often a text has an n-gram.
+COUNT_BITS = 32 - BUCKET_BITS
 THRESHOLD = 0.7
 #: Averages of thousands of n-grams are small; this brings them to the size of one word's share.
 _SCALE = 100.0
@@ -62,13 +65,26 @@ def gram_buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nda
         yield hashes[whole], before[np.minimum(offsets, count)]
 
 
-def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text, its distinct buckets and their shares of its n-grams."""
+def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Per text, its distinct buckets and their counts, packed into one number each."""
     for first, end, data, offsets in text_blocks(texts):
         found = list(gram_buckets(data, offsets))
         for i in range(end - first):
             own, counts = np.unique(np.concatenate([b[e[i] : e[i + 1]] for b, e in found]), return_counts=True)
-            yield own.astype(np.int32), (_SCALE * counts / max(1, counts.sum())).astype(np.float32)
+            full = (1 << COUNT_BITS) - 1
+            if len(counts) and counts.max() > full:  # a count that doesn't fit is spread over several numbers
+                times = -(-counts // full)
+                last = np.cumsum(times) - 1
+                own, rest = np.repeat(own, times), counts - (times - 1) * full
+                counts = np.full(len(own), full)
+                counts[last] = rest
+            yield own.astype(np.uint32) << np.uint32(COUNT_BITS) | counts.astype(np.uint32)
+
+
+def _opened(bag: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a packed text, and their shares of its n-grams."""
+    counts = bag & np.uint32((1 << COUNT_BITS) - 1)
+    return (bag >> np.uint32(COUNT_BITS)).astype(np.int32), (_SCALE * counts / max(1, int(counts.sum()))).astype(np.float32)
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int = 500, rate: float = 0.02, batch: int = 96,
@@ -79,8 +95,8 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 500, rate: float = 0
     size = 1 << BUCKET_BITS
     vectors = random.normal(0, 0.1, (size, DIMENSIONS)).astype(np.float32)
     documents_with = np.zeros(size, np.int32)
-    for own, _ in bags:
-        documents_with[own] += 1
+    for bag in bags:
+        documents_with[bag >> np.uint32(COUNT_BITS)] += 1
     vectors[documents_with < 2] = 0
     softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     share = (labels.sum() + 1) / (len(labels) + 2)
@@ -95,8 +111,8 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 500, rate: float = 0
 
     for step in range(1, steps + 1 if len(labels) else 1):
         docs = random.integers(0, len(labels), batch)
-        own, part = (np.concatenate(side) for side in zip(*(bags[d] for d in docs), strict=True))
-        owner = np.repeat(np.arange(len(docs)), [len(bags[d][0]) for d in docs])
+        own, part = (np.concatenate(side) for side in zip(*(_opened(bags[d]) for d in docs), strict=True))
+        owner = np.repeat(np.arange(len(docs)), [len(bags[d]) for d in docs])
         held = vectors[own] * part[:, None]
         average = np.stack([np.bincount(owner, held[:, k], len(docs)) for k in range(DIMENSIONS)], 1).astype(np.float32)
         logits = average @ softmax + bias
@@ -134,14 +150,36 @@ class ToxicityModel:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
-    """Train on documents whose doc_id has a 0/1 `toxic` label, at most about max_documents of them."""
+    """Train on documents whose doc_id has a 0/1 `toxic` label, within the bounds above."""
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     share = min(1.0, max_documents / max(1, known.count()))
-    chosen = stored(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))), "labels")
-    rows = (documents.select("doc_id", F.col("text").cast("string").alias("text"))
-            .join(F.broadcast(chosen), "doc_id").toArrow().combine_chunks().sort_by("doc_id"))
-    texts = rows.column("text").combine_chunks()
-    return ToxicityModel(*train(texts, rows.column("toxic").to_numpy()))
+    chosen = stored(known.where(place < share), "labels")
+    rows = stored(documents.select("doc_id", F.col("text").cast("string").alias("text")).where(f"text is null or length(text) <= {MAX_CHARS}")
+                  .join(F.broadcast(chosen), "doc_id"), "labelled-texts")
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    taken = rows.where(place < share * min(1.0, MAX_CHARS / max(1, chars))).toArrow().combine_chunks().sort_by("doc_id")
+    return ToxicityModel(*train(taken.column("text").combine_chunks(), taken.column("toxic").to_numpy()))
+
+
+def fit_threshold(documents: DataFrame, labels: DataFrame, model: ToxicityModel) -> float:
+    """The score that best separates labelled documents, which the model should not have learned from.
+
+    It is the one with the largest difference between the share of toxic
+    documents that reach it and that of the others, in steps of 0.01.  Without
+    labels of both kinds it is `THRESHOLD`.
+    """
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    scores = documents.join(known, "doc_id").select("toxic", F.floor(toxicity_score(F.col("text"), model) * 100).cast("int").alias("step"))
+    counts = np.zeros((2, 101))
+    for toxic, step, count in scores.groupBy("toxic", "step").count().collect():
+        counts[toxic, step] = count
+    if not counts.sum(axis=1).all():
+        return THRESHOLD
+    reached = counts[:, ::-1].cumsum(axis=1)[:, ::-1] / counts.sum(axis=1, keepdims=True)
+    best = reached[1] - reached[0]
+    # Of equally good steps, the middle one leaves room on both sides.
+    return float(np.median(np.flatnonzero(best > best.max() - 1e-9)) / 100)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

@@ -5,6 +5,11 @@ each group of near duplicates stays, documents with benchmark passages go, and
 what is left is mixed by source weights.  Every stage is written as Parquet and
 read again by the next.  A stage takes (spark, docs, data folder); all but the
 last return the columns of the documents.
+
+Defined cases: a null text counts as empty and passes all filters; rows
+without a doc_id stay, as no decision can name them; of equal documents the
+one with the smallest doc_id stays; an empty table gives an empty mix; further
+columns are carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -16,14 +21,16 @@ from atmoslake.llm.contamination import contaminated
 from atmoslake.llm.mixture import mix_sources
 from atmoslake.llm.near_duplicates import near_duplicates
 from atmoslake.llm.repeated_lines import without_repeated_lines
-from atmoslake.llm.staging import stored
-from atmoslake.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
+from atmoslake.llm.staging import stored, unused_name
+from atmoslake.llm.toxicity import fit_threshold, fit_toxicity, toxicity_score
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold."""
-    model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.where(toxicity_score(F.col("text"), model) < THRESHOLD)
+    """Documents whose toxicity score stays below a threshold chosen on a fifth of the labels, kept from training."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("doc_id is not null")
+    kept_back = F.pmod(F.xxhash64(F.lit("threshold"), "doc_id"), F.lit(5)) == 0
+    model = fit_toxicity(docs, labels.where(~kept_back))
+    return docs.where(toxicity_score(F.col("text"), model) < fit_threshold(docs, labels.where(kept_back), model))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,9 +52,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's target asks, numbered by `copy`."""
+    """The training mix: each document as often as its source's target asks, numbered in a last column `copy`."""
     taken = mix_sources(docs).where("copies > 0")
-    return taken.select("document.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    numbers = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return taken.select("document.*", numbers.alias(unused_name(docs.columns, "copy")))
 
 
 STAGES = [

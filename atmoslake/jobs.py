@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmoslake.operators import archive, catalog, collection, forecast, history, means, providers, reports
+from atmoslake.operators import archive, catalog, collection, forecast, history, means, providers, reports, series
 from atmoslake.operators import responses as rs
 from atmoslake.plans import analysis as analysis_plan
 from atmoslake.plans import collection as collection_plan
@@ -324,6 +324,30 @@ def temperature_forecast(spark: SparkSession, data_dir: str, first_day: dt.date
     return forecast.temperature_forecast(TableSet(spark, data_dir).weather_data, first_day)
 
 
+def suspect_readings(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
+    """Stored readings far outside what is usual for their city and month."""
+    t = TableSet(spark, data_dir)
+    return history.suspect_readings(t.weather_data, t.air_quality_data, factor)
+
+
+def mean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both per-city means as the refresh of each past day would have found them."""
+    t = TableSet(spark, data_dir)
+    return series.mean_history(t.weather_data, t.air_quality_data, stored(rs.outcomes(t.responses), "classified"))
+
+
+def analytics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings summed up by day, month and all time, for locations, countries and the world."""
+    t = TableSet(spark, data_dir)
+    return series.analytics_rollup(rs.outcomes(t.responses), t.locations)
+
+
+def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperature and AQI of every location, outages interpolated."""
+    t = TableSet(spark, data_dir)
+    return series.gap_filled_series(stored(rs.outcomes(t.responses), "classified"), t.runs)
+
+
 # Jobs that write.
 
 def create_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

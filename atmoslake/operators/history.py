@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from atmoslake.functions import time as tm
 from atmoslake.functions.text import normalize_label, strip_outer_space
+from atmoslake.session import stored
 
 MOST_POLLUTED_CITIES_SQL = """
 WITH m AS (
@@ -225,3 +226,37 @@ def approx_temperature_quantiles(weather_data: DataFrame, accuracy: int = 10000)
         F.percentile_approx("temperature", [0.5, 0.9], accuracy).alias("_q"),
         F.count(F.lit(1)).alias("readings"))
     return agg.select("city", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), "readings")
+
+
+# A median of an even number of values is the mean of the middle two.
+SUSPECT_READINGS_SQL = """
+WITH readings AS (
+  SELECT 'temperature' AS measure, city, timestamp, temperature AS value FROM weather_data
+  UNION ALL SELECT 'aqi', city, timestamp, CAST(aqi AS DOUBLE) FROM air_quality_data),
+sound AS (SELECT *, date_trunc('month', timestamp) AS month FROM readings
+          WHERE city IS NOT NULL AND timestamp IS NOT NULL AND value IS NOT NULL AND isfinite(value)),
+centred AS (SELECT *, median(value) OVER (PARTITION BY measure, city, month) AS usual FROM sound),
+spreads AS (SELECT *, median(abs(value - usual)) OVER (PARTITION BY measure, city, month) AS spread FROM centred)
+SELECT measure, city, timestamp, value, usual, spread FROM spreads WHERE abs(value - usual) > 10 * spread + 1e-6
+"""
+
+
+def suspect_readings(weather_data: DataFrame, air_quality_data: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Readings more than ``factor`` times the usual distance away from what is usual for their city and month.
+
+    Both are medians, so that the faulty readings hardly move them.  They are
+    found from the distinct values of a group and how often each occurs, which
+    spreads a busy city over all tasks; the readings meet them in a join.
+    """
+    readings = weather_data.select(F.lit("temperature").alias("measure"), "city", "timestamp", F.col("temperature").alias("value")).unionByName(
+        air_quality_data.select(F.lit("aqi").alias("measure"), "city", "timestamp", F.col("aqi").cast("double").alias("value")))
+    sound = (readings.where("city is not null and timestamp is not null and abs(value) < double('infinity')")
+             .withColumn("month", F.trunc("timestamp", "month")))
+    group = ["measure", "city", "month"]
+    counts = stored(sound.groupBy(*group, "value").count(), "reading-counts")
+    usual = counts.groupBy(*group).agg(F.percentile("value", F.lit(0.5), F.col("count")).alias("usual"))
+    distance = F.abs(F.col("value") - F.col("usual"))
+    spread = (counts.join(usual, group).groupBy(*group, "usual")
+              .agg(F.percentile(distance, F.lit(0.5), F.col("count")).alias("spread")))
+    return (sound.join(stored(spread, "usual-readings"), group).where(distance > factor * F.col("spread") + 1e-6)
+            .select("measure", "city", "timestamp", "value", "usual", "spread"))

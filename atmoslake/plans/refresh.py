@@ -2,26 +2,58 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atmoslake.operators import history, means, reports
-from atmoslake.schemas import OBSERVATION_TABLES
+from atmoslake.schemas import MEAN_PARTS, OBSERVATION_TABLES
 from atmoslake.session import stored
 from atmoslake.sinks.warehouse import Warehouse
 
 
+PARTS_TABLE = "mean_parts"
+
+
+def part_sums(warehouse: Warehouse, parts: dict[str, str], result_table: str, column: str) -> DataFrame:
+    """Per part of an observation table and city, the sum and count behind the mean."""
+    # Parts that the warehouse wrote are known by their folder's name; any other file belongs to the stored table.
+    own = {part: folder for part, folder in parts.items() if folder.endswith(f"/{part}")}
+    part = F.lit(next((part for part in parts if part not in own), None))
+    if own:
+        folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        part = F.when(folder.isin(list(own)), folder).otherwise(part)
+    rows = warehouse.spark.read.parquet(*parts.values()).select(part.alias("part"), "city", column)
+    return (rows.groupBy("part", "city").agg(F.sum(column).cast("double").alias("total"), F.count(column).alias("n"))
+            .select("part", F.lit(result_table).alias("result_table"), "city", "total", "n"))
+
+
 def refresh_averages(warehouse: Warehouse) -> DataFrame:
-    """Recompute both means over the whole history and replace both tables in one step.
+    """Bring both mean tables up to date with the whole history, and replace them in one step.
 
-    A refresh that stops on the way leaves both as they were.
+    Sums and counts are kept for each part of the histories, so a refresh
+    reads only parts that were added or replaced since the last one.  A refresh
+    that stops on the way leaves both tables as they were.
     """
-    weather, air = warehouse.read_together("weather_data", "air_quality_data")
-    written = warehouse.replace_all({
-        "avg_temperature": means.avg_temperature(weather),
-        "avg_aqi": means.avg_aqi(air),
-    })
-    return means.result_rows(written["avg_temperature"], written["avg_aqi"])
+    warehouse.create_if_absent(PARTS_TABLE, MEAN_PARTS)
+    since = warehouse.version()
+    kept = warehouse.read(PARTS_TABLE)
+    done = {r["part"] for r in kept.select("part").distinct().collect()}
+    weather, air = warehouse.parts("weather_data", "air_quality_data")
+    new = [part_sums(warehouse, unread, result, column)
+           for parts, result, column in ((weather, "avg_temperature", "temperature"), (air, "avg_aqi", "aqi"))
+           if (unread := {part: folder for part, folder in parts.items() if part not in done})]
+    # Parts without rows have no sums and are looked at again, which costs nothing.
+    sums = stored(reduce(DataFrame.unionByName, new, kept.where(F.col("part").isin([*weather, *air]))), "mean-parts")
+    totals = sums.groupBy("result_table", "city").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+    def mean(name: str) -> DataFrame:
+        return totals.where(F.col("result_table") == name).select("city", F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias(name))
+
+    names = ("avg_temperature", "avg_aqi")
+    warehouse.commit(replaced={name: mean(name) for name in names} | ({PARTS_TABLE: sums} if new else {}), since=since)
+    return means.result_rows(*warehouse.read_together(*names))
 
 
 def daily_report(warehouse: Warehouse) -> DataFrame:

@@ -41,6 +41,10 @@ OBSERVATION_TABLES = {"weather_data": WEATHER_DATA, "air_quality_data": AIR_QUAL
 AVG_TEMPERATURE = _schema(("city", StringType()), ("avg_temperature", DoubleType()))
 AVG_AQI = _schema(("city", StringType()), ("avg_aqi", DoubleType()))
 
+# Sums behind the means, for each part of an observation table.
+MEAN_PARTS = _schema(("part", StringType()), ("result_table", StringType()), ("city", StringType()),
+                     ("total", DoubleType()), ("n", LongType()))
+
 # Catalog of locations that drives collection.
 LOCATIONS = _schema(
     ("location_id", LongType()),

@@ -8,6 +8,7 @@ write intermediate tables and checkpoints.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -139,3 +140,10 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
             return False
         raise
     return True
+
+
+def file_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when the files at ``path`` do: names, lengths and times of change."""
+    hadoop_path, fs = _hadoop(spark, path)
+    files = sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in fs.listStatus(hadoop_path))
+    return hashlib.sha256("\n".join([path, *files]).encode()).hexdigest()[:24]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from atmoslake.session import file_names, path_exists, publish_text, read_text, remove, touch
+from atmoslake.session import file_names, file_state, path_exists, publish_text, read_text, remove, touch
 from atmoslake.sources.tables import table_path
 
 STREAM_OWNER_MARKER = "_stream_owner"
@@ -137,6 +137,16 @@ class Warehouse:
         committed = self._committed(self.version())
         return [self.spark.read.parquet(*(self._folders(name, committed) or [self.path(name)])) for name in names]
 
+    def parts(self, *names: str) -> list[dict[str, str]]:
+        """Per table, where its parts lie, by an id that changes when their files do.
+
+        A part that this warehouse wrote never changes; its folder is named by its id.
+        """
+        committed = self._committed(self.version())
+        own = f"{self.root}/{FILES}/"
+        return [{f.rsplit("/", 1)[1] if f.startswith(own) else file_state(self.spark, f): f for f in self._folders(name, committed)}
+                for name in names]
+
     def create_if_absent(self, name: str, schema: StructType | str) -> bool:
         """Create an empty table; an existing table is left untouched.
 

@@ -36,6 +36,7 @@ CASES = {
     "stale_means_check": (jobs.stale_means_check, means.STALE_MEANS_CHECK_SQL),
     "temperature_aqi_correlation": (jobs.temperature_aqi_correlation, means.TEMPERATURE_AQI_CORRELATION_SQL),
     "temperature_aqi_trend": (jobs.temperature_aqi_trend, means.TEMPERATURE_AQI_TREND_SQL),
+    "suspect_readings": (jobs.suspect_readings, history.SUSPECT_READINGS_SQL),
     "pollutant_mix": (jobs.pollutant_mix, history.POLLUTANT_MIX_SQL),
     "weather_condition_counts": (jobs.weather_condition_counts, history.WEATHER_CONDITION_COUNTS_SQL),
     "city_name_conflicts": (jobs.city_name_conflicts, catalog.CITY_NAME_CONFLICTS_SQL),

@@ -59,8 +59,16 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     key = unused_name(documents.columns, "repeated_in")
     removed, count = unused_name(documents.columns, "removed"), unused_name(documents.columns, "lines_removed")
     cuts = repeated_lines(documents).select(F.col("doc_id").alias(key), F.col("removed").alias(removed))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(removed, i)), "\n")
+    lines, gaps = (unused_name([*documents.columns, key, removed, count], c) for c in ("lines", "gaps"))
+
+    def stretch(at, i):
+        """The lines between one removed line and the next."""
+        return F.slice(lines, at + 2, F.coalesce(F.get(gaps, i + 1), F.size(lines)) - at - 1)
+
     return (documents.join(cuts, documents["doc_id"] == F.col(key), "left")
-            .withColumn("text", F.when(F.col(removed).isNull(), F.col("text")).otherwise(kept))
+            .withColumn(lines, F.when(F.col(removed).isNotNull(), F.split("text", "\n", -1)))
+            .withColumn(gaps, F.concat(F.array(F.lit(-1)), removed))
+            .withColumn("text", F.when(F.col(removed).isNull(), F.col("text"))
+                        .otherwise(F.array_join(F.flatten(F.transform(gaps, stretch)), "\n")))
             .withColumn(count, F.coalesce(F.size(removed), F.lit(0)))
             .select(*documents.columns, count))

@@ -2,10 +2,12 @@
 
 A document is the set of its distinct word shingles.  The first permutation
 spreads the shingles over a ring of positions; the second gives every position
-a rank.  Coordinate k of the signature is the smallest rank when the ring is
-turned by k, so two permutations serve for all coordinates, and a shingle's
-ranks lie side by side in memory.  Bands of the signature bring candidates
-together, and every link is confirmed on the full shingle sets.
+a rank.  Coordinate k of the signature is the shingle of smallest rank when the
+ring is turned by k, so two permutations serve for all coordinates, and a
+shingle's ranks lie side by side in memory.  Where several shingles share that
+position, the smallest hash counts; so long texts, which fill the ring, differ
+as well as short ones.  Bands of the signature bring candidates together, and
+every link is confirmed on the full shingle sets.
 
 * Documents with equal sets form one class; only the smallest id of a class is
   compared with others.
@@ -48,22 +50,28 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(found[edges[i] : edges[i + 1]])
 
 
-def _rank_windows() -> np.ndarray:
-    """Row p: the ranks of ring position p under every turn of the ring."""
-    ranks = np.argsort(random_words(1 << RING_BITS, 3)).astype(np.uint32)
-    width = BANDS * ROWS
-    return np.lib.stride_tricks.sliding_window_view(np.concatenate((ranks, ranks[: width - 1])), width)
+class Ring:
+    """The ranks of all ring positions, under every turn of the ring."""
 
+    def __init__(self):
+        self.order = np.argsort(random_words(1 << RING_BITS, 3))
+        ranks = np.empty(len(self.order), np.uint32)
+        ranks[self.order] = np.arange(len(ranks), dtype=np.uint32)
+        width = BANDS * ROWS
+        self.windows = np.lib.stride_tricks.sliding_window_view(np.concatenate((ranks, ranks[: width - 1])), width)
 
-def signature(found: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Smallest rank of a non-empty set under every turn of the ring."""
-    places = (found >> np.uint64(64 - RING_BITS)).astype(np.int64)
-    return np.minimum.reduce([windows[places[i : i + 512]].min(axis=0) for i in range(0, len(places), 512)])
+    def signature(self, found: np.ndarray) -> np.ndarray:
+        """For every turn, the winning shingle of a non-empty sorted set."""
+        shift = np.uint64(64 - RING_BITS)
+        places = np.unique((found >> shift).astype(np.int64))
+        least = np.minimum.reduce([self.windows[places[i : i + 512]].min(axis=0) for i in range(0, len(places), 512)])
+        winners = (self.order[least] - np.arange(len(least))) % len(self.order)
+        return found[np.searchsorted(found, winners.astype(np.uint64) << shift)]
 
 
 def _sketch(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _rank_windows()
+        ring = Ring()
         factors = random_words(ROWS, 4) | np.uint64(1)
         band = random_words(BANDS, 5)
         for batch in batches:
@@ -72,8 +80,8 @@ def _sketch(size: int):
                 counts.append(len(found))
                 keys.append((int(found.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(mixed(found)))) if len(found) else (0, 0))
                 if len(found):
-                    rows = signature(found, windows).reshape(BANDS, ROWS).astype(np.uint64) + np.uint64(1)
-                    bands.append(mixed((rows * factors).sum(axis=1, dtype=np.uint64) ^ band).view(np.int64))
+                    rows = ring.signature(found).reshape(BANDS, ROWS)
+                    bands.append(mixed((mixed(rows) * factors).sum(axis=1, dtype=np.uint64) ^ band).view(np.int64))
                 else:
                     bands.append(np.zeros(0, np.int64))
             keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)

@@ -9,10 +9,11 @@ the text, and the item counts as found if that is within its budget.
 The items go to the tasks in blocks of bounded size, each a pass over the
 documents.  Case and the kind of white space do not count.
 
-Defined cases: null or blank texts and items match nothing; an item shorter
-than `SHORT_ITEM` characters could resemble a part of any text by chance, so
-inside a longer text it is only found word for word, and a single word only
-where it makes up the whole text; repeated rows give repeated matches.
+Only whole words of a text are compared, for items of every length.  A short
+item may stand in a text by chance; `item_chars` lets the caller decide.
+
+Defined cases: null or blank texts and items match nothing; repeated rows give
+repeated matches.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.05
-SHORT_ITEM = 40
 BLOCK_CHARS = 8_000_000
 
 
@@ -33,31 +33,50 @@ def normal(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def least_distance(item: str, text: str) -> int:
-    """Fewest edits that turn the item into some stretch of the text."""
+def end_distances(item: str, text: str, whole: bool = False) -> Iterator[int]:
+    """For every place of the text, from its start to its end: the fewest edits that turn
+    the item into a stretch that ends there, or with `whole`, into all of the text up to there."""
     masks: dict[str, int] = {}
     for i, c in enumerate(item):
         masks[c] = masks.get(c, 0) | 1 << i
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
-    more, less, score, best = full, 0, len(item), len(item)
+    more, less, score = full, 0, len(item)
+    yield score
     for c in text:
         equal = masks.get(c, 0)
         diagonal = (((equal & more) + more) ^ more) | equal | less
         up, down = less | (full & ~(diagonal | more)), more & diagonal
         score += bool(up & top) - bool(down & top)
-        best = min(best, score)
-        up, down = (up << 1) & full, (down << 1) & full
+        yield score
+        up, down = (up << 1 | whole) & full, (down << 1) & full
         vertical = equal | less
         more, less = down | (full & ~(vertical | up)), up & vertical
-    return best
 
 
-def quoted(item: str, text: str, begin: int) -> bool:
-    """Whether an item of several words stands at this place of the text, cutting no word."""
-    def splits_word(at: int) -> bool:
-        return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+def splits_word(text: str, at: int) -> bool:
+    """Whether a place lies inside a word.  Scripts without letter case may be written
+    without spaces, so no place between two of their letters does."""
+    def joins(c: str) -> bool:
+        return c.isdigit() or c.lower() != c.upper()
+
+    return 0 < at < len(text) and joins(text[at - 1]) and joins(text[at])
 
-    return " " in item and begin >= 0 and text.startswith(item, begin) and not splits_word(begin) and not splits_word(begin + len(item))
+
+def edits_near(item: str, text: str, begin: int, errors: int) -> int | None:
+    """Fewest edits, up to `errors`, between the item and whole words that start about `begin`."""
+    if begin >= 0 and text.startswith(item, begin) and not splits_word(text, begin) and not splits_word(text, begin + len(item)):
+        return 0
+    if not errors:
+        return None
+    low, high = max(0, begin - errors), begin + len(item) + errors
+    bound, best = min(end_distances(item, text[low:high])), errors + 1
+    if bound > errors:
+        return None
+    for start in sorted(range(low, begin + errors + 1), key=lambda at: abs(at - begin)):
+        if best > bound and not splits_word(text, start):
+            ends = enumerate(end_distances(item, text[start:high], whole=True), start)
+            best = min(best, min((edits for end, edits in ends if edits < best and not splits_word(text, end)), default=best))
+    return best if best <= errors else None
 
 
 class ItemFinder:
@@ -75,8 +94,8 @@ class ItemFinder:
             self.pieces.add_word(piece, (len(piece), places))
         self.pieces.make_automaton()
 
-    def found(self, text: str | None) -> list[tuple[int, int]]:
-        """(item id, edits) of every item in the text."""
+    def found(self, text: str | None) -> list[tuple[int, int, int]]:
+        """(item id, edits, characters of the item) of every item in the text."""
         text, best, tried = normal(text), {}, set()
         for last, (length, places) in self.pieces.iter(text) if self.items and text else ():
             for k, offset in places:
@@ -85,28 +104,21 @@ class ItemFinder:
                     continue
                 tried.add((k, begin))
                 _, item, errors = self.items[k]
-                if len(item) < SHORT_ITEM and abs(len(text) - len(item)) > errors:
-                    if quoted(item, text, begin):
-                        best[k] = 0
-                    continue
-                if text.startswith(item, max(begin, 0)):
-                    edits = 0
-                else:
-                    edits = least_distance(item, text[max(0, begin - errors) : begin + len(item) + errors])
-                if edits <= errors:
+                edits = edits_near(item, text, begin, errors)
+                if edits is not None:
                     best[k] = min(edits, best.get(k, edits))
-        return [(self.items[k][0], edits) for k, edits in sorted(best.items())]
+        return [(self.items[k][0], edits, len(self.items[k][1])) for k, edits in sorted(best.items())]
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """(doc_id, item_id, edits) for every benchmark item found in a document."""
+    """(doc_id, item_id, edits, item_chars) for every benchmark item found in a document."""
     spark = documents.sparkSession
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text is not null")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     passes = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast([(r["item_id"], r["text"]) for r in rows])
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -115,9 +127,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float =
                 found = [(d, *f) for d, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)
                          for f in finder.found(t)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([f[k] for f in found], pa.int64()) for k in range(3)], ["doc_id", "item_id", "edits"])
+                    [pa.array([f[k] for f in found], pa.int64()) for k in range(4)], ["doc_id", "item_id", "edits", "item_chars"])
 
-        passes.append(texts.mapInArrow(search, "doc_id long, item_id long, edits long"))
+        passes.append(texts.mapInArrow(search, "doc_id long, item_id long, edits long, item_chars long"))
     found = passes[0]
     for more in passes[1:]:
         found = found.union(more)

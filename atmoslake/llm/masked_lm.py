@@ -11,8 +11,8 @@ in numpy on documents chosen by a hash, about `max_words` words in all.  Tasks
 then go on from there, each with its share of the whole table, and their weights
 are averaged, so that all text shapes the model.  Every document is scored whole.
 
-Words outside the vocabulary share one entry of the network.  Its probability is
-divided among them by their counts, which stay in a table and are joined to the
+Words outside the vocabulary have hashed vectors as neighbours of other words, and
+share one entry as words to predict.  Its probability is divided among them by their counts, which stay in a table and are joined to the
 words of the documents, so the model knows every word of its corpus.
 
 Defined cases: a null or blank text has no words, a log_prob of 0 and no mean;
@@ -42,6 +42,8 @@ EDGE, RARE = 0, 1
 OFFSETS = (-2, -1, 1, 2)
 #: The count of a word that is not in the corpus: less than any word there has.
 UNSEEN = 0.5
+#: Vectors that the words outside the vocabulary have as neighbours, by their hashes.
+RARE_VECTORS = 4096
 WIDTH = 32
 _TRAINED = ("inputs", "groups", "group_bias", "members", "member_bias")
 #: Words that the first training on the driver may take.
@@ -49,7 +51,7 @@ MAX_WORDS = 500_000
 #: Words for each of the trainers that go on from there with the whole table: about
 #: half a minute's work.  Give more where a table would need over 100,000 trainers.
 TRAINER_WORDS = 4_000_000
-_PIECE = 1 << 16
+_PIECE = 1 << 13
 
 
 def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +80,14 @@ class WindowNetwork:
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         return np.where(self.hashes[at] == words, self.entries[at], RARE)
 
+    def windows(self, words: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Per word, the input vectors at OFFSETS around it, with EDGE beyond its text."""
+        hashed = VOCABULARY + (words % np.uint64(RARE_VECTORS)).astype(np.int64)
+        at = np.arange(len(tokens)) + 2 * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
+        padded = np.full(len(tokens) + 2 * len(bounds), EDGE)
+        padded[at] = np.where(tokens == RARE, hashed, tokens)
+        return np.stack([padded[at + o] for o in OFFSETS], 1)
+
     def weights(self) -> np.ndarray:
         """All trained numbers in one row."""
         return np.concatenate([getattr(self, name).ravel() for name in _TRAINED])
@@ -108,59 +118,63 @@ def new_network(words: np.ndarray, counts: np.ndarray, total: int) -> WindowNetw
     share[2 : 2 + len(counts)] += counts
     share = share.reshape(SIDE, SIDE)
     order = np.argsort(words)
-    return WindowNetwork(words[order], 2 + order, random.normal(0, 0.05, (len(OFFSETS), VOCABULARY, WIDTH)).astype(np.float32),
+    return WindowNetwork(words[order], 2 + order, random.normal(0, 0.05, (len(OFFSETS), VOCABULARY + RARE_VECTORS, WIDTH)).astype(np.float32),
                          np.zeros((WIDTH, SIDE), np.float32), np.log(share.sum(1) / share.sum()).astype(np.float32),
                          np.zeros((SIDE, WIDTH, SIDE), np.float32), np.log(share / share.sum(1, keepdims=True)).astype(np.float32))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _log_chances(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log-probability of each row's target; leaves every entry's probability in scores."""
+    scores -= scores.max(1, keepdims=True)
+    wanted = scores[np.arange(len(target)), target]
+    np.exp(scores, out=scores)
+    total = scores.sum(1)
+    scores /= total[:, None]
+    return wanted - np.log(total)
 
 
-def _windows(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per word, the entries at OFFSETS around it, with EDGE beyond its text."""
-    at = np.arange(len(tokens)) + 2 * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
-    padded = np.full(len(tokens) + 2 * len(bounds), EDGE)
-    padded[at] = tokens
-    return np.stack([padded[at + o] for o in OFFSETS], 1)
+def _slope(chances: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """How the log-probability of the targets grows with each score."""
+    np.negative(chances, out=chances)
+    chances[np.arange(len(target)), target] += 1
+    return chances
 
 
 def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     """Add each row to its place in table; places may repeat."""
-    order = np.argsort(at, kind="stable")
-    places = at[order]
-    begins = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
-    table[places[begins]] += np.add.reduceat(rows[order], begins, axis=0)
+    # Two neighbouring numbers are added as one complex number, which halves the work.
+    pairs = WIDTH // 2
+    cells = at[:, None] * pairs + np.arange(pairs)
+    np.add.at(table.reshape(-1).view(np.complex64), cells.reshape(-1), rows.reshape(-1).view(np.complex64))
 
 
 def _step(net: WindowNetwork, around: np.ndarray, target: np.ndarray, rate: float = 0.0) -> np.ndarray:
     """Log-probability of each target; with a rate, also one step of gradient ascent."""
-    hidden = np.tanh(sum(net.inputs[k][around[:, k]] for k in range(len(OFFSETS))))
-    group, member = target // SIDE, target % SIDE
-    rows = np.arange(len(target))
-    by_group = _log_softmax(hidden @ net.groups + net.group_bias)
-    scores = by_group[rows, group]
-    back = np.zeros_like(hidden)
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(SIDE + 1))
-    for g in range(SIDE):
-        own = order[edges[g] : edges[g + 1]]
-        if not len(own):
-            continue
-        within = _log_softmax(hidden[own] @ net.members[g] + net.member_bias[g])
-        scores[own] += within[np.arange(len(own)), member[own]]
-        if rate:
-            slope = -np.exp(within)
-            slope[np.arange(len(own)), member[own]] += 1
-            back[own] = slope @ net.members[g].T
-            net.members[g] += rate * hidden[own].T @ slope
-            net.member_bias[g] += rate * slope.sum(0)
+    order = np.argsort(target // SIDE, kind="stable")
+    around, (group, member) = around[order], np.divmod(target[order], SIDE)
+    hidden = net.inputs[0][around[:, 0]]
+    for k in range(1, len(OFFSETS)):
+        hidden += net.inputs[k][around[:, k]]
+    np.tanh(hidden, out=hidden)
+    edges = np.searchsorted(group, np.arange(SIDE + 1))
+    parts = [(g, slice(edges[g], edges[g + 1])) for g in range(SIDE) if edges[g] < edges[g + 1]]
+    by_group = hidden @ net.groups
+    by_group += net.group_bias
+    within = net.member_bias[group]
+    for g, own in parts:
+        within[own] += hidden[own] @ net.members[g]
+    scores = np.empty(len(target), np.float32)
+    scores[order] = _log_chances(by_group, group) + _log_chances(within, member)
     if rate:
-        slope = -np.exp(by_group)
-        slope[rows, group] += 1
+        slope = _slope(within, member)
+        back = np.empty_like(hidden)
+        for g, own in parts:
+            back[own] = slope[own] @ net.members[g].T
+            net.members[g] += rate * (hidden[own].T @ slope[own])
+            net.member_bias[g] += rate * slope[own].sum(0)
+        slope = _slope(by_group, group)
         back += slope @ net.groups.T
-        net.groups += rate * hidden.T @ slope
+        net.groups += rate * (hidden.T @ slope)
         net.group_bias += rate * slope.sum(0)
         back *= rate * (1 - hidden * hidden)
         for k in range(len(OFFSETS)):
@@ -173,7 +187,7 @@ def _examples(net: WindowNetwork, texts: pa.Array) -> Iterator[tuple[np.ndarray,
     for _, _, data, offsets in text_blocks(texts):
         words, bounds = hashed_words(lower_ascii(data), offsets)
         targets = net.tokens(words)
-        yield _windows(targets, bounds), targets
+        yield net.windows(words, targets, bounds), targets
 
 
 def _pass(net: WindowNetwork, around: np.ndarray, targets: np.ndarray, batch: int, rate: float, random: np.random.Generator) -> None:
@@ -198,7 +212,7 @@ def text_scores(net: WindowNetwork, texts: pa.Array) -> tuple[np.ndarray, np.nda
     for first, end, data, offsets in text_blocks(texts):
         words, bounds = hashed_words(lower_ascii(data), offsets)
         target = net.tokens(words)
-        around = _windows(target, bounds)
+        around = net.windows(words, target, bounds)
         scores = np.concatenate([np.zeros(1), *(_step(net, around[i : i + _PIECE], target[i : i + _PIECE]) for i in range(0, len(target), _PIECE))])
         total = np.cumsum(scores, dtype=np.float64)
         counts[first:end] = np.diff(bounds)
@@ -213,7 +227,7 @@ def _merged(one: tuple[int, np.ndarray], other: tuple[int, np.ndarray]) -> tuple
     return (words, one[1] + (other[1] - one[1]) * np.float32(other[0] / words)) if words else one
 
 
-def refine(net: WindowNetwork, texts: DataFrame, trainers: int, batch: int = 2048, rate: float = 0.002) -> WindowNetwork:
+def refine(net: WindowNetwork, texts: DataFrame, trainers: int, batch: int = 8192, rate: float = 0.001) -> WindowNetwork:
     """One more pass over all texts: each trainer goes on from net with its share, and their weights are averaged.
 
     The texts are dealt out evenly, since averaging wants trainers that have seen

@@ -169,3 +169,5 @@ def test_rare_words_score_by_their_own_counts(spark):
     assert len(rows) == 7 and found[0, 20] > found[1, 20] + 1
     assert abs(found[3, 1] - found[2, 1] - np.log(4)) < 1e-6
     assert abs(found[2, 1] - found[4, 1] - np.log(1 / masked_lm.UNSEEN)) < 1e-6
+    beside = masked_lm.masked_scores(spark.createDataFrame([(0, "r5 w1"), (1, "r6 w1")], DOCUMENTS), model).collect()
+    assert beside[0]["log_prob"] != beside[1]["log_prob"]  # r5 and r6 are as frequent, but differ as neighbours

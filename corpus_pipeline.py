@@ -24,6 +24,9 @@ from atmoslake.llm.repeated_lines import without_repeated_lines
 from atmoslake.llm.staging import stored, unused_name
 from atmoslake.llm.toxicity import fit_threshold, fit_toxicity, toxicity_score
 
+#: Characters from which a benchmark item makes its document go: about four words.
+SHORTEST_ITEM = 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below a threshold chosen on a fifth of the labels, kept from training."""
@@ -46,8 +49,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = stored(contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct(), "contaminated")
+    """Documents that hold no benchmark item, but for items so short that clean texts hold them by chance."""
+    found = contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where(F.col("item_chars") >= SHORTEST_ITEM)
+    found = stored(found.select("doc_id").distinct(), "contaminated")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

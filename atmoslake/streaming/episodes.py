@@ -18,11 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atmoslake.operators import responses as rs
 from atmoslake.session import stored
 from atmoslake.sinks.warehouse import Warehouse
 from atmoslake.streaming.changes import ChangeTable
-from atmoslake.streaming.ingest import unseen
+from atmoslake.streaming.ingest import new_outcomes
 from atmoslake.streaming.landing import response_stream, run_to_completion
 
 LIMIT = 100
@@ -92,8 +91,8 @@ def update_stretches(new: DataFrame, batch_id: int, warehouse: Warehouse) -> Non
 
 
 def merge_micro_batch(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    new = stored(unseen(rs.first_landed(rs.classify(batch.where("feed = 'air_quality'"))), warehouse, LOG, batch_id)
-                 .select("request_id", "location_id", F.col("fetched_at").alias("timestamp"), "aqi"), "episode-readings")
+    new = (new_outcomes(batch.where("feed = 'air_quality'"), warehouse, LOG, batch_id)
+           .select("request_id", "location_id", F.col("fetched_at").alias("timestamp"), "aqi"))
     readings = new.where("aqi is not null").drop("request_id")
     warehouse.write_batch(READINGS, readings.withColumn("day", F.to_date("timestamp")), batch_id, partition_by=("day",))
     if not readings.isEmpty():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from atmoslake.schemas import PAYLOAD_SNAPSHOTS, RESPONSES
 from atmoslake.sinks.warehouse import Warehouse
@@ -84,3 +85,19 @@ def test_landing_stream_resumes_from_checkpoint(spark, scratch):
     ingest_stream.run_incremental_ingest(spark, f"{landing}/*", wh, checkpoint)
     assert sorted(r["temperature"] for r in wh.read_batches("weather_data").collect()) == [280.0, 290.0]
     assert response_stream(spark, landing).isStreaming
+
+
+def _over_days(spark, days):
+    """Readings and rejects of many cities on each of some days."""
+    return _frame(spark, [_row(100 * day + n, "weather", WEATHER % 280 if n % 4 else None, fetched=T0 + dt.timedelta(days=day), city=f"City {n}")
+                          for day in range(days) for n in range(40)])
+
+
+def test_daily_means_write_one_file_for_a_small_day(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for batch_id in range(2):
+        daily_stream.merge_micro_batch(_over_days(spark, 3 + batch_id), batch_id, wh)
+    assert len(list(Path(scratch, daily_stream.RESULT).rglob("*.parquet"))) == 4
+    assert len(list(Path(scratch, daily_stream.PARTIALS).rglob("*.parquet"))) == 4
+    assert len(list(Path(scratch, daily_stream.LOG).rglob("*.parquet"))) == 2
+    assert daily_stream.daily_means(wh).count() == 4 * 30

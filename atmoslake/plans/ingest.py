@@ -28,20 +28,23 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns one outcome row per distinct request id of ``responses``.  Bodies
     are parsed once: the classified rows are written down, and each table
-    takes its columns from there.
+    takes its columns from there.  If the log has all requests, nothing is
+    stored, and bodies are parsed only when the outcomes are read.
     """
     for name, schema in STORE.items():
         warehouse.create_if_absent(name, schema)
     since = warehouse.version()
-    done = warehouse.read(INGESTED_LOG).withColumn("ingested", F.lit(True))
+    log = warehouse.read(INGESTED_LOG)
+    if responses.select("request_id").join(log, "request_id", "left_anti").isEmpty():
+        return rs.ingest_outcomes(rs.outcomes(responses))
+    done = log.withColumn("ingested", F.lit(True))
     classified = stored(rs.outcomes(responses).join(done, "request_id", "left"), "classified")
     new = classified.where("ingested is null")
-    if not new.isEmpty():
-        warehouse.commit(
-            appended={"weather_data": rs.weather_rows(new), "air_quality_data": rs.air_quality_rows(new),
-                      REJECTS_TABLE: rs.fetch_errors(new), INGESTED_LOG: new},
-            replaced={ARCHIVE_TABLE: archive.raw_archive(warehouse.read(ARCHIVE_TABLE), responses, new)},
-            since=since)
+    warehouse.commit(
+        appended={"weather_data": rs.weather_rows(new), "air_quality_data": rs.air_quality_rows(new),
+                  REJECTS_TABLE: rs.fetch_errors(new), INGESTED_LOG: new},
+        replaced={ARCHIVE_TABLE: archive.raw_archive(warehouse.read(ARCHIVE_TABLE), responses, new)},
+        since=since)
     return rs.ingest_outcomes(classified)
 
 

@@ -18,20 +18,21 @@ from atmoslake.session import stored
 ARCHIVE_COLUMNS = ["name", "feed", "city", "written_at", "body"]
 
 
-def attach_body(chosen: DataFrame, responses: DataFrame) -> DataFrame:
+def attach_body(chosen: DataFrame, responses: DataFrame, *keys: str) -> DataFrame:
     """Add the landed body of each chosen copy (matched on request, landing and body digest).
 
-    The join is keyed on ``request_id`` alone, the copy match being a join
-    condition, so the de-duplication of identical copies afterwards reuses
-    the join's partitioning instead of shuffling the bodies again.
+    Identical copies are then reduced to one.  That goes by all columns of the
+    match, which say no more than ``request_id`` but are what the join has
+    dealt the rows out by: by ``request_id`` alone, every body would move again.
+    ``keys`` name columns that tell apart rows for which one copy was chosen.
     """
     c = chosen.alias("c")
     r = responses.select("request_id", "landed_at", "body").alias("r")
     joined = c.join(r, (F.col("c.request_id") == F.col("r.request_id"))
                     & (F.col("c.landed_at") == F.col("r.landed_at"))
                     & (F.col("c.body_digest") == F.xxhash64("r.body")), "inner")
-    return (joined.select(*[f"c.{name}" for name in chosen.columns if name != "body_digest"], F.col("r.body").alias("body"))
-            .dropDuplicates(["request_id"]))
+    return (joined.select("c.*", F.col("r.body").alias("body"))
+            .dropDuplicates(["request_id", "landed_at", "body_digest", *keys]).drop("body_digest"))
 
 
 def accepted_requests(responses: DataFrame, classified: DataFrame | None = None) -> DataFrame:

@@ -46,7 +46,9 @@ def land_answers(requests: DataFrame, provider: fetch.Provider, warehouse: Wareh
     """Ask those requests that have no landed answer yet, and land the answers in one step.
 
     Returns the landed answers to all of them.  A landed file holds only few
-    runs, so the range of run ids lets Spark skip those of other hours.
+    runs, so the range of run ids lets Spark skip those of other hours.  If
+    none was answered before, the answers are the new files and need no join,
+    which would move every body.
     """
     warehouse.create_if_absent(LANDED, RESPONSES)
     least, most = requests.agg(F.min("run_id"), F.max("run_id")).first()
@@ -55,7 +57,12 @@ def land_answers(requests: DataFrame, provider: fetch.Provider, warehouse: Wareh
         return warehouse.read(LANDED).where(F.col("run_id").between(least, most))
 
     since = warehouse.version()
-    unasked = stored(requests.join(landed().select("request_id"), "request_id", "left_anti"), "requests")
+    # Ids alone are compared, so that the requests, with their URLs, need not move.
+    answered = stored(landed().select("request_id").join(requests.select("request_id"), "request_id", "left_semi"), "answered")
+    if answered.isEmpty() and not requests.isEmpty():
+        folder = warehouse.commit(appended={LANDED: provider(requests)}, since=since)[LANDED]
+        return warehouse.spark.read.schema(RESPONSES).parquet(folder)
+    unasked = stored(requests.join(answered, "request_id", "left_anti"), "requests")
     if not unasked.isEmpty():
         warehouse.commit(appended={LANDED: provider(unasked)}, since=since)
     return landed().join(requests.select("request_id"), "request_id", "left_semi")

@@ -92,8 +92,8 @@ class Warehouse:
         return folder
 
     def commit(self, appended: dict[str, DataFrame] | None = None, replaced: dict[str, DataFrame] | None = None,
-               since: int | None = None) -> None:
-        """Append to some tables and replace others, all in one step.
+               since: int | None = None) -> dict[str, str]:
+        """Append to some tables and replace others, all in one step.  Returns each table's new folder.
 
         The frames are written as concurrent Spark jobs.  Nothing changes for
         readers until all are written.  ``since`` is the version that the
@@ -114,7 +114,9 @@ class Warehouse:
                 if not job.exception():
                     remove(self.spark, job.result())
             raise failed[0]
-        self._publish({n: jobs[n].result() for n in appended}, {n: jobs[n].result() for n in replaced}, since)
+        folders = {name: job.result() for name, job in jobs.items()}
+        self._publish({n: folders[n] for n in appended}, {n: folders[n] for n in replaced}, since)
+        return folders
 
     def _publish(self, appended: dict[str, str], replaced: dict[str, str], since: int | None) -> None:
         while True:

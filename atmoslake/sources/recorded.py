@@ -24,18 +24,24 @@ def recorded_provider(responses: DataFrame) -> Provider:
     left, the answer is a failed transport: no status and no body.  Answers
     keep the recorded times and carry the place names of the request.
 
-    The order is settled on narrow rows; bodies are joined to them afterwards.
+    Requests are matched on narrow rows.  Only then are the bodies of the chosen
+    responses joined to them, so that each body moves once for an attempt.
     """
     narrow = responses.select(*RESPONSE_KEYS, F.col("body").isNull().alias("body_missing"), F.xxhash64("body").alias("body_digest"))
     order = Window.partitionBy("run_id", "feed", "location_id").orderBy("fetched_at", "request_id")
     ranked = first_landed(narrow).withColumn("attempt", F.row_number().over(order))
-    recorded = stored(attach_body(ranked.select("request_id", "run_id", "feed", "location_id", "fetched_at", "landed_at",
-                                                "status", "attempt", "body_digest"), responses).drop("request_id"), "recorded")
+    recorded = stored(ranked.select(F.col("request_id").alias("recorded_id"), "run_id", "feed", "location_id", "fetched_at", "landed_at",
+                                    "status", "attempt", "body_digest"), "recorded")
 
     def answer(requests: DataFrame) -> DataFrame:
+        first, last = requests.agg(F.min("attempt"), F.max("attempt")).first()
+        matched = stored(requests.select("request_id", "run_id", "feed", "location_id", "attempt", "city", "state", "country")
+                         .join(recorded.where(F.col("attempt").between(first, last)), ["run_id", "feed", "location_id", "attempt"], "left"), "matched")
+        # Stored by themselves, so that Spark knows when they are few and sends them to the bodies.
+        chosen = stored(matched.where("recorded_id is not null").withColumnsRenamed({"request_id": "asked_id", "recorded_id": "request_id"}), "chosen")
+        answered = attach_body(chosen, responses, "asked_id").drop("request_id").withColumnRenamed("asked_id", "request_id")
         now = F.localtimestamp()
-        answered = requests.join(recorded, ["run_id", "feed", "location_id", "attempt"], "left")
-        return (answered.withColumns({c: F.coalesce(c, now) for c in ("fetched_at", "landed_at")})
-                .select(*RESPONSES.fieldNames()))
+        failed = matched.where("recorded_id is null").withColumns({"fetched_at": now, "landed_at": now, "body": F.lit(None).cast("string")})
+        return answered.select(*RESPONSES.fieldNames()).unionByName(failed.select(*RESPONSES.fieldNames()))
 
     return answer

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from atmoslake import jobs
+from atmoslake.operators.archive import attach_body
 from atmoslake.operators.catalog import plan_requests
-from atmoslake.plans.collection import LANDED, collect_runs
+from atmoslake.plans.collection import LANDED, collect_runs, land_answers
+from atmoslake.schemas import RESPONSES
 from atmoslake.sinks.warehouse import Warehouse
 from atmoslake.sources.fetch import http_provider
 from atmoslake.sources.tables import read_table, table_path
@@ -70,3 +72,29 @@ def test_cycle_over_http_retries_what_got_no_answer(spark, scratch):
         got = {r["city"]: (r["attempts"], r["stage"], r["reason"]) for r in collect_runs(runs, locations, http_provider(transport), wh).collect()}
         assert got == {"Oslo": (1, "gate", "busy"), "Rome": (2, "transport", "no response")}
     assert wh.read(LANDED).count() == wh.read("rejects").count() == 3
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bodies_move_once_when_they_are_joined(spark):
+    responses = spark.createDataFrame([], RESPONSES)
+    chosen = spark.createDataFrame([], "request_id long, landed_at timestamp_ntz, body_digest long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _plan(attach_body(chosen.repartition(2), responses.repartition(2))).count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_answers_landed_just_now_are_read_without_a_join(spark, scratch):
+    requests = spark.createDataFrame([(n, "weather", n, "Oslo", None, None, "run-1", "made-up address") for n in range(3)],
+                                     "request_id long, feed string, location_id long, city string, state string, country string, run_id string, url string")
+    wh = Warehouse(spark, scratch)
+    # A made-up transport.
+    provider = http_provider(lambda feed, url: (200, "{}"))
+    first = land_answers(requests.limit(2), provider, wh)
+    assert "Join" not in _plan(first) and first.count() == 2
+    assert land_answers(requests, provider, wh).count() == 3 == wh.read(LANDED).count()

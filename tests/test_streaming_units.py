@@ -101,3 +101,11 @@ def test_daily_means_write_one_file_for_a_small_day(spark, scratch):
     assert len(list(Path(scratch, daily_stream.PARTIALS).rglob("*.parquet"))) == 4
     assert len(list(Path(scratch, daily_stream.LOG).rglob("*.parquet"))) == 2
     assert daily_stream.daily_means(wh).count() == 4 * 30
+
+
+def test_small_trigger_writes_few_files(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    ingest_stream.ingest_micro_batch(_over_days(spark, 5), 0, wh)
+    for name in (ingest_stream.LOG, ingest_stream.WEATHER, ingest_stream.REJECTS):
+        assert len(list(Path(scratch, name).rglob("*.parquet"))) == 1
+    assert ingest_stream.ingested_outcomes(wh).count() == 5 * 40

@@ -109,3 +109,11 @@ def test_small_trigger_writes_few_files(spark, scratch):
     for name in (ingest_stream.LOG, ingest_stream.WEATHER, ingest_stream.REJECTS):
         assert len(list(Path(scratch, name).rglob("*.parquet"))) == 1
     assert ingest_stream.ingested_outcomes(wh).count() == 5 * 40
+
+
+def test_small_trigger_publishes_reject_counts_from_few_files(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    ingest_stream.ingest_micro_batch(_over_days(spark, 5), 0, wh, publish_reject_counts=True)
+    for name in (ingest_stream.REJECT_TOTALS, ingest_stream.REJECT_CITIES):
+        assert len(list(Path(scratch, name).rglob("*.parquet"))) == 1
+    assert [tuple(r) for r in ingest_stream.reject_counts(wh).collect()] == [("weather", "transport", "no response", 50, 10)]

@@ -182,10 +182,10 @@ def fetch_errors(classified: DataFrame) -> DataFrame:
             .select("request_id", "feed", "city", "run_id", "stage", "reason"))
 
 
-def ingest_outcomes(classified: DataFrame) -> DataFrame:
-    """Per response: stored or rejected, with the reject's stage and reason."""
+def ingest_outcomes(classified: DataFrame, *more: str) -> DataFrame:
+    """Per response: stored or rejected, with the reject's stage and reason, and more of its columns if named."""
     return classified.select(
-        "request_id", "feed", "city",
+        "request_id", "feed", "city", *more,
         F.when(F.col("stage").isNull(), "stored").otherwise("rejected").alias("outcome"),
         "stage", "reason")
 

@@ -21,8 +21,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atmoslake.operators import responses as rs
 from atmoslake.operators.catalog import catalog_rejects, plan_requests
-from atmoslake.plans.ingest import ingest_responses
+from atmoslake.plans.ingest import store_responses
 from atmoslake.schemas import RESPONSES
 from atmoslake.session import stored
 from atmoslake.sinks.warehouse import Warehouse
@@ -36,10 +37,24 @@ LANDED = "landed_responses"
 RETRIED = ("transport", "decode")
 
 
+def plan_places(locations: DataFrame) -> DataFrame:
+    """What one run asks: the catalog's requests, with state and country."""
+    return plan_requests(locations).join(locations.select("location_id", "state", "country"), "location_id")
+
+
+def for_each_run(places: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every row of ``places`` once for each run id.
+
+    The few places are dealt out first, so that all tasks take part.  Rows come in
+    the order of places, whose names then take little room when written or moved.
+    """
+    dealt_out = places.repartition(places.sparkSession.sparkContext.defaultParallelism, "feed", "location_id")
+    return dealt_out.crossJoin(runs.select("run_id").distinct())
+
+
 def plan_runs(runs: DataFrame, locations: DataFrame) -> DataFrame:
     """Every request of every run: the catalog's requests, once for each run id."""
-    catalog = locations.select("location_id", "state", "country")
-    return runs.select("run_id").distinct().crossJoin(plan_requests(locations).join(catalog, "location_id"))
+    return for_each_run(plan_places(locations), runs)
 
 
 def land_answers(requests: DataFrame, provider: fetch.Provider, warehouse: Warehouse) -> DataFrame:
@@ -58,7 +73,7 @@ def land_answers(requests: DataFrame, provider: fetch.Provider, warehouse: Wareh
 
     since = warehouse.version()
     # Ids alone are compared, so that the requests, with their URLs, need not move.
-    answered = stored(landed().select("request_id").join(requests.select("request_id"), "request_id", "left_semi"), "answered")
+    answered = stored(requests.select("request_id").join(landed(), "request_id", "left_semi"), "answered")
     if answered.isEmpty() and not requests.isEmpty():
         folder = warehouse.commit(appended={LANDED: provider(requests)}, since=since)[LANDED]
         return warehouse.spark.read.schema(RESPONSES).parquet(folder)
@@ -75,25 +90,32 @@ def collect_runs(runs: DataFrame, locations: DataFrame, provider: fetch.Provider
     Returns per run, feed and planned location the attempts made and what the
     ingest made of the last answer.  Requests and refused catalog rows are
     stored too.
+
+    Answers name their run, feed and location.  What else a request holds comes
+    from the catalog, which is small, so requests and answers need no join.
     """
-    planned = stored(plan_runs(runs, locations), "planned")
+    places = stored(plan_places(locations), "places")
+    planned = stored(for_each_run(places, runs), "planned")
     listed = warehouse.read(REQUESTS).select("run_id").distinct() if warehouse.has(REQUESTS) else runs.select("run_id").limit(0)
     warehouse.commit(appended={REQUESTS: planned.join(listed, "run_id", "left_anti")},
                      replaced={"catalog_rejects": catalog_rejects(locations)})
-    keys = ["run_id", "feed", "location_id"]
+    place, keys = ["feed", "location_id"], ["run_id", "feed", "location_id"]
+    # Each request has one answer, unless the catalog lists a location twice.
+    copies = not places.groupBy(*place).count().where("count > 1").isEmpty()
+    unanswered = F.coalesce(F.col("stage").isin(*RETRIED), F.lit(False))
     results, asked = None, planned
     for attempt in range(1, attempts + 1):
-        asked = stored(asked.withColumn("attempt", F.lit(attempt))
-                       .withColumn("request_id", F.xxhash64("run_id", "attempt", "feed", "location_id")), "asked")
+        asked = (asked.withColumn("attempt", F.lit(attempt))
+                 .withColumn("request_id", F.xxhash64("run_id", "attempt", "feed", "location_id")))
         if asked.isEmpty():
             break
-        outcomes = ingest_responses(land_answers(asked, provider, warehouse), warehouse).select("request_id", "outcome", "stage", "reason")
-        answered = stored(asked.join(outcomes, "request_id"), "answered")
-        results = answered if results is None else results.join(answered, keys, "left_anti").unionByName(answered)
-        asked = answered.where(F.col("stage").isin(*RETRIED)).select(*planned.columns)
+        outcomes = rs.ingest_outcomes(store_responses(land_answers(asked, provider, warehouse), warehouse, copies), "run_id", "location_id")
+        answered = stored(outcomes.select(*keys, F.lit(attempt).alias("attempts"), "outcome", "stage", "reason"), "answered")
+        results = answered if results is None else results.where(~unanswered).unionByName(answered)
+        asked = answered.where(unanswered).select(*keys).join(places, place).select(*planned.columns)
     if results is None:
-        results = planned.selectExpr("*", "0 AS attempt", *[f"CAST(NULL AS STRING) AS {c}" for c in ("outcome", "stage", "reason")])
-    return results.select(*keys, "city", F.col("attempt").alias("attempts"), "outcome", "stage", "reason")
+        results = planned.selectExpr(*keys, "0 AS attempts", *[f"CAST(NULL AS STRING) AS {c}" for c in ("outcome", "stage", "reason")])
+    return results.join(places.select(*place, "city"), place).select(*keys, "city", "attempts", "outcome", "stage", "reason")
 
 
 def run_hourly_collection(locations: DataFrame, run_id: str, landing_path: str, warehouse: Warehouse,

@@ -23,29 +23,37 @@ STORE = {"weather_data": WEATHER_DATA, "air_quality_data": AIR_QUALITY_DATA, REJ
          ARCHIVE_TABLE: PAYLOAD_SNAPSHOTS, INGESTED_LOG: INGESTED_REQUESTS}
 
 
-def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_responses(responses: DataFrame, warehouse: Warehouse, copies: bool = True) -> DataFrame:
     """Store every new response once, as an observation or a reject.
 
-    Returns one outcome row per distinct request id of ``responses``.  Bodies
+    Returns one classified row per distinct request id of ``responses``.  Bodies
     are parsed once: the classified rows are written down, and each table
     takes its columns from there.  If the log has all requests, nothing is
-    stored, and bodies are parsed only when the outcomes are read.
+    stored, and bodies are parsed only when the returned rows are read.
+    Without ``copies`` no request id comes twice, and no row has to move.
     """
     for name, schema in STORE.items():
         warehouse.create_if_absent(name, schema)
     since = warehouse.version()
-    log = warehouse.read(INGESTED_LOG)
-    if responses.select("request_id").join(log, "request_id", "left_anti").isEmpty():
-        return rs.ingest_outcomes(rs.outcomes(responses))
-    done = log.withColumn("ingested", F.lit(True))
-    classified = stored(rs.outcomes(responses).join(done, "request_id", "left"), "classified")
+    ids = responses.select("request_id")
+    # Stored by themselves, so that Spark knows when they are few and sends them to the classified rows.
+    done = stored(ids.join(warehouse.read(INGESTED_LOG), "request_id", "left_semi").distinct(), "ingested")
+    outcomes = rs.outcomes(responses) if copies else rs.classify(responses)
+    if ids.join(done, "request_id", "left_anti").isEmpty():
+        return outcomes
+    classified = stored(outcomes.join(done.withColumn("ingested", F.lit(True)), "request_id", "left"), "classified")
     new = classified.where("ingested is null")
     warehouse.commit(
         appended={"weather_data": rs.weather_rows(new), "air_quality_data": rs.air_quality_rows(new),
                   REJECTS_TABLE: rs.fetch_errors(new), INGESTED_LOG: new},
         replaced={ARCHIVE_TABLE: archive.raw_archive(warehouse.read(ARCHIVE_TABLE), responses, new)},
         since=since)
-    return rs.ingest_outcomes(classified)
+    return classified
+
+
+def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store every new response once.  Returns one outcome row per distinct request id."""
+    return rs.ingest_outcomes(store_responses(responses, warehouse))
 
 
 def append_weather(responses: DataFrame, warehouse: Warehouse) -> DataFrame:

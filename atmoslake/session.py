@@ -74,7 +74,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     and the loss of an executor costs only the tasks it was running.
     """
     path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -88,7 +88,7 @@ class Warehouse:
     def _write(self, name: str, df: DataFrame) -> str:
         """Write the rows of one change to a new folder, which no record names yet."""
         folder = f"{self.root}/{FILES}/{name}/{uuid.uuid4().hex[:12]}"
-        df.write.parquet(folder)
+        df.write.parquet(folder, compression="zstd")
         return folder
 
     def commit(self, appended: dict[str, DataFrame] | None = None, replaced: dict[str, DataFrame] | None = None,

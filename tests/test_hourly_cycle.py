@@ -10,8 +10,10 @@ import pytest
 from atmoslake import jobs
 from atmoslake.operators.archive import attach_body
 from atmoslake.operators.catalog import plan_requests
+from atmoslake.plans import ingest
 from atmoslake.plans.collection import LANDED, collect_runs, land_answers
 from atmoslake.schemas import RESPONSES
+from atmoslake.session import stored
 from atmoslake.sinks.warehouse import Warehouse
 from atmoslake.sources.fetch import http_provider
 from atmoslake.sources.tables import read_table, table_path
@@ -89,6 +91,25 @@ def test_bodies_move_once_when_they_are_joined(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_answers_that_come_once_are_classified_without_a_move(spark, scratch, monkeypatch):
+    locations = spark.createDataFrame([(1, "Oslo", None, None), (2, "Rome", None, None)],
+                                      "location_id long, city string, state string, country string")
+    runs = spark.createDataFrame([("run-1",), ("run-2",)], "run_id string")
+    plans = []
+
+    def watched(df, purpose):
+        plans.append((purpose, _plan(df)))
+        return stored(df, purpose)
+
+    monkeypatch.setattr(ingest, "stored", watched)
+    # A made-up transport that never answers for Rome.
+    provider = http_provider(lambda feed, url: (200, "{}") if "Oslo" in url else (None, None))
+    got = {tuple(r)[:1] + tuple(r)[2:6] for r in collect_runs(runs, locations, provider, Warehouse(spark, scratch)).collect()}
+    assert got == {(f"run-{n}", *row) for n in (1, 2) for row in ((1, "Oslo", 1, "rejected"), (2, "Rome", 2, "rejected"))}
+    classified = [plan for purpose, plan in plans if purpose == "classified"]
+    assert len(classified) == 2 and not any("hashpartitioning" in plan for plan in classified)
+
+
 def test_answers_landed_just_now_are_read_without_a_join(spark, scratch):
     requests = spark.createDataFrame([(n, "weather", n, "Oslo", None, None, "run-1", "made-up address") for n in range(3)],
                                      "request_id long, feed string, location_id long, city string, state string, country string, run_id string, url string")

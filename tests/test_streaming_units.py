@@ -117,3 +117,12 @@ def test_small_trigger_publishes_reject_counts_from_few_files(spark, scratch):
     for name in (ingest_stream.REJECT_TOTALS, ingest_stream.REJECT_CITIES):
         assert len(list(Path(scratch, name).rglob("*.parquet"))) == 1
     assert [tuple(r) for r in ingest_stream.reject_counts(wh).collect()] == [("weather", "transport", "no response", 50, 10)]
+
+
+def test_few_repeated_requests_leave_the_other_rows_in_place(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = [_row(n, "weather", WEATHER % 280) for n in range(6)]
+    ingest_stream.ingest_micro_batch(_frame(spark, rows[:2]), 0, wh)
+    new = ingest_stream.unseen(_frame(spark, rows[1:]), wh, ingest_stream.LOG, 1)
+    assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["request_id"] for r in new.collect()) == [2, 3, 4, 5]

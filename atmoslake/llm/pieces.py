@@ -15,16 +15,14 @@ characters that the model lacks become byte pieces.
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain, compress, pairwise, repeat
-from operator import is_
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +32,10 @@ from sentencepiece import SentencePieceProcessor
 TABLE_WORDS = 200_000
 #: Longer words don't enter the table, so that their number bounds its size.
 WORD_CHARS = 64
-#: Characters of text whose new words are segmented together.
-GROUP_CHARS = 1_000_000
+#: Bytes of text whose words are looked up together, each distinct one once.
+GROUP_BYTES = 1 << 22
+#: Bytes of text whose words are counted together.
+COUNT_BYTES = 1 << 24
 #: Texts decoded together.
 GROUP_ROWS = 64
 #: White space as the model writes it.
@@ -74,6 +74,18 @@ def words_of(text: str) -> list[str]:
     return text.split(" ") if text else []
 
 
+def split_words(texts: pa.Array) -> pa.Array:
+    """The words of each text, as lists of strings."""
+    plain = pc.split_pattern(texts, " ")
+    # Splitting at single spaces is right for all but these.
+    odd = np.flatnonzero(pc.match_substring_regex(texts, f"^$|^ |  |{MARK}"))
+    if not len(odd):
+        return plain
+    order = np.arange(len(texts))
+    order[odd] = len(texts) + np.arange(len(odd))
+    return pa.concat_arrays([plain, pa.array(map(words_of, texts.take(pa.array(odd)).to_pylist()), plain.type)]).take(pa.array(order))
+
+
 def packed(rows: list[list[int]]) -> list[bytes]:
     """Each row of ids as little-endian 32-bit integers."""
     data = np.fromiter(chain.from_iterable(rows), "<u4").tobytes()
@@ -96,31 +108,35 @@ class WordIds:
         # A word of white space alone is its one mark.
         self.known[""], = packed([[self.processor.piece_to_id(MARK)]])
 
-    def encoded(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        begin, end = packed([[self.processor.bos_id()], [self.processor.eos_id()]])
-        rows = []
-        for words in map(words_of, texts):
-            rows.append((words, list(map(self.known.get, words))))
-        missing = dict.fromkeys(chain.from_iterable(compress(words, map(is_, ids, repeat(None))) for words, ids in rows))
+    def encoded(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as lists of integers."""
+        lists = split_words(texts)
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, distinct))
+        missing = [word for word, known in zip(distinct, ids, strict=True) if known is None]
         if missing:
             self.learn(missing)
-            found = {word: self.known[word] for word in missing}
-            rows = [(words, [found[w] if i is None else i for w, i in zip(words, ids, strict=True)]) for words, ids in rows]
-        return [b"".join((begin, *ids, end)) for _, ids in rows]
-
-
-def text_groups(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in order, in groups of about GROUP_CHARS characters."""
-    group, chars = [], 0
-    for text in texts:
-        group.append(text.as_py() or "")
-        chars += len(group[-1])
-        if chars > GROUP_CHARS:
-            yield group
-            group, chars = [], 0
-    if group:
-        yield group
+            ids = [self.known[word] if known is None else known for word, known in zip(distinct, ids, strict=True)]
+        in_order = pa.array(ids, pa.large_binary()).take(words.indices)
+        ends = np.frombuffer(in_order.buffers()[1], np.int64)[: len(in_order) + 1] // 4
+        values = np.frombuffer(in_order.buffers()[2] or b"", "<i4")[: ends[-1]]
+        bounds = ends[np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))]
+        begin, end = self.processor.bos_id(), self.processor.eos_id()
+        values = np.insert(values, np.repeat(bounds, 2)[1:-1], np.tile([begin, end], len(texts)))
+        return pa.ListArray.from_arrays(pa.array(bounds + 2 * np.arange(len(bounds)), pa.int32()), pa.array(values, pa.int32()))
+
+
+def text_groups(texts: pa.Array, group_bytes: int) -> Iterator[pa.Array]:
+    """The texts in order, null as empty, in groups of about group_bytes."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    first = 0
+    while first < len(texts):
+        begin = ends[first - 1] if first else 0
+        after = max(first + 1, int(np.searchsorted(ends, begin + group_bytes, "right")))
+        yield texts.slice(first, after - first)
+        first = after
 
 
 def fit_pieces(documents: DataFrame, model_file: str, table_words: int = TABLE_WORDS) -> PieceTable:
@@ -130,20 +146,12 @@ def fit_pieces(documents: DataFrame, model_file: str, table_words: int = TABLE_W
     load_model(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-
-        def counted() -> pa.RecordBatch:
-            # A word met once here isn't frequent.
-            often = [(w, n) for w, n in counts.items() if n > 1 and len(w) <= WORD_CHARS]
-            counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], ["word", "n"])
-
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py() or ""))
-                if len(counts) > 2 * TABLE_WORDS:
-                    yield counted()
-        yield counted()
+            for texts in text_groups(batch.column(0), COUNT_BYTES):
+                words, counts = split_words(texts).flatten().value_counts().flatten()
+                # A word met once here isn't frequent.
+                often = pc.and_(pc.greater(counts, 1), pc.less_equal(pc.utf8_length(words), WORD_CHARS))
+                yield pa.RecordBatch.from_arrays([words.filter(often).cast(pa.string()), counts.filter(often)], ["word", "n"])
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(load_model(model), {})
@@ -158,6 +166,15 @@ def fit_pieces(documents: DataFrame, model_file: str, table_words: int = TABLE_W
     return PieceTable(model, documents.sparkSession.sparkContext.broadcast(known))
 
 
+def texts_of(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    """The text that each list of ids stands for; null for null."""
+    texts = []
+    for first in range(0, len(ids), GROUP_ROWS):
+        group = [r.values.to_numpy().tolist() if r.is_valid else [] for r in ids.slice(first, GROUP_ROWS)]
+        texts += processor.decode(group, num_threads=1)
+    return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+
+
 def encoded(text: Column, table: PieceTable) -> Column:
     """The ids of a text column, with those that begin and end a text, as an array of integers."""
     state = {}
@@ -166,9 +183,8 @@ def encoded(text: Column, table: PieceTable) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         if not state:
             state["ids"] = WordIds(load_model(table.model), table.words.value)
-        rows = [row for group in text_groups(texts) for row in state["ids"].encoded(group)]
-        offsets = np.concatenate(([0], np.cumsum([len(r) // 4 for r in rows], dtype=np.int64)))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        groups = [state["ids"].encoded(group) for group in text_groups(texts, GROUP_BYTES)]
+        return pa.concat_arrays(groups) if groups else pa.array([], pa.list_(pa.int32()))
 
     return encode(text.cast("string"))
 
@@ -181,19 +197,28 @@ def decoded(ids: Column, table: PieceTable) -> Column:
     def decode(rows: pa.Array) -> pa.Array:
         if not state:
             state["processor"] = load_model(table.model)
-        texts = []
-        for first in range(0, len(rows), GROUP_ROWS):
-            group = [r.values.to_numpy().tolist() if r.is_valid else [] for r in rows.slice(first, GROUP_ROWS)]
-            texts += state["processor"].decode(group, num_threads=1)
-        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+        return texts_of(state["processor"], rows)
 
     return decode(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256, in lower-case hexadecimal, of ids written as little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("string")
-    def digest(rows: pa.Array) -> pa.Array:
-        return pa.array([None if not r.is_valid else hashlib.sha256(r.values.to_numpy().astype("<u4").tobytes()).hexdigest() for r in rows], pa.string())
+def encoded_and_decoded(text: Column, table: PieceTable) -> Column:
+    """A text column's ids, as little-endian unsigned 32-bit integers, and the text that they stand for.
+
+    The same as `encoded` and then `decoded`, but each text is encoded only once,
+    and its ids are not moved between the two.
+    """
+    kind, state = pa.struct([("ids", pa.binary()), ("text", pa.string())]), {}
 
-    return digest(ids)
+    @F.arrow_udf("ids binary, text string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        if not state:
+            state["ids"] = WordIds(load_model(table.model), table.words.value)
+        groups = [pa.array([], kind)]
+        for group in text_groups(texts, GROUP_BYTES):
+            ids = state["ids"].encoded(group)
+            packed_ids = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(4 * ids.offsets.to_numpy()), ids.values.buffers()[1]])
+            groups.append(pa.StructArray.from_arrays([packed_ids, texts_of(state["ids"].processor, ids)], fields=list(kind)))
+        return pa.concat_arrays(groups)
+
+    return encode_and_decode(text.cast("string"))

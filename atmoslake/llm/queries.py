@@ -101,6 +101,6 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
     """
     documents = _documents(spark, data_dir)
     table = pieces.fit_pieces(documents, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    ids = documents.select("doc_id", pieces.encoded(F.col("text"), table).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), pieces.ids_digest(F.col("ids")).alias("ids_sha256"),
-                      F.sha2(pieces.decoded(F.col("ids"), table), 256).alias("decoded_sha256"))
+    found = documents.select("doc_id", pieces.encoded_and_decoded(F.col("text"), table).alias("found"))
+    return found.select("doc_id", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"), F.sha2("found.ids", 256).alias("ids_sha256"),
+                        F.sha2("found.text", 256).alias("decoded_sha256"))

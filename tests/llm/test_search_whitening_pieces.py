@@ -5,6 +5,7 @@ All texts and vectors are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import math
 import os
@@ -17,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from atmoslake.llm import lexical_search, pieces, whitening
+from atmoslake.llm import lexical_search, pieces, queries, whitening
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WORDS = ["the", "River", "stone", "Éclair", "été", "x1", "blue", "night", "wind", "λόγος", "über", "sea"]
@@ -152,3 +153,15 @@ def test_ids_and_decoded_text_equal_the_library(spark, model_file, table_words):
 def test_pieces_of_an_empty_table(spark, model_file):
     table = spark.createDataFrame([], "doc_id long, text string")
     assert table.select(pieces.encoded(F.col("text"), pieces.fit_pieces(table, model_file))).isEmpty()
+
+
+def test_digests_of_ids_and_texts_take_one_encoding(spark, model_file, tmp_path):
+    library = SentencePieceProcessor(model_file=model_file)
+    texts = ["the river", None, "", "  a ▁b\n", "日本 x"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.encoded_documents(spark, str(tmp_path), model_file)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("(text#") == 1
+    for row in found.collect():
+        ids = library.encode(texts[row["doc_id"]] or "", add_bos=True, add_eos=True)
+        digests = [hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4").tobytes(), library.decode(ids).encode())]
+        assert [row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]] == [len(ids), *digests]

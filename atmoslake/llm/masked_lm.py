@@ -123,23 +123,22 @@ def new_network(words: np.ndarray, counts: np.ndarray, total: int) -> WindowNetw
                          np.zeros((SIDE, WIDTH, SIDE), np.float32), np.log(share / share.sum(1, keepdims=True)).astype(np.float32))
 
 
-def _log_chances(scores: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log-probability of each row's target; leaves every entry's probability in scores."""
-    scores -= scores.max(1, keepdims=True)
-    wanted = scores[np.arange(len(target)), target]
+def _log_chances(scores: np.ndarray, target: np.ndarray, learn: bool) -> np.ndarray:
+    """Log-probability of each row's target; to learn, leaves in scores how it grows with each of them."""
+    # Row by row only where a score is too large or too small for its exponential.
+    if max(scores.max(), -scores.min()) > 60:
+        scores -= scores.max(1, keepdims=True)
+    rows = np.arange(len(target))
+    wanted = scores[rows, target]
     np.exp(scores, out=scores)
-    total = scores.sum(1)
-    scores /= total[:, None]
+    # A product with ones adds up short rows faster than a sum.
+    total = scores @ np.ones(scores.shape[1], scores.dtype)
+    if learn:
+        scores *= (-1 / total)[:, None]
+        scores[rows, target] += 1
     return wanted - np.log(total)
 
 
-def _slope(chances: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """How the log-probability of the targets grows with each score."""
-    np.negative(chances, out=chances)
-    chances[np.arange(len(target)), target] += 1
-    return chances
-
-
 def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     """Add each row to its place in table; places may repeat."""
     # Two neighbouring numbers are added as one complex number, which halves the work.
@@ -150,35 +149,35 @@ def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
 
 def _step(net: WindowNetwork, around: np.ndarray, target: np.ndarray, rate: float = 0.0) -> np.ndarray:
     """Log-probability of each target; with a rate, also one step of gradient ascent."""
-    order = np.argsort(target // SIDE, kind="stable")
-    around, (group, member) = around[order], np.divmod(target[order], SIDE)
-    hidden = net.inputs[0][around[:, 0]]
+    # Numbers of one byte are sorted in linear time.
+    order = np.argsort((target // SIDE).astype(np.uint8), kind="stable")
+    around, (group, member) = around.take(order, 0).T.copy(), np.divmod(target[order], SIDE)
+    hidden = net.inputs[0].take(around[0], 0)
     for k in range(1, len(OFFSETS)):
-        hidden += net.inputs[k][around[:, k]]
+        hidden += net.inputs[k].take(around[k], 0)
     np.tanh(hidden, out=hidden)
     edges = np.searchsorted(group, np.arange(SIDE + 1))
     parts = [(g, slice(edges[g], edges[g + 1])) for g in range(SIDE) if edges[g] < edges[g + 1]]
     by_group = hidden @ net.groups
     by_group += net.group_bias
-    within = net.member_bias[group]
+    within = net.member_bias.take(group, 0)
     for g, own in parts:
         within[own] += hidden[own] @ net.members[g]
     scores = np.empty(len(target), np.float32)
-    scores[order] = _log_chances(by_group, group) + _log_chances(within, member)
+    scores[order] = _log_chances(by_group, group, rate > 0) + _log_chances(within, member, rate > 0)
     if rate:
-        slope = _slope(within, member)
-        back = np.empty_like(hidden)
+        slope, back, ones = within, np.empty_like(hidden), np.ones(len(target), np.float32)
         for g, own in parts:
             back[own] = slope[own] @ net.members[g].T
             net.members[g] += rate * (hidden[own].T @ slope[own])
-            net.member_bias[g] += rate * slope[own].sum(0)
-        slope = _slope(by_group, group)
+            net.member_bias[g] += rate * (ones[own] @ slope[own])
+        slope = by_group
         back += slope @ net.groups.T
         net.groups += rate * (hidden.T @ slope)
-        net.group_bias += rate * slope.sum(0)
+        net.group_bias += rate * (ones @ slope)
         back *= rate * (1 - hidden * hidden)
         for k in range(len(OFFSETS)):
-            _add_rows(net.inputs[k], around[:, k], back)
+            _add_rows(net.inputs[k], around[k], back)
     return scores
 
 
@@ -194,7 +193,7 @@ def _pass(net: WindowNetwork, around: np.ndarray, targets: np.ndarray, batch: in
     order = random.permutation(len(targets))
     for begin in range(0, len(order), batch):
         own = order[begin : begin + batch]
-        _step(net, around[own], targets[own], rate)
+        _step(net, around.take(own, 0), targets[own], rate)
 
 
 def train(net: WindowNetwork, texts: pa.Array, epochs: int = 3, batch: int = 512, rate: float = 0.015) -> None:

@@ -155,6 +155,16 @@ def test_language_model_prefers_text_in_its_usual_order(spark):
     assert Counter(r["n_words"] for r in rows.values())[40_000] == 1
 
 
+@pytest.mark.parametrize("size", [1, 500])
+def test_log_chances_and_their_slope(size):
+    scores = np.random.default_rng(2).normal(0, size, (50, 8)).astype(np.float32)
+    target, exact = np.arange(50) % 8, scores.astype(float)
+    exact -= exact.max(1, keepdims=True)
+    exact -= np.log(np.exp(exact).sum(1, keepdims=True))
+    assert np.allclose(masked_lm._log_chances(scores, target, True), exact[np.arange(50), target], rtol=1e-4, atol=1e-4)
+    assert np.allclose(scores, np.eye(8)[target] - np.exp(exact), atol=1e-4)
+
+
 def test_rare_words_score_by_their_own_counts(spark):
     random.seed(6)
     common = [f"w{i}" for i in range(masked_lm.VOCABULARY - 2)]
